@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kopek.operators import fx
+from kopek.operators import analytics, fx
 from kopek.sources.tables import scan_table
 
 
@@ -57,3 +57,122 @@ def daily_rate_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
                                 "currency_rates")
     return fx.daily_rate_lookup(tx, accounts, rates)
+
+
+# -- client and account questions -------------------------------------------
+
+def _tx_accounts_holders(spark, base_dir):
+    return _read(spark, base_dir, "bank_transactions", "accounts", "account_holders")
+
+
+def transactions_with_sender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction with its sender's name or the cash-machine label."""
+    return analytics.transactions_with_sender(*_tx_accounts_holders(spark, base_dir))
+
+
+def sender_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total amount sent per sender name."""
+    return analytics.sender_totals(*_tx_accounts_holders(spark, base_dir))
+
+
+def top_senders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten sender names with the largest totals sent."""
+    return analytics.top_senders(*_tx_accounts_holders(spark, base_dir))
+
+
+def top_receivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten receiver names with the largest totals received."""
+    return analytics.top_receivers(*_tx_accounts_holders(spark, base_dir))
+
+
+def readable_transactions_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register v_transactions_readable over the stored tables and return it."""
+    for name in ("bank_transactions", "accounts", "account_holders"):
+        scan_table(spark, base_dir, name).createOrReplaceTempView(name)
+    return analytics.register_readable_view(spark, "bank_transactions", "accounts",
+                                            "account_holders")
+
+
+def readable_view_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First five cash withdrawals of the readable view."""
+    return analytics.readable_view_by_type(readable_transactions_view(spark, base_dir))
+
+
+def ghost_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holders without any account."""
+    holders, accounts = _read(spark, base_dir, "account_holders", "accounts")
+    return analytics.ghost_clients(holders, accounts)
+
+
+def account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account paired with every transaction it sent or received."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return analytics.account_activity(accounts, tx)
+
+
+def rank_account_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's transactions numbered from the oldest."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return analytics.rank_account_transactions(accounts, tx)
+
+
+def first_transaction_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each active account's earliest transaction."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return analytics.first_transaction_per_account(accounts, tx)
+
+
+def last_transaction_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each active account's latest transaction."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return analytics.last_transaction_per_account(accounts, tx)
+
+
+def idle_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that never sent or received a transaction."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return analytics.idle_accounts(accounts, tx)
+
+
+def account_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, counts and totals sent and received."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return analytics.account_turnover(accounts, tx)
+
+
+def global_average_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean amount, materialised once as the session table temp_avg_amount."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return analytics.global_average_snapshot(spark, tx)
+
+
+def above_average_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten transactions with amounts above the mean, smallest tx_id first."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return analytics.above_average_transactions(tx)
+
+
+def client_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each holder with a map of account number to balance."""
+    holders, accounts = _read(spark, base_dir, "account_holders", "accounts")
+    return analytics.client_portfolio(holders, accounts)
+
+
+def namesake_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of holders sharing a normalised name."""
+    (holders,) = _read(spark, base_dir, "account_holders")
+    return analytics.namesake_clients(holders)
+
+
+def branch_product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts, holders and rouble balance per branch and product."""
+    accounts, branches, products = _read(spark, base_dir, "accounts", "branches", "products")
+    return analytics.branch_product_summary(accounts, branches, products)
+
+
+def client_turnover_rub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per holder, rouble value sent and received."""
+    tx, accounts, rates, holders = _read(spark, base_dir, "bank_transactions", "accounts",
+                                         "currency_rates", "account_holders")
+    return analytics.client_turnover_rub(fx.value_in_roubles(tx, accounts, rates),
+                                         accounts, holders)

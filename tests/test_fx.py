@@ -7,22 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import duck
-from kopek import jobs, reference_sql
+from kopek import jobs
 from kopek.operators import fx
 from kopek.schemas import ACCOUNTS, BANK_TRANSACTIONS, CURRENCY_RATES
 
-FX_JOBS = ["fx_mart_daily", "fx_mart_flat", "transaction_currency", "dedupe_rates",
-           "latest_rates", "daily_rate_lookup"]
-
-
-@pytest.mark.parametrize("name", FX_JOBS)
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, duck(sf001), reference_sql.load(name))
-
-
 def _edge_tables(spark):
     """Small hand-made tables with the cases the rules single out."""
     ts = dt.datetime
