@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kopek.operators import analytics, fx
+from kopek.operators import analytics, fx, ledger
 from kopek.sources.tables import scan_table
 
 
@@ -176,3 +176,35 @@ def client_turnover_rub(spark: SparkSession, base_dir: str) -> DataFrame:
                                          "currency_rates", "account_holders")
     return analytics.client_turnover_rub(fx.value_in_roubles(tx, accounts, rates),
                                          accounts, holders)
+
+
+# -- balances and the ledger ----------------------------------------------------
+
+def posting_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed balance postings of each transaction."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return ledger.posting_legs(tx)
+
+
+def apply_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account balances after applying all transactions to the stored snapshot."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return ledger.apply_balances(accounts, tx)
+
+
+def overdrawn_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with a negative balance after all postings."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return ledger.overdrawn_accounts(accounts, tx)
+
+
+def balance_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running balance after every posting."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return ledger.balance_timeline(accounts, tx)
+
+
+def guarded_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger calls replayed in order with overdraft and account checks."""
+    (ops,) = _read(spark, base_dir, "ledger_ops")
+    return ledger.guarded_ledger(ops)
