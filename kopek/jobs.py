@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kopek.operators import analytics, fx, ledger
+from kopek.operators import analytics, fx, ledger, quality
+from kopek.sources import storage
 from kopek.sources.tables import scan_table
 
 
@@ -208,3 +209,73 @@ def guarded_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger calls replayed in order with overdraft and account checks."""
     (ops,) = _read(spark, base_dir, "ledger_ops")
     return ledger.guarded_ledger(ops)
+
+
+# -- data quality ---------------------------------------------------------------
+
+_QUALITY_TABLES = ["branches", "products", "account_holders", "accounts",
+                   "bank_transactions", "currency_rates"]
+
+
+def _quality_tables(spark, base_dir, names=None):
+    names = names or _QUALITY_TABLES
+    return dict(zip(names, _read(spark, base_dir, *names)))
+
+
+def dq_nonpositive_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored transaction rows with amount <= 0."""
+    rules = [quality.reference_rules()[0]]
+    return quality.report(spark, _quality_tables(spark, base_dir, ["bank_transactions"]), rules)
+
+
+def dq_missing_email(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holders whose email is NULL or empty."""
+    rules = [quality.reference_rules()[1]]
+    return quality.report(spark, _quality_tables(spark, base_dir, ["account_holders"]), rules)
+
+
+def dq_null_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with a NULL balance."""
+    rules = [quality.reference_rules()[2]]
+    return quality.report(spark, _quality_tables(spark, base_dir, ["accounts"]), rules)
+
+
+def dq_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key values stored more than once, per declared key."""
+    return quality.report(spark, _quality_tables(spark, base_dir), quality.duplicate_rules())
+
+
+def dq_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign-key values without a parent, per declared reference."""
+    return quality.report(spark, _quality_tables(spark, base_dir), quality.orphan_rules())
+
+
+def dq_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULLs in required columns."""
+    return quality.report(spark, _quality_tables(spark, base_dir), quality.required_rules())
+
+
+def dq_type_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text values longer than their declared length."""
+    names = ["account_holders", "accounts", "currency_rates"]
+    return quality.report(spark, _quality_tables(spark, base_dir, names), quality.length_rules())
+
+
+def dq_full_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every quality rule over all tables, written as a report table."""
+    result = quality.report(spark, _quality_tables(spark, base_dir), quality.all_rules())
+    return storage.publish_version(spark, result.coalesce(1), storage.warehouse_root(spark),
+                                   "dq_full_report")
+
+
+def dq_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gate's three rules counted and reported in order, written as a table.
+
+    Returns the report; ``quality.enforce_gate`` on its rows raises for the
+    first violated rule, as the daily refresh does.
+    """
+    tables = _quality_tables(spark, base_dir, ["bank_transactions", "account_holders",
+                                               "accounts"])
+    report = quality.gate_report(spark, tables)
+    return storage.publish_version(spark, report.coalesce(1), storage.warehouse_root(spark),
+                                   "dq_gate_report").orderBy("rule_no")
