@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kopek.operators import analytics, fx, ledger, quality
+from kopek.operators import analytics, fx, ledger, quality, reports
 from kopek.sources import storage
 from kopek.sources.tables import scan_table
 
@@ -279,3 +279,73 @@ def dq_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     report = quality.gate_report(spark, tables)
     return storage.publish_version(spark, report.coalesce(1), storage.warehouse_root(spark),
                                    "dq_gate_report").orderBy("rule_no")
+
+
+# -- reports ----------------------------------------------------------------------
+
+def _mart(spark, base_dir):
+    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
+                                "currency_rates")
+    return fx.fx_mart_daily(tx, accounts, rates)
+
+
+def daily_turnover_rub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily rouble turnover per transaction type."""
+    return reports.daily_turnover_rub(_mart(spark, base_dir))
+
+
+def fallback_rate_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and currency, transactions with their day's rate and on the fallback."""
+    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
+                                "currency_rates")
+    return reports.fallback_rate_usage(tx, accounts, rates)
+
+
+def missing_rate_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days without a rate inside each currency's rated span."""
+    (rates,) = _read(spark, base_dir, "currency_rates")
+    return reports.missing_rate_days(rates)
+
+
+def currency_exposure_rub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balances per currency, unconverted and in roubles at the latest rate."""
+    accounts, rates = _read(spark, base_dir, "accounts", "currency_rates")
+    return reports.currency_exposure_rub(accounts, rates)
+
+
+def late_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions that arrived more than an hour behind earlier ones."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return reports.late_transactions(tx)
+
+
+def counterparty_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred account pairs that trade most often."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return reports.counterparty_pairs(tx)
+
+
+def tx_type_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored transaction type values with row and transaction counts."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return reports.tx_type_profile(tx)
+
+
+def mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completeness and amount check of the rouble mart against its source."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return reports.mart_reconciliation(_mart(spark, base_dir), tx)
+
+
+def quarantine_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split transactions into a clean table and a quarantine table with reasons.
+
+    One pass writes both: the result is stored partitioned by status, so the
+    clean table is the ``status=valid`` folder and the quarantine table the
+    ``status=quarantined`` folder of the published version.
+    """
+    tx, accounts = _read(spark, base_dir, "bank_transactions", "accounts")
+    classified = reports.quarantine_reasons(tx, accounts)
+    stored = storage.publish_version(spark, classified, storage.warehouse_root(spark),
+                                     "transactions_checked", partition_by=["status"])
+    return stored.select("tx_id", "status", "reason")
