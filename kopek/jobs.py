@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from kopek import schemas
 from kopek.operators import analytics, fx, ledger, maintenance, quality, reports
+from kopek.plans import pipeline
 from kopek.sources import storage
-from kopek.sources.tables import scan_table
+from kopek.sources.tables import scan_table, table_path
+from kopek.streaming import jobs as streams
 
 
 def _read(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -471,3 +473,60 @@ def reset_bank_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# -- streams -------------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh (sink, checkpoint) pair for one run of a stream over a table."""
+    import os
+    from kopek.session import checkpoint_dir
+    run = storage.new_version_id()
+    return (os.path.join(_root(spark), "streams", name, run),
+            os.path.join(checkpoint_dir(spark), "streams", name, run))
+
+
+def stream_fx_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the transaction table into the rouble mart; return the mart written."""
+    accounts, rates = _read(spark, base_dir, "accounts", "currency_rates")
+    sink, ckpt = _stream_run(spark, "stream_fx_mart")
+    streams.stream_fx_mart(spark, table_path(base_dir, "bank_transactions"), accounts, rates,
+                           sink, ckpt)
+    return streams.read_stream_mart(spark, sink)
+
+
+def stream_daily_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the transaction table into daily rouble turnover; return the totals."""
+    accounts, rates = _read(spark, base_dir, "accounts", "currency_rates")
+    sink, ckpt = _stream_run(spark, "stream_daily_turnover")
+    streams.stream_daily_turnover(spark, table_path(base_dir, "bank_transactions"), accounts,
+                                  rates, sink, ckpt)
+    return streams.read_daily_turnover(spark, sink)
+
+
+def stream_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the transaction table into current balances; return them."""
+    (accounts,) = _read(spark, base_dir, "accounts")
+    sink, ckpt = _stream_run(spark, "stream_balances")
+    streams.stream_balances(spark, table_path(base_dir, "bank_transactions"), accounts,
+                            sink, ckpt)
+    return streams.read_balances(spark, sink, accounts)
+
+
+def stream_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the transaction table through the quality counters; return the last counts."""
+    sink, ckpt = _stream_run(spark, "stream_quality_counts")
+    streams.stream_quality_counts(spark, table_path(base_dir, "bank_transactions"), sink, ckpt)
+    return streams.read_quality_counts(spark, sink)
+
+
+def stream_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the ledger calls through the guarded ledger; return every call's result."""
+    sink, ckpt = _stream_run(spark, "stream_ledger")
+    streams.stream_ledger(spark, table_path(base_dir, "ledger_ops"), sink, ckpt)
+    return streams.read_ledger(spark, sink)
+
+
+def daily_bank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily refresh's four-step report (read, mart, gate, publish)."""
+    return pipeline.daily_bank_refresh(spark, base_dir)
