@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek import schemas
-from kopek.operators import analytics, fx, ledger, maintenance, quality, reports
+from kopek.operators import (analytics, approx, fx, graph, ledger, maintenance, quality,
+                             reports)
 from kopek.plans import pipeline
 from kopek.sources import storage
 from kopek.sources.tables import scan_table, table_path
@@ -530,3 +531,35 @@ def stream_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_bank_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily refresh's four-step report (read, mart, gate, publish)."""
     return pipeline.daily_bank_refresh(spark, base_dir)
+
+
+# -- graphs and approximate aggregates --------------------------------------------------
+
+def account_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components of accounts linked by transactions."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return graph.account_components(tx)
+
+
+def transfer_reach(spark: SparkSession, base_dir: str, start: int = 2,
+                   max_hops: int = 3) -> DataFrame:
+    """Accounts reachable by transfers from one account within a few hops."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return graph.transfer_reach(tx, start, max_hops)
+
+
+def approx_active_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per day."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return approx.approx_active_accounts_daily(tx)
+
+
+def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate rouble amount quantiles per transaction type."""
+    return approx.approx_amount_quantiles(_mart(spark, base_dir))
+
+
+def approx_top_senders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate ten most frequent sending accounts."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return approx.approx_top_senders(tx)

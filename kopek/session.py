@@ -28,7 +28,8 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "kopek", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "kopek", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     On a cluster, pass the cluster master and a shuffle partition count sized
@@ -37,6 +38,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode every task runs inside the driver JVM.
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
