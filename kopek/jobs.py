@@ -17,7 +17,7 @@ from kopek import schemas
 from kopek.operators import (analytics, approx, fx, graph, ledger, maintenance, quality,
                              reports)
 from kopek.plans import pipeline
-from kopek.sources import storage
+from kopek.sources import storage, synthetic
 from kopek.sources.tables import scan_table, table_path
 from kopek.streaming import jobs as streams
 
@@ -563,3 +563,24 @@ def approx_top_senders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate ten most frequent sending accounts."""
     (tx,) = _read(spark, base_dir, "bank_transactions")
     return approx.approx_top_senders(tx)
+
+
+def synthetic_bank_data(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Generate the six base tables at the size of the stored ones and store them.
+
+    Holder and transaction counts, and the run date (the day after the latest
+    stored transaction), are taken from the stored tables, so the generated
+    set grows with them.  Returns each generated table's row count.
+    """
+    holders, tx = _read(spark, base_dir, "account_holders", "bank_transactions")
+    stats = tx.agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("last")).first()
+    n_clients = holders.count()
+    as_of = (stats["last"].date() + dt.timedelta(days=1)) if stats["last"] else dt.date.today()
+    tables = synthetic.synthetic_bank_data(spark, n_clients, stats["n"], seed, as_of)
+    root = _root(spark)
+    counts = []
+    for name in schemas.BASE_TABLES:
+        stored = storage.publish_version(spark, tables[name], root, f"synthetic_{name}",
+                                         schema=schemas.TABLES[name])
+        counts.append((name, stored.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
