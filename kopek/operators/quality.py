@@ -10,11 +10,11 @@ Every rule yields rows ``rule, table_name, column_name, violations``:
 * required_column: NULLs in NOT NULL and primary-key columns;
 * too_long: non-NULL text longer than its declared length, in code points.
 
-All rules of one table come from a single scan: each row is expanded into
-(rule, column, value) facts that are counted by one aggregate, with a
-partial aggregate before the shuffle.  The duplicate, counting and orphan
-results are all read from that one aggregate, and the parents' key values
-for the orphan checks come from the parents' duplicate-key facts.
+All rules of all tables come from one scan per table: each row is expanded
+into (rule, value) facts, and two aggregates (each combining partially
+before its shuffle) count flag rows, repeated key values and child values
+without a parent.  Orphan checks need no join: a parent table contributes
+its key values as 'parent' facts under the reference's key.
 """
 
 from __future__ import annotations
@@ -76,70 +76,72 @@ def all_rules() -> list[Rule]:
             + length_rules())
 
 
-def _facts(table: str, df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(rule, column, value, n) for one table, from one scan and one aggregate."""
+def _key(rule: str, table: str, column: str) -> str:
+    return f"{rule}|{table}|{column}"
+
+
+def _facts(table: str, df: DataFrame, rules: list[Rule], all_rules: list[Rule]) -> DataFrame:
+    """(key, kind, value) facts of one table, from one scan.
+
+    Flag rules give '1' for a violating row; key rules give the key value;
+    a table that is the parent of a checked reference also gives its key
+    values tagged 'parent' under that reference's key.
+    """
     items = []
     for r in rules:
         if r.kind == "flag":
-            value = F.when(r.flag, F.lit("1"))
+            value, kind = F.when(r.flag, F.lit("1")), "flag"
+        elif r.kind == "duplicate":
+            value, kind = _c(r.column).cast("string"), "key"
         else:
-            value = _c(r.column).cast("string")
-        items.append(F.struct(F.lit(r.rule).alias("rule"), F.lit(r.column).alias("column_name"),
-                              value.alias("value")))
-    return (df.select(F.explode(F.array(*items)).alias("f"))
-            .select("f.*")
-            .where(F.col("value").isNotNull())
-            .groupBy("rule", "column_name", "value")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("table_name", F.lit(table)))
+            value, kind = _c(r.column).cast("string"), "child"
+        items.append((_key(r.rule, r.table, r.column), kind, value))
+    for r in all_rules:
+        if r.kind == "orphan" and r.parent[0] == table:
+            items.append((_key(r.rule, r.table, r.column), "parent",
+                          _c(r.parent[1]).cast("string")))
+    structs = [F.struct(F.lit(k).alias("key"), F.lit(kind).alias("kind"), v.alias("value"))
+               for k, kind, v in items]
+    return (df.select(F.explode(F.array(*structs)).alias("f")).select("f.*")
+            .where(F.col("value").isNotNull()))
 
 
 def evaluate(spark: SparkSession, tables: dict[str, DataFrame],
              rules: list[Rule]) -> DataFrame:
-    """Count every rule's violations; rules with none report 0."""
+    """Count every rule's violations; rules with none report 0.
+
+    One union of all tables' facts feeds two aggregates: per (rule, value)
+    the number of violating or key rows and whether a parent holds the
+    value, then per rule the violations: flag rows, key values seen more
+    than once, or child rows whose value no parent holds.  Each table is
+    scanned once and no join is needed.
+    """
     per_table: dict[str, list[Rule]] = {}
     for r in rules:
         per_table.setdefault(r.table, []).append(r)
-    # Parent keys of orphan checks are read from the parent's duplicate facts.
-    for r in rules:
         if r.kind == "orphan":
-            pt, pc = r.parent
-            have = per_table.setdefault(pt, [])
-            if not any(x.kind == "duplicate" and x.column == pc for x in have):
-                have.append(Rule("duplicate_key", pt, pc, "duplicate"))
-    facts = {t: _facts(t, tables[t], rs) for t, rs in per_table.items()}
-
-    parts = []
+            per_table.setdefault(r.parent[0], [])
+    facts = None
     for t, rs in per_table.items():
-        f = facts[t]
-        flagged = [r.rule for r in rs if r.kind == "flag"]
-        if flagged:
-            parts.append(f.where(F.col("rule").isin(*flagged))
-                         .groupBy("rule", "table_name", "column_name")
-                         .agg(F.sum("n").alias("violations")))
-        if any(r.kind == "duplicate" for r in rs):
-            parts.append(f.where((F.col("rule") == "duplicate_key") & (F.col("n") > 1))
-                         .groupBy("rule", "table_name", "column_name")
-                         .agg(F.count(F.lit(1)).alias("violations")))
-        for r in rs:
-            if r.kind != "orphan":
-                continue
-            pt, pc = r.parent
-            parent_keys = (facts[pt].where((F.col("rule") == "duplicate_key")
-                                           & (F.col("column_name") == pc))
-                           .select("value"))
-            child = f.where((F.col("rule") == "orphan_key") & (F.col("column_name") == r.column))
-            parts.append(child.join(parent_keys, "value", "left_anti")
-                         .groupBy("rule", "table_name", "column_name")
-                         .agg(F.sum("n").alias("violations")))
+        f = _facts(t, tables[t], rs, rules)
+        facts = f if facts is None else facts.unionByName(f)
+
+    per_value = (facts.groupBy("key", "value")
+                 .agg(F.count_if(F.col("kind") != "parent").alias("n"),
+                      F.max(F.col("kind") == "parent").alias("has_parent"),
+                      F.max(F.col("kind")).alias("kind")))
+    # max(kind) over {"child", "parent"} is "parent"; take the non-parent kind.
+    kind = F.when(F.col("kind") == "parent", F.lit("child")).otherwise(F.col("kind"))
+    violation = (F.when(kind == "flag", F.col("n"))
+                 .when(kind == "key", F.when(F.col("n") > 1, 1).otherwise(0))
+                 .otherwise(F.when(F.col("has_parent"), 0).otherwise(F.col("n"))))
+    counted = per_value.groupBy("key").agg(F.sum(violation).alias("violations"))
 
     expected = spark.createDataFrame(
-        [(r.rule, r.table, r.column, i) for i, r in enumerate(rules)],
-        "rule string, table_name string, column_name string, _order int")
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
-    return (expected.join(counted, ["rule", "table_name", "column_name"], "left")
+        [(_key(r.rule, r.table, r.column), r.rule, r.table, r.column, i)
+         for i, r in enumerate(rules)],
+        "key string, rule string, table_name string, column_name string, _order int")
+    return (expected.join(counted, "key", "left")
             .select("rule", "table_name", "column_name",
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
                     "_order"))

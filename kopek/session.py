@@ -52,13 +52,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only when it is unset (a local run or a test) is a fresh
-    local folder taken and recorded in the session.
+    Read from the session's ``spark.checkpoint.dir``, which a cluster points
+    at shared storage.  Only when it is unset (a local run or a test) is a
+    fresh local folder taken.  Either way it becomes the context's
+    checkpoint folder, used by ``DataFrame.checkpoint``.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="kopek-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    base = spark.conf.get("kopek.checkpoint.base", None)
+    if not base:
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if not base:
+            base = tempfile.mkdtemp(prefix="kopek-ckpt-")
+        spark.conf.set("kopek.checkpoint.base", base)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return base

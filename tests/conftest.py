@@ -15,9 +15,10 @@ TABLES = ["branches", "products", "account_holders", "accounts",
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kopek-test-"))
+    scratch = tempfile.mkdtemp(prefix="kopek-test-")
+    session = build_session("local[4]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
+    session.conf.set("kopek.warehouse.dir", os.path.join(scratch, "warehouse"))
     yield session
     session.stop()
 
