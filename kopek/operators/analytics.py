@@ -57,17 +57,27 @@ def readable_transactions(tx: DataFrame, accounts: DataFrame, holders: DataFrame
                     "tx_type"))
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_readable_view(spark: SparkSession, tx_table: str, accounts_table: str,
                            holders_table: str, name: str = READABLE_VIEW,
                            label: str = ATM_LABEL) -> DataFrame:
     """Publish the readable listing as a named view over catalog tables.
 
-    The view stores the query, not its rows, so every read sees the tables'
-    current rows; filters and limits on it reach the scans.
+    The view is defined by its query text, so every read resolves the tables
+    again and sees their current rows; filters and limits on the view reach
+    the scans.
     """
-    readable = readable_transactions(spark.table(tx_table), spark.table(accounts_table),
-                                     spark.table(holders_table), label)
-    readable.createOrReplaceTempView(name)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMP VIEW {name} AS
+        SELECT t.tx_id, t.created_at, COALESCE(c.full_name, {_sql_string(label)}) AS sender_name,
+               CAST(t.amount AS DECIMAL(15,2)) AS amount, t.tx_type
+        FROM (SELECT DISTINCT tx_id, from_account_id, amount, tx_type, created_at
+              FROM {tx_table}) t
+        LEFT JOIN {accounts_table} a ON t.from_account_id = a.account_id
+        LEFT JOIN {holders_table} c ON a.client_id = c.client_id""")
     return spark.table(name)
 
 
