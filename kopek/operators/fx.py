@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kopek.functions.money import (BASE_CURRENCY, FALLBACK_RATE, convert_amount,
                                    round_money, transaction_day)
-from kopek.operators.common import bounded_broadcast, dedupe_transactions
+from kopek.operators.common import BROADCAST_MAX_ROWS, bounded_broadcast, dedupe_transactions
 from kopek.schemas import MONEY, RATE
 
 
@@ -80,27 +80,49 @@ def require_rates(rates: DataFrame) -> DataFrame:
     runs eagerly because Catalyst would push the join's NOT NULL filters on
     code and day below a lazy check and skip some rows.
     """
-    if rates.where(F.col("rate_to_rub").isNull()).limit(1).count() > 0:
-        raise ValueError("currency_rates holds a row with NULL rate_to_rub")
+    _checked_rate_rows(rates, require_rate=True)
     return rates
 
 
+def _checked_rate_rows(rates: DataFrame, require_rate: bool) -> int:
+    """Row count of the rate table, from the same scan as the NULL-rate check."""
+    stats = rates.agg(F.count(F.lit(1)).alias("n"),
+                      F.count_if(F.col("rate_to_rub").isNull()).alias("missing")).first()
+    if require_rate and stats["missing"]:
+        raise ValueError(f"currency_rates holds {stats['missing']} rows with NULL rate_to_rub")
+    return stats["n"]
+
+
+def _daily_rate_table(rates: DataFrame, require_rate: bool) -> DataFrame:
+    """Deduplicated rates, broadcast when the raw table's size is within the bound.
+
+    The deduplicated table never has more rows than the raw one, so one
+    aggregate over the raw rows both checks for NULL rates and bounds the
+    broadcast.
+    """
+    daily = dedupe_rates(rates).select(F.col("currency_code").alias("_code"),
+                                       F.col("effective_date").alias("_day"),
+                                       F.col("rate_to_rub").alias("_rate"),
+                                       F.lit(True).alias("_hit"))
+    if _checked_rate_rows(rates, require_rate) <= BROADCAST_MAX_ROWS:
+        return F.broadcast(daily)
+    return daily
+
+
 def lookup_daily_rate(df: DataFrame, rates: DataFrame,
                       fallback: float = FALLBACK_RATE,
                       currency_col: str = "currency",
-                      day_col: str = "tx_day") -> DataFrame:
+                      day_col: str = "tx_day",
+                      require_rate: bool = False) -> DataFrame:
     """Add ``rate`` and ``found`` for each row's currency on its own day.
 
     The deduplicated rate table is a fixed-size dimension (one row per
     currency and day), so it is broadcast after a size check and the lookup
     needs no shuffle of the fact rows.  A miss, including a NULL currency,
-    gets the fallback rate and found = false.
+    gets the fallback rate and found = false.  With ``require_rate`` a rate
+    row with a NULL rate fails the job.
     """
-    daily = bounded_broadcast(
-        dedupe_rates(rates).select(F.col("currency_code").alias("_code"),
-                                   F.col("effective_date").alias("_day"),
-                                   F.col("rate_to_rub").alias("_rate"),
-                                   F.lit(True).alias("_hit")))
+    daily = _daily_rate_table(rates, require_rate)
     joined = df.join(daily, (F.col(currency_col) == F.col("_code")) &
                      (F.col(day_col) == F.col("_day")), "left")
     found = F.coalesce(F.col("_hit"), F.lit(False))
@@ -135,7 +157,7 @@ def value_in_roubles(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
         .otherwise(F.col("created_at")))
     with_currency = resolve_currency(distinct_tx, accounts) \
         .withColumn("tx_day", transaction_day(F.col("created_at")))
-    valued = lookup_daily_rate(with_currency, require_rates(rates), fallback)
+    valued = lookup_daily_rate(with_currency, rates, fallback, require_rate=True)
     return valued.withColumn(
         "amount_rub", convert_amount(F.col("amount"), F.col("currency"), F.col("rate")))
 

@@ -59,11 +59,15 @@ def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = undirected_edges(tx).checkpoint(eager=True)
     vertices = edges.select(F.col("a").alias("account_id")).unionByName(
         edges.select(F.col("b").alias("account_id"))).distinct()
+    edge_count = edges.count()
     for _ in range(max_rounds):
         stepped = _small_star(_large_star(edges)).checkpoint(eager=True)
-        changed = (stepped.exceptAll(edges).limit(1).count()
-                   + edges.exceptAll(stepped).limit(1).count())
-        edges = stepped
+        # Both edge sets are distinct, so equal sizes plus no new edge means
+        # nothing changed.
+        stepped_count = stepped.count()
+        changed = (stepped_count != edge_count
+                   or stepped.join(edges, ["a", "b"], "left_anti").limit(1).count() > 0)
+        edges, edge_count = stepped, stepped_count
         if not changed:
             break
     else:

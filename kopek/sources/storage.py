@@ -99,15 +99,17 @@ def publish(spark: SparkSession, root: str, name: str, path: str,
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str,
                     partition_by: list[str] | None = None,
-                    schema: T.StructType | None = None) -> DataFrame:
+                    schema: T.StructType | None = None,
+                    count_rows: bool = False) -> DataFrame:
     """Write ``df`` as a new version, publish it and return it read back.
 
     If the write fails, the exception propagates and the previous version
-    stays published.
+    stays published.  With ``count_rows`` the log records the row count,
+    at the cost of one more scan of the new version.
     """
     path = write_version(df, root, name, partition_by)
     stored = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
-    publish(spark, root, name, path, row_count=stored.count())
+    publish(spark, root, name, path, row_count=stored.count() if count_rows else None)
     return stored
 
 
