@@ -47,24 +47,44 @@ def latest_rates(rates: DataFrame) -> DataFrame:
                     F.col("r.rate_to_rub").cast(RATE).alias("rate_to_rub")))
 
 
-def resolve_currency(tx: DataFrame, accounts: DataFrame) -> DataFrame:
+def resolve_currency(tx: DataFrame, accounts: DataFrame,
+                     broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add ``currency``: the sender account's, else the receiver account's.
 
     A sender that exists with a NULL currency falls through to the receiver;
-    unknown ids match nothing.  Two left equi-joins on account_id.  When the
-    account table is small the planner broadcasts it; otherwise both joins
-    shuffle, and adaptive execution splits the partition of a hot receiving
-    account and the one holding NULL endpoints.
+    unknown ids match nothing.  When the account table passes the size check
+    it is broadcast and joined twice, with no shuffle of the transactions.
+    Otherwise only the endpoints are joined: each transaction yields narrow
+    (tx_id, role, account_id) rows, those meet the accounts in one shuffled
+    join (a hot receiving account is split by adaptive skew handling), are
+    folded back to one currency per tx_id, and rejoin the transactions on
+    tx_id.  The wide transaction rows are then shuffled only once.
     """
-    sender = accounts.select(F.col("account_id").alias("_s_id"),
-                             F.col("currency").alias("_s_cur"))
-    receiver = accounts.select(F.col("account_id").alias("_r_id"),
-                               F.col("currency").alias("_r_cur"))
-    return (tx
-            .join(sender, tx["from_account_id"] == sender["_s_id"], "left")
-            .join(receiver, tx["to_account_id"] == receiver["_r_id"], "left")
-            .withColumn("currency", F.coalesce("_s_cur", "_r_cur"))
-            .drop("_s_id", "_s_cur", "_r_id", "_r_cur"))
+    owned = accounts.select("account_id", "currency")
+    # A stream joins the static accounts per micro-batch, so it keeps the
+    # direct joins; folding endpoints back per tx_id would need state.
+    if tx.isStreaming or owned.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        small = owned if tx.isStreaming else F.broadcast(owned)
+        sender = small.select(F.col("account_id").alias("_s_id"), F.col("currency").alias("_s_cur"))
+        receiver = small.select(F.col("account_id").alias("_r_id"),
+                                F.col("currency").alias("_r_cur"))
+        return (tx
+                .join(sender, tx["from_account_id"] == sender["_s_id"], "left")
+                .join(receiver, tx["to_account_id"] == receiver["_r_id"], "left")
+                .withColumn("currency", F.coalesce("_s_cur", "_r_cur"))
+                .drop("_s_id", "_s_cur", "_r_id", "_r_cur"))
+    ends = (tx.select("tx_id", F.explode(F.array(
+                F.struct(F.lit(0).alias("role"), F.col("from_account_id").alias("account_id")),
+                F.struct(F.lit(1).alias("role"), F.col("to_account_id").alias("account_id"))))
+                .alias("e"))
+            .select("tx_id", "e.role", "e.account_id")
+            .where(F.col("account_id").isNotNull()))
+    per_tx = (ends.join(owned, "account_id")
+              .groupBy("tx_id")
+              .agg(F.coalesce(F.max(F.when(F.col("role") == 0, F.col("currency"))),
+                              F.max(F.when(F.col("role") == 1, F.col("currency"))))
+                   .alias("currency")))
+    return tx.join(per_tx, "tx_id", "left")
 
 
 def transaction_currency(tx: DataFrame, accounts: DataFrame) -> DataFrame:

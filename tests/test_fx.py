@@ -85,3 +85,15 @@ def test_mart_has_no_python_udf(spark, sf0001):
     df = jobs.fx_mart_daily(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_both_currency_join_strategies_agree(spark, sf001):
+    from compare import spark_rows
+    from kopek.sources.tables import scan_table
+    tx = scan_table(spark, sf001, "bank_transactions").dropDuplicates(["tx_id"])
+    accounts = scan_table(spark, sf001, "accounts")
+    broadcast = fx.resolve_currency(tx, accounts)
+    shuffled = fx.resolve_currency(tx, accounts, broadcast_max_rows=0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan
+    assert spark_rows(shuffled) == spark_rows(broadcast)
