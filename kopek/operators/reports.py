@@ -68,31 +68,31 @@ def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
     """Transactions recorded after others whose time is more than the threshold later.
 
     prior_max is the latest created_at among all smaller tx_ids.  The feed is
-    cut into tx_id ranges of about ``rows_per_bucket`` rows: inside a range a
-    running maximum is taken in parallel, and the maximum of all earlier
-    ranges comes from a one-row-per-range aggregate, so no single task sees
-    the whole feed.
+    cut into tx_id ranges of about ``rows_per_bucket`` rows at approximate
+    quantiles of tx_id, so ranges stay even however the ids are spread.
+    Inside a range a running maximum is taken in parallel; the maximum of
+    all earlier ranges comes from a one-row-per-range aggregate, so no
+    single task sees the whole feed.
     """
+    from pyspark.ml.feature import Bucketizer
+
     distinct_tx = dedupe_transactions(tx).select("tx_id", "created_at")
-    stats = distinct_tx.agg(F.min("tx_id").alias("lo"), F.max("tx_id").alias("hi"),
-                            F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
-        return distinct_tx.select("tx_id", "created_at", F.col("created_at").alias("prior_max"),
-                                  F.lit(0).cast("bigint").alias("lag_seconds")).limit(0)
-    buckets = max(1, stats["n"] // rows_per_bucket)
-    width = max(1, (stats["hi"] - stats["lo"] + 1 + buckets - 1) // buckets)
-    bucketed = distinct_tx.withColumn(
-        "_bucket", F.floor((F.col("tx_id") - F.lit(stats["lo"])) / F.lit(width)).cast("bigint"))
+    n = distinct_tx.count()
+    buckets = max(1, n // rows_per_bucket)
+    cuts = (distinct_tx.approxQuantile("tx_id", [i / buckets for i in range(1, buckets)],
+                                       1.0 / (10 * buckets)) if buckets > 1 else [])
+    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(
+        distinct_tx.withColumn("_id", F.col("tx_id").cast("double"))).drop("_id")
 
     inside = (Window.partitionBy("_bucket").orderBy("tx_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     local = bucketed.withColumn("_local_max", F.max("created_at").over(inside))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (bucketed.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
+    carried = (local.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
                .withColumn("_carried", F.max("_bucket_max").over(earlier))
                .select("_bucket", "_carried"))
-    with_prior = (local.join(F.broadcast(carried) if buckets <= 1_000_000 else carried,
-                             "_bucket")
+    with_prior = (local.join(F.broadcast(carried), "_bucket")
                   .withColumn("prior_max", F.greatest("_local_max", "_carried")))
     lag_us = (F.unix_micros(F.col("prior_max").cast("timestamp"))
               - F.unix_micros(F.col("created_at").cast("timestamp")))

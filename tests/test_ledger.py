@@ -102,3 +102,19 @@ def test_guarded_ledger(spark):
         13: ("ok", D("0.00")), 14: ("ok", D("15000.00")),
         15: ("insufficient_funds", D("15000.00")),
     }
+
+
+def test_late_transactions_with_uneven_ids_and_small_ranges(spark):
+    from kopek.operators import reports
+    ts = dt.datetime
+    # Ids are clustered with a large gap; ranges of two rows force many buckets.
+    rows = [(1, ts(2024, 1, 1, 10)), (2, ts(2024, 1, 1, 12)), (3, ts(2024, 1, 1, 10, 30)),
+            (4, None), (1000, ts(2024, 1, 1, 11)), (1001, ts(2024, 1, 2)),
+            (1002, ts(2024, 1, 1, 22, 59, 59)), (1002, ts(2024, 1, 1, 22, 59, 59)),
+            (900000, ts(2024, 1, 1, 23, 0, 0))]
+    tx = spark.createDataFrame([(i, 1, 2, D("1.00"), "transfer", t) for i, t in rows],
+                               BANK_TRANSACTIONS)
+    got = {r.tx_id: (r.prior_max, r.lag_seconds)
+           for r in reports.late_transactions(tx, rows_per_bucket=2).collect()}
+    # A lag of exactly one hour (ids 1000 and 900000) does not exceed the threshold.
+    assert got == {3: (ts(2024, 1, 1, 12), 5400), 1002: (ts(2024, 1, 2), 3601)}
