@@ -82,8 +82,11 @@ def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
     cuts = (distinct_tx.approxQuantile("tx_id", [i / buckets for i in range(1, buckets)],
                                        1.0 / (10 * buckets)) if buckets > 1 else [])
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(
-        distinct_tx.withColumn("_id", F.col("tx_id").cast("double"))).drop("_id")
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(
+            distinct_tx.withColumn("_id", F.col("tx_id").cast("double"))).drop("_id")
+    else:
+        bucketed = distinct_tx.withColumn("_bucket", F.lit(0.0))
 
     inside = (Window.partitionBy("_bucket").orderBy("tx_id")
               .rowsBetween(Window.unboundedPreceding, -1))
