@@ -584,3 +584,11 @@ def synthetic_bank_data(spark: SparkSession, base_dir: str, seed: int = 42) -> D
                                          schema=schemas.TABLES[name])
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def load_bank_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the catalog tables if absent and load the stored base tables into them."""
+    from kopek.sources import catalog
+    catalog.create_tables(spark, _root(spark))
+    names = schemas.BASE_TABLES + ["ledger_ops"]
+    return catalog.load_tables(spark, dict(zip(names, _read(spark, base_dir, *names))))

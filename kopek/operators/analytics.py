@@ -250,11 +250,8 @@ def global_average_snapshot(spark: SparkSession, tx: DataFrame,
     later queries that read ``name`` reuse the stored value rather than
     rescanning the transactions.
     """
-    from kopek.session import checkpoint_dir
-    checkpoint_dir(spark)
-    snapshot = global_average(tx).checkpoint(eager=True)
-    snapshot.createOrReplaceTempView(name)
-    return spark.table(name)
+    from kopek.sources.catalog import temp_snapshot
+    return temp_snapshot(global_average(tx), name)
 
 
 def above_average_transactions(tx: DataFrame, k: int = 10) -> DataFrame:

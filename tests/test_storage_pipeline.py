@@ -157,3 +157,18 @@ def test_daily_refresh_publishes_only_when_gate_passes(spark, sf0001):
     assert again["publish"].status == "published"
     rerun = storage.read_published(spark, root, pipeline.MART)
     assert spark_rows(rerun) == spark_rows(published)
+
+
+def test_catalog_tables_apply_defaults_on_insert(spark, sf0001):
+    from kopek.sources import catalog
+    root = _fresh_root()
+    catalog.create_tables(spark, root, database="bank_test", tables=["accounts"])
+    spark.sql("INSERT INTO bank_test.accounts (account_id, client_id, account_number) "
+              "VALUES (1, NULL, '0001')")
+    row = spark.table("bank_test.accounts").first()
+    assert row["client_id"] is None
+    assert (row["balance"], row["currency"]) == (Decimal("0.00"), "RUB")
+    assert row["opened_at"] == dt.date.today()
+    counts = {r.table_name: r.row_count for r in catalog.load_tables(
+        spark, {"accounts": scan_table(spark, sf0001, "accounts")}, database="bank_test").collect()}
+    assert counts == {"accounts": scan_table(spark, sf0001, "accounts").count()}
