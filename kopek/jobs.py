@@ -362,7 +362,8 @@ def quarantine_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     tx, accounts = _read(spark, base_dir, "bank_transactions", "accounts")
     classified = reports.quarantine_reasons(tx, accounts)
     stored = storage.publish_version(spark, classified, storage.warehouse_root(spark),
-                                     "transactions_checked", partition_by=["status"])
+                                     "transactions_checked", partition_by=["status"],
+                                     spread_by=["tx_id"])
     return stored.select("tx_id", "status", "reason")
 
 
@@ -449,7 +450,7 @@ def mart_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the mart partitioned by month; report rows and totals per month."""
     stored = storage.publish_version(spark, maintenance.with_month(_mart(spark, base_dir)),
                                      _root(spark), "dm_transactions_rub_by_month",
-                                     partition_by=["month"])
+                                     partition_by=["month"], spread_by=["tx_id"])
     return maintenance.monthly_summary(stored)
 
 

@@ -76,34 +76,42 @@ def all_rules() -> list[Rule]:
             + length_rules())
 
 
-def _key(rule: str, table: str, column: str) -> str:
-    return f"{rule}|{table}|{column}"
+_KINDS = {"flag": 0, "key": 1, "child": 2, "parent": 3}
 
 
-def _facts(table: str, df: DataFrame, rules: list[Rule], all_rules: list[Rule]) -> DataFrame:
-    """(key, kind, value) facts of one table, from one scan.
+def _facts(table: str, df: DataFrame, rules: list[Rule], all_rules: list[Rule],
+           index: dict[tuple[str, str, str], int]) -> DataFrame:
+    """(rule, kind, number, text) facts of one table, from one scan.
 
-    Flag rules give '1' for a violating row; key rules give the key value;
+    Flag rules give 1 for a violating row; key rules give the key value;
     a table that is the parent of a checked reference also gives its key
-    values tagged 'parent' under that reference's key.
+    values tagged 'parent' under that reference's rule.  Rules are small
+    integers and values keep their own type, so little is hashed and shuffled.
     """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+
+    def value(column: str):
+        if types.get(column) == "string":
+            return F.lit(None).cast("bigint"), _c(column)
+        return _c(column).cast("bigint"), F.lit(None).cast("string")
+
     items = []
     for r in rules:
         if r.kind == "flag":
-            value, kind = F.when(r.flag, F.lit("1")), "flag"
-        elif r.kind == "duplicate":
-            value, kind = _c(r.column).cast("string"), "key"
+            num, text, kind = F.when(r.flag, F.lit(1).cast("bigint")), F.lit(None).cast("string"), "flag"
         else:
-            value, kind = _c(r.column).cast("string"), "child"
-        items.append((_key(r.rule, r.table, r.column), kind, value))
+            num, text = value(r.column)
+            kind = "key" if r.kind == "duplicate" else "child"
+        items.append((index[(r.rule, r.table, r.column)], kind, num, text))
     for r in all_rules:
         if r.kind == "orphan" and r.parent[0] == table:
-            items.append((_key(r.rule, r.table, r.column), "parent",
-                          _c(r.parent[1]).cast("string")))
-    structs = [F.struct(F.lit(k).alias("key"), F.lit(kind).alias("kind"), v.alias("value"))
-               for k, kind, v in items]
+            num, text = value(r.parent[1])
+            items.append((index[(r.rule, r.table, r.column)], "parent", num, text))
+    structs = [F.struct(F.lit(k).alias("rule_id"), F.lit(_KINDS[kind]).alias("kind"),
+                        num.alias("num"), text.alias("text"))
+               for k, kind, num, text in items]
     return (df.select(F.explode(F.array(*structs)).alias("f")).select("f.*")
-            .where(F.col("value").isNotNull()))
+            .where(F.col("num").isNotNull() | F.col("text").isNotNull()))
 
 
 def evaluate(spark: SparkSession, tables: dict[str, DataFrame],
@@ -114,8 +122,9 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame],
     the number of violating or key rows and whether a parent holds the
     value, then per rule the violations: flag rows, key values seen more
     than once, or child rows whose value no parent holds.  Each table is
-    scanned once and no join is needed.
+    scanned once and no join of the large tables is needed.
     """
+    index = {(r.rule, r.table, r.column): i for i, r in enumerate(rules)}
     per_table: dict[str, list[Rule]] = {}
     for r in rules:
         per_table.setdefault(r.table, []).append(r)
@@ -123,33 +132,33 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame],
             per_table.setdefault(r.parent[0], [])
     facts = None
     for t, rs in per_table.items():
-        f = _facts(t, tables[t], rs, rules)
+        f = _facts(t, tables[t], rs, rules, index)
         facts = f if facts is None else facts.unionByName(f)
 
-    per_value = (facts.groupBy("key", "value")
-                 .agg(F.count_if(F.col("kind") != "parent").alias("n"),
-                      F.max(F.col("kind") == "parent").alias("has_parent"),
-                      F.max(F.col("kind")).alias("kind")))
-    # max(kind) over {"child", "parent"} is "parent"; take the non-parent kind.
-    kind = F.when(F.col("kind") == "parent", F.lit("child")).otherwise(F.col("kind"))
-    violation = (F.when(kind == "flag", F.col("n"))
-                 .when(kind == "key", F.when(F.col("n") > 1, 1).otherwise(0))
+    parent = F.lit(_KINDS["parent"])
+    per_value = (facts.groupBy("rule_id", "num", "text")
+                 .agg(F.count_if(F.col("kind") != parent).alias("n"),
+                      F.max(F.col("kind") == parent).alias("has_parent"),
+                      F.min("kind").alias("kind")))
+    violation = (F.when(F.col("kind") == _KINDS["flag"], F.col("n"))
+                 .when(F.col("kind") == _KINDS["key"], F.when(F.col("n") > 1, 1).otherwise(0))
                  .otherwise(F.when(F.col("has_parent"), 0).otherwise(F.col("n"))))
-    counted = per_value.groupBy("key").agg(F.sum(violation).alias("violations"))
+    counted = per_value.groupBy("rule_id").agg(F.sum(violation).alias("violations"))
 
     expected = spark.createDataFrame(
-        [(_key(r.rule, r.table, r.column), r.rule, r.table, r.column, i)
-         for i, r in enumerate(rules)],
-        "key string, rule string, table_name string, column_name string, _order int")
-    return (expected.join(counted, "key", "left")
+        [(i, r.rule, r.table, r.column) for i, r in enumerate(rules)],
+        "rule_id int, rule string, table_name string, column_name string")
+    return (expected.join(counted, "rule_id", "left")
             .select("rule", "table_name", "column_name",
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-                    "_order"))
+                    F.col("rule_id").alias("_order")))
 
 
 def report(spark: SparkSession, tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """Violations per rule, in the order of ``rules``."""
-    return evaluate(spark, tables, rules).orderBy("_order").drop("_order")
+    # One row per rule: sorting it in a single partition avoids a sampling job.
+    return (evaluate(spark, tables, rules).coalesce(1).sortWithinPartitions("_order")
+            .drop("_order"))
 
 
 class QualityGateFailed(RuntimeError):
@@ -166,7 +175,8 @@ def gate_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     counted = evaluate(spark, tables, reference_rules())
     return counted.select((F.col("_order") + 1).cast("int").alias("rule_no"), "rule",
                           "table_name", "violations",
-                          (F.col("violations") > 0).alias("failed")).orderBy("rule_no")
+                          (F.col("violations") > 0).alias("failed")) \
+        .coalesce(1).sortWithinPartitions("rule_no")
 
 
 def enforce_gate(report_rows: list) -> None:

@@ -78,9 +78,18 @@ def read_published(spark: SparkSession, root: str, name: str,
 
 
 def write_version(df: DataFrame, root: str, name: str,
-                  partition_by: list[str] | None = None) -> str:
-    """Write ``df`` completely as a new, unpublished version; return its folder."""
+                  partition_by: list[str] | None = None,
+                  spread_by: list[str] | None = None) -> str:
+    """Write ``df`` completely as a new, unpublished version; return its folder.
+
+    For a partitioned write, ``spread_by`` names columns that split one
+    partition value further: rows are range-partitioned by the partition
+    columns and then these, so each task writes a contiguous slice and files
+    stay few and even instead of one small file per task and value.
+    """
     path = os.path.join(root, name, "versions", f"v={new_version_id()}")
+    if partition_by and spread_by:
+        df = df.repartitionByRange(*partition_by, *spread_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -100,14 +109,15 @@ def publish(spark: SparkSession, root: str, name: str, path: str,
 def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str,
                     partition_by: list[str] | None = None,
                     schema: T.StructType | None = None,
-                    count_rows: bool = False) -> DataFrame:
+                    count_rows: bool = False,
+                    spread_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version, publish it and return it read back.
 
     If the write fails, the exception propagates and the previous version
     stays published.  With ``count_rows`` the log records the row count,
     at the cost of one more scan of the new version.
     """
-    path = write_version(df, root, name, partition_by)
+    path = write_version(df, root, name, partition_by, spread_by)
     stored = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     publish(spark, root, name, path, row_count=stored.count() if count_rows else None)
     return stored
