@@ -58,8 +58,21 @@ def latest_opening_date(a: Column, b: Column) -> Column:
 
 
 def month_of(ts: Column) -> Column:
-    """'YYYY-MM' of a timestamp."""
-    return F.date_format(ts, "yyyy-MM")
+    """'YYYY-MM' of a timestamp's calendar day (no time zone enters)."""
+    return F.date_format(F.to_date(ts), "yyyy-MM")
+
+
+def hour_number(ts: Column) -> Column:
+    """Hours since 1970-01-01 of a zone-less timestamp's wall-clock time."""
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)
+
+
+def interval_seconds(interval: Column) -> Column:
+    """Seconds, with fraction, of a day-time interval."""
+    return (F.extract(F.lit("DAY"), interval) * 86400
+            + F.extract(F.lit("HOUR"), interval) * 3600
+            + F.extract(F.lit("MINUTE"), interval) * 60
+            + F.extract(F.lit("SECOND"), interval))
 
 
 def money_sum(value: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kopek.functions.money import money_sum, name_key
+from kopek.functions.money import hour_number, money_sum, name_key
 from kopek.operators.common import bounded_broadcast, dedupe_transactions
 from kopek.operators.ordered import number_in_order
 from kopek.schemas import MEAN, MONEY, MONEY_SUM
@@ -170,7 +170,7 @@ def rank_account_transactions(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """
     activity = account_activity(accounts, tx)
     return number_in_order(
-        activity, "account_id", F.date_trunc("hour", F.col("created_at")),
+        activity, "account_id", hour_number(F.col("created_at")),
         [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()])
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kopek.functions.money import hour_number
 from kopek.operators.common import dedupe_transactions
 from kopek.operators.ordered import number_in_order
 from kopek.schemas import MONEY, MONEY_SUM
@@ -83,7 +84,7 @@ def balance_timeline(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     order = [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc(),
              F.when(F.col("leg") == "debit", 0).otherwise(1).asc()]
     numbered = number_in_order(legs, "account_id",
-                               F.date_trunc("hour", F.col("created_at")), order,
+                               hour_number(F.col("created_at")), order,
                                value="delta")
     return numbered.select(
         "account_id", "tx_id", "leg", "created_at", "delta",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kopek.functions.money import BASE_CURRENCY, money_sum, month_of, round_money
+from kopek.functions.money import (BASE_CURRENCY, interval_seconds, money_sum, month_of,
+                                   round_money)
 from kopek.operators import fx
 from kopek.operators.common import bounded_broadcast, dedupe_transactions
 from kopek.schemas import MONEY_SUM
@@ -97,12 +98,13 @@ def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
                .select("_bucket", "_carried"))
     with_prior = (local.join(F.broadcast(carried), "_bucket")
                   .withColumn("prior_max", F.greatest("_local_max", "_carried")))
-    lag_us = (F.unix_micros(F.col("prior_max").cast("timestamp"))
-              - F.unix_micros(F.col("created_at").cast("timestamp")))
+    # Wall-clock difference of two zone-less times: no session time zone enters.
+    lag = F.col("prior_max") - F.col("created_at")
     return (with_prior
-            .where(F.col("created_at").isNotNull() & (lag_us > threshold_seconds * 1_000_000))
+            .where(F.col("created_at").isNotNull()
+                   & (lag > F.make_dt_interval(secs=F.lit(threshold_seconds))))
             .select("tx_id", "created_at", "prior_max",
-                    F.floor(lag_us / 1_000_000).cast("bigint").alias("lag_seconds")))
+                    F.floor(interval_seconds(lag)).cast("bigint").alias("lag_seconds")))
 
 
 def counterparty_pairs(tx: DataFrame, k: int = 100) -> DataFrame:

@@ -162,11 +162,12 @@ def generate_transactions(spark: SparkSession, accounts: DataFrame, n: int, seed
                     .withColumnRenamed("opened_at", "_of"), "from_account_id", "left")
               .join(opened.withColumnRenamed("account_id", "to_account_id")
                     .withColumnRenamed("opened_at", "_ot"), "to_account_id", "left"))
-    start = F.greatest("_of", "_ot").cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
-    span = F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))
-    created = F.timestamp_seconds(F.unix_seconds(start.cast("timestamp"))
-                                  + (F.col("_u") * span).cast("bigint")).cast("timestamp_ntz")
+    # Zone-less arithmetic: midnight of the later opening day plus a share of
+    # the seconds up to midnight of the run date.
+    start_day = F.greatest("_of", "_ot")
+    span = F.datediff(F.lit(as_of), start_day).cast("bigint") * 86400
+    created = (start_day.cast("timestamp_ntz")
+               + F.make_dt_interval(secs=(F.col("_u") * span).cast("bigint")))
     return joined.select("tx_id", "from_account_id", "to_account_id", "amount", "tx_type",
                          created.alias("created_at"))
 

@@ -13,3 +13,18 @@ from kopek import jobs, reference_sql
 def test_job_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, duck(sf001), reference_sql.load(name))
+
+
+TIME_SENSITIVE = ["late_transactions", "fallback_rate_usage", "daily_turnover_rub",
+                  "rank_account_transactions", "balance_timeline", "mart_by_month",
+                  "last_transaction_per_account"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        assert_same_rows(df, duck(sf001), reference_sql.load(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
