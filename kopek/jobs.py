@@ -593,3 +593,29 @@ def load_bank_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog.create_tables(spark, _root(spark))
     names = schemas.BASE_TABLES + ["ledger_ops"]
     return catalog.load_tables(spark, dict(zip(names, _read(spark, base_dir, *names))))
+
+
+def _run_date(tx: DataFrame) -> dt.date:
+    """The day after the latest stored transaction: the as-of date the data implies."""
+    last = tx.agg(F.max("created_at")).first()[0]
+    return last.date() + dt.timedelta(days=1) if last else dt.date.today()
+
+
+def dormant_accounts(spark: SparkSession, base_dir: str, idle_days: int = 180) -> DataFrame:
+    """Accounts without any transaction in the 180 days before the run date."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return reports.dormant_accounts(accounts, tx, _run_date(tx), idle_days)
+
+
+def client_balances_rub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each client's balances after all postings, valued in roubles at the latest rates."""
+    accounts, tx, rates = _read(spark, base_dir, "accounts", "bank_transactions",
+                                "currency_rates")
+    return reports.client_balances_rub(ledger.apply_balances(accounts, tx), accounts, rates)
+
+
+def monthly_client_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client and month, transactions sent and received and their rouble value."""
+    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
+                                "currency_rates")
+    return reports.monthly_client_activity(fx.value_in_roubles(tx, accounts, rates), accounts)

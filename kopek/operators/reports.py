@@ -175,3 +175,75 @@ def quarantine_reasons(tx: DataFrame, accounts: DataFrame) -> DataFrame:
             .withColumn("status", F.when(F.col("reason").isNull(), "valid")
                         .otherwise("quarantined"))
             .drop("_f", "_f_ok", "_t", "_t_ok"))
+
+
+def dormant_accounts(accounts: DataFrame, tx: DataFrame, run_date, idle_days: int = 180) -> DataFrame:
+    """Accounts that were active once but have had no transaction for ``idle_days``.
+
+    Last activity is the latest created_at over the transactions an account
+    sent or received, aggregated per account (partially before the shuffle,
+    so a hot account costs one row per partition).  An account is dormant
+    when that day lies more than ``idle_days`` days before ``run_date``.
+    Accounts that never transacted are the idle accounts, not listed here.
+    """
+    ends = (tx.select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"),
+                      "created_at")
+            .where(F.col("account_id").isNotNull()))
+    last = ends.groupBy("account_id").agg(F.max("created_at").alias("last_activity"))
+    days = F.datediff(F.lit(run_date), F.to_date("last_activity"))
+    return (accounts.select("account_id", "client_id").join(last, "account_id")
+            .where(days > idle_days)
+            .select("account_id", "client_id", "last_activity", days.alias("days_idle")))
+
+
+def client_balances_rub(balances: DataFrame, accounts: DataFrame, rates: DataFrame,
+                        base: str = BASE_CURRENCY) -> DataFrame:
+    """Per client: accounts, balances valued in roubles, and accounts that cannot be valued.
+
+    ``balances`` is a snapshot (account_id, balance), such as the output of
+    ``ledger.apply_balances``.  Rouble balances count as they are; others
+    are multiplied by their currency's latest rate and rounded half-up to
+    kopecks.  A non-NULL balance in a currency without a rate is counted in
+    ``unpriced_accounts`` and left out of the total.
+    """
+    latest = bounded_broadcast(fx.latest_rates(rates).select(
+        F.col("currency_code").alias("_code"), F.col("rate_to_rub").alias("_rate")))
+    owned = (accounts.where(F.col("client_id").isNotNull())
+             .select("account_id", "client_id", "currency")
+             .join(balances.select("account_id", F.col("balance").alias("_bal")), "account_id")
+             .join(latest, F.col("currency") == F.col("_code"), "left"))
+    value = (F.when(F.col("currency") == F.lit(base), F.col("_bal"))
+             .otherwise(round_money(F.col("_bal") * F.col("_rate"), MONEY_SUM)))
+    return (owned.groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("accounts"),
+                 money_sum(value).alias("balance_rub"),
+                 F.count_if(F.col("_bal").isNotNull() & value.isNull()).alias("unpriced_accounts")))
+
+
+def monthly_client_activity(valued_tx: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per (client, month): transactions sent and received and their rouble value.
+
+    ``valued_tx`` is the rouble valuation with endpoints kept
+    (``fx.value_in_roubles``).  Sums are built per (account, month) first and
+    only then mapped to owners; a transfer between two accounts of one
+    client counts on both sides.
+    """
+    month = month_of(F.col("created_at"))
+    sides = valued_tx.select(month.alias("month"), F.explode(F.array(
+        F.struct(F.col("from_account_id").alias("account_id"), F.lit(True).alias("sent"),
+                 F.col("amount_rub").alias("v")),
+        F.struct(F.col("to_account_id").alias("account_id"), F.lit(False).alias("sent"),
+                 F.col("amount_rub").alias("v")))).alias("s")).select("month", "s.*")
+    per_account = (sides.where(F.col("account_id").isNotNull())
+                   .groupBy("account_id", "month")
+                   .agg(F.count_if(F.col("sent")).alias("sent_count"),
+                        F.count_if(~F.col("sent")).alias("received_count"),
+                        F.sum(F.when(F.col("sent"), F.col("v"))).alias("_sent"),
+                        F.sum(F.when(~F.col("sent"), F.col("v"))).alias("_got")))
+    owners = accounts.where(F.col("client_id").isNotNull()).select("account_id", "client_id")
+    return (per_account.join(owners, "account_id")
+            .groupBy("client_id", "month")
+            .agg(F.sum("sent_count").cast("bigint").alias("sent_count"),
+                 F.sum("received_count").cast("bigint").alias("received_count"),
+                 money_sum(F.col("_sent")).alias("sent_rub"),
+                 money_sum(F.col("_got")).alias("received_rub")))
