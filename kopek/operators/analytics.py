@@ -45,14 +45,16 @@ def _with_sender_name(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
 def transactions_with_sender(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
                              label: str = ATM_DEPOSIT_LABEL) -> DataFrame:
     """Every transaction with its sender's name, or the cash-machine label."""
-    return (_with_sender_name(dedupe_transactions(tx), accounts, holders, label)
+    narrow = dedupe_transactions(tx, ["from_account_id", "amount", "tx_type"])
+    return (_with_sender_name(narrow, accounts, holders, label)
             .select("tx_id", "sender_name", F.col("amount").cast(MONEY), "tx_type"))
 
 
 def readable_transactions(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
                           label: str = ATM_LABEL) -> DataFrame:
     """Transactions with time, sender name (or label), amount and type."""
-    return (_with_sender_name(dedupe_transactions(tx), accounts, holders, label)
+    narrow = dedupe_transactions(tx, ["from_account_id", "amount", "tx_type", "created_at"])
+    return (_with_sender_name(narrow, accounts, holders, label)
             .select("tx_id", "created_at", "sender_name", F.col("amount").cast(MONEY),
                     "tx_type"))
 
@@ -88,7 +90,7 @@ def readable_view_by_type(view: DataFrame, tx_type: str = "cash_withdrawal",
 
 
 def _sent_per_account(tx: DataFrame) -> DataFrame:
-    return (dedupe_transactions(tx)
+    return (dedupe_transactions(tx, ["from_account_id", "amount"])
             .groupBy("from_account_id")
             .agg(F.sum("amount").alias("_sent")))
 
@@ -126,7 +128,8 @@ def top_senders(tx: DataFrame, accounts: DataFrame, holders: DataFrame, k: int =
 def top_receivers(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
                   k: int = 10) -> DataFrame:
     """The k receiver names with the largest totals received."""
-    per_account = (dedupe_transactions(tx).where(F.col("to_account_id").isNotNull())
+    per_account = (dedupe_transactions(tx, ["to_account_id", "amount"])
+                   .where(F.col("to_account_id").isNotNull())
                    .groupBy("to_account_id").agg(F.sum("amount").alias("_got")))
     names = _owner_names(accounts, holders).withColumnRenamed("account_id", "to_account_id")
     totals = (per_account.join(names, "to_account_id", "inner")
@@ -215,7 +218,7 @@ def idle_accounts(accounts: DataFrame, tx: DataFrame) -> DataFrame:
 
 def account_turnover(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """Per account: count and total of transactions sent and received, unconverted."""
-    distinct_tx = dedupe_transactions(tx)
+    distinct_tx = dedupe_transactions(tx, ["from_account_id", "to_account_id", "amount"])
     sides = distinct_tx.select(F.explode(F.array(
         F.struct(F.col("from_account_id").alias("account_id"), F.lit(True).alias("sent"),
                  F.col("amount").alias("amount")),
@@ -238,7 +241,7 @@ def account_turnover(accounts: DataFrame, tx: DataFrame) -> DataFrame:
 
 def global_average(tx: DataFrame) -> DataFrame:
     """One row: mean amount over distinct transactions, half-up to six places."""
-    stats = dedupe_transactions(tx).agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
+    stats = dedupe_transactions(tx, ["amount"]).agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
     return stats.select(F.round(F.col("s") / F.col("n"), 6).cast(MEAN).alias("global_avg"))
 
 
@@ -260,7 +263,7 @@ def above_average_transactions(tx: DataFrame, k: int = 10) -> DataFrame:
     The comparison is exact: amount x count > sum, with no rounded mean.  The
     two totals are one aggregate row, read once and used as literals.
     """
-    distinct_tx = dedupe_transactions(tx)
+    distinct_tx = dedupe_transactions(tx, ["amount"])
     stats = distinct_tx.agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return distinct_tx.select("tx_id", "amount", F.lit(None).cast(MEAN).alias("global_avg")) \

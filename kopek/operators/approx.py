@@ -86,7 +86,7 @@ def approx_top_senders(tx: DataFrame, n: int = 10, k: int = 2000) -> DataFrame:
     N/(k+1), N being the number of transactions with a sender, which bounds
     the error by 0.0005 N for the default k.
     """
-    senders = dedupe_transactions(tx).select(F.col("from_account_id").alias("item")) \
+    senders = dedupe_transactions(tx, ["from_account_id"]).select(F.col("from_account_id").alias("item")) \
         .where(F.col("item").isNotNull())
     partial = senders.mapInPandas(_partition_summary(k), SUMMARY)
     # Adding the per-partition counters keeps every estimate within the sum

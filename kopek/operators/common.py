@@ -22,12 +22,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def dedupe_transactions(tx: DataFrame) -> DataFrame:
-    """One row per tx_id.
+def dedupe_transactions(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per tx_id, optionally keeping only ``columns`` (tx_id is always kept).
 
     Rows that share a tx_id are repeated deliveries of one transaction and are
-    equal in every column, so any copy may be kept.  Spark plans this as a
-    partial aggregate on each input partition followed by one shuffle on
-    tx_id, so copies inside a partition are dropped before the shuffle.
+    equal in every column, so removing duplicate rows removes duplicate ids.
+    The rows are hash-partitioned by tx_id and then deduplicated with a hash
+    aggregate inside each partition: no sort-based aggregation (which
+    ``dropDuplicates`` needs for text columns), and the result stays
+    partitioned by tx_id for later joins on it.  Projecting the needed
+    columns first keeps the shuffle narrow.  A stream is deduplicated in the
+    state store, keyed by tx_id alone.
     """
-    return tx.dropDuplicates(["tx_id"])
+    if columns is not None:
+        tx = tx.select("tx_id", *[c for c in columns if c != "tx_id"])
+    if tx.isStreaming:
+        return tx.dropDuplicates(["tx_id"])
+    return tx.repartition("tx_id").distinct()

@@ -89,7 +89,8 @@ def resolve_currency(tx: DataFrame, accounts: DataFrame,
 
 def transaction_currency(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each distinct transaction with its resolved currency."""
-    return (resolve_currency(dedupe_transactions(tx), accounts)
+    narrow = dedupe_transactions(tx, ["from_account_id", "to_account_id"])
+    return (resolve_currency(narrow, accounts)
             .select("tx_id", "from_account_id", "to_account_id", "currency"))
 
 
@@ -156,7 +157,8 @@ def lookup_daily_rate(df: DataFrame, rates: DataFrame,
 def daily_rate_lookup(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
                       fallback: float = FALLBACK_RATE) -> DataFrame:
     """Each transaction's currency, calendar day, day rate and whether it was found."""
-    with_currency = resolve_currency(dedupe_transactions(tx), accounts) \
+    narrow = dedupe_transactions(tx, ["from_account_id", "to_account_id", "created_at"])
+    with_currency = resolve_currency(narrow, accounts) \
         .withColumn("tx_day", transaction_day(F.col("created_at")))
     return (lookup_daily_rate(with_currency, rates, fallback)
             .select("tx_id", "currency", "tx_day", "rate", "found"))
@@ -205,7 +207,8 @@ def fx_mart_flat(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
     """
     flat = bounded_broadcast(latest_rates(rates).select(
         F.col("currency_code").alias("_code"), F.col("rate_to_rub").alias("_rate")))
-    with_currency = resolve_currency(dedupe_transactions(tx), accounts)
+    narrow = dedupe_transactions(tx, ["from_account_id", "to_account_id", "amount", "tx_type"])
+    with_currency = resolve_currency(narrow, accounts)
     joined = with_currency.join(flat, F.col("currency") == F.col("_code"), "left")
     amount_rub = F.when(F.col("currency") == F.lit(base), F.col("amount").cast(MONEY)) \
         .otherwise(round_money(F.col("amount") * F.col("_rate")))

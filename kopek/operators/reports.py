@@ -22,7 +22,8 @@ def daily_turnover_rub(mart: DataFrame) -> DataFrame:
 def fallback_rate_usage(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
                         base: str = BASE_CURRENCY) -> DataFrame:
     """Per (month, currency): foreign transactions that found their day's rate and those that fell back."""
-    with_currency = fx.resolve_currency(dedupe_transactions(tx), accounts) \
+    narrow = dedupe_transactions(tx, ["from_account_id", "to_account_id", "created_at"])
+    with_currency = fx.resolve_currency(narrow, accounts) \
         .withColumn("tx_day", F.to_date("created_at"))
     looked_up = fx.lookup_daily_rate(with_currency, rates)
     return (looked_up.where(~F.col("currency").eqNullSafe(F.lit(base)))
@@ -77,7 +78,7 @@ def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
     """
     from pyspark.ml.feature import Bucketizer
 
-    distinct_tx = dedupe_transactions(tx).select("tx_id", "created_at")
+    distinct_tx = dedupe_transactions(tx, ["created_at"])
     n = distinct_tx.count()
     buckets = max(1, n // rows_per_bucket)
     cuts = (distinct_tx.approxQuantile("tx_id", [i / buckets for i in range(1, buckets)],
@@ -109,7 +110,7 @@ def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
 
 def counterparty_pairs(tx: DataFrame, k: int = 100) -> DataFrame:
     """The k (sender, receiver) account pairs with the most transactions."""
-    pairs = (dedupe_transactions(tx)
+    pairs = (dedupe_transactions(tx, ["from_account_id", "to_account_id", "amount"])
              .where(F.col("from_account_id").isNotNull() & F.col("to_account_id").isNotNull())
              .groupBy("from_account_id", "to_account_id")
              .agg(F.count(F.lit(1)).alias("tx_count"),
@@ -134,7 +135,7 @@ def mart_reconciliation(mart: DataFrame, tx: DataFrame,
     One full outer join on tx_id and one aggregate give completeness
     (missing, extra), amount totals and rouble rows whose value changed.
     """
-    source = dedupe_transactions(tx).select("tx_id", F.col("amount").alias("_src"),
+    source = dedupe_transactions(tx, ["amount"]).select("tx_id", F.col("amount").alias("_src"),
                                             F.lit(1).alias("_in_src"))
     per_id = mart.groupBy("tx_id").agg(
         F.count(F.lit(1)).alias("_rows"),

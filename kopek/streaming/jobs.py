@@ -149,7 +149,7 @@ def stream_quality_counts(spark: SparkSession, tx_source: str, sink: str, checkp
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         seen = read_batches(spark, sink, part="ids")
-        fresh = dedupe_transactions(batch)
+        fresh = dedupe_transactions(batch, ["amount", "from_account_id", "to_account_id"])
         if seen is not None:
             earlier = seen.where(F.col(BATCH_COL) < batch_id).select("tx_id")
             fresh = fresh.join(earlier, "tx_id", "left_anti")
