@@ -393,59 +393,6 @@ def assign_surrogate_keys(spark: SparkSession, base_dir: str, start: int = 1) ->
         .select("client_id", "new_id")
 
 
-def apply_defaults(spark: SparkSession, base_dir: str,
-                   as_of: dt.date | None = None) -> DataFrame:
-    """Accounts loaded without balance, currency and opening date, defaults filled."""
-    (accounts,) = _read(spark, base_dir, "accounts")
-    batch = accounts.drop("balance", "currency", "opened_at")
-    return maintenance.apply_defaults(batch, "accounts", as_of or dt.date.today())
-
-
-def append_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the earlier half of the feed, append the rest, return the table."""
-    (tx,) = _read(spark, base_dir, "bank_transactions")
-    earlier, later = maintenance.split_by_median_id(tx, "tx_id")
-    path = storage.write_version(earlier, _root(spark), "bank_transactions_loaded")
-    storage.append_rows(later, path)
-    return spark.read.schema(schemas.BANK_TRANSACTIONS).parquet(path)
-
-
-def publish_mart_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish a mart over the earlier half, then replace it with the full mart."""
-    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
-                                "currency_rates")
-    earlier, _ = maintenance.split_by_median_id(tx, "tx_id")
-    root = _root(spark)
-    storage.publish_version(spark, fx.fx_mart_daily(earlier, accounts, rates), root,
-                            "dm_transactions_rub", schema=schemas.DM_TRANSACTIONS_RUB)
-    return storage.publish_version(spark, fx.fx_mart_daily(tx, accounts, rates), root,
-                                   "dm_transactions_rub", schema=schemas.DM_TRANSACTIONS_RUB)
-
-
-def mart_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the later half of the feed into a mart of the earlier half by tx_id."""
-    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
-                                "currency_rates")
-    earlier, later = maintenance.split_by_median_id(tx, "tx_id")
-    root = _root(spark)
-    existing = storage.publish_version(spark, fx.fx_mart_daily(earlier, accounts, rates), root,
-                                       "dm_transactions_rub_merged",
-                                       schema=schemas.DM_TRANSACTIONS_RUB)
-    merged = maintenance.mart_upsert(existing, later, accounts, rates)
-    return storage.publish_version(spark, merged, root, "dm_transactions_rub_merged",
-                                   schema=schemas.DM_TRANSACTIONS_RUB)
-
-
-def rates_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the later rate rows into the deduplicated earlier ones."""
-    (rates,) = _read(spark, base_dir, "currency_rates")
-    earlier, later = maintenance.split_by_median_id(rates, "rate_id")
-    root = _root(spark)
-    existing = storage.publish_version(spark, fx.dedupe_rates(earlier), root, "currency_rates_daily")
-    return storage.publish_version(spark, maintenance.rates_upsert(existing, later), root,
-                                   "currency_rates_daily")
-
-
 def mart_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the mart partitioned by month; report rows and totals per month."""
     stored = storage.publish_version(spark, maintenance.with_month(_mart(spark, base_dir)),
@@ -454,29 +401,6 @@ def mart_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.monthly_summary(stored)
 
 
-def reset_bank_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the six base tables, then empty all six together; the mart is untouched."""
-    root = _root(spark)
-    names = schemas.BASE_TABLES
-    for name, df in zip(names, _read(spark, base_dir, *names)):
-        storage.publish_version(spark, df, root, name, schema=schemas.TABLES[name])
-    empty_paths = [storage.write_version(spark.createDataFrame([], schemas.TABLES[n]), root, n)
-                   for n in names]
-    for name, path in zip(names, empty_paths):
-        storage.publish(spark, root, name, path, row_count=0, note="reset")
-    rows = []
-    for name in names:
-        table = storage.read_published(spark, root, name, schemas.TABLES[name])
-        rows.append(table.agg(F.lit(name).alias("table_name"),
-                              F.count(F.lit(1)).alias("row_count"),
-                              (F.coalesce(F.max(schemas.PRIMARY_KEYS[name]), F.lit(0)) + 1)
-                              .cast("bigint").alias("next_id")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
 # -- streams -------------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:

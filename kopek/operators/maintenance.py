@@ -1,10 +1,10 @@
-"""Loading and maintaining stored tables: keys, defaults, merges and splits."""
+"""Loading and maintaining stored tables: keys, defaults and merges."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kopek import schemas
@@ -34,7 +34,6 @@ def assign_surrogate_keys(df: DataFrame, order: list[Column], key: str = "new_id
                   .checkpoint(eager=True))
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     local = F.col("_pos") - F.shiftleft(F.col("_part"), _ROW_BITS)
@@ -69,15 +68,6 @@ def apply_defaults(batch: DataFrame, table: str, as_of: dt.date) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def split_by_median_id(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(rows whose key is in the smaller half of distinct keys, all other rows)."""
-    median = (df.select(key).distinct()
-              .agg(F.percentile_approx(key, 0.5, 1_000_000).alias("m")).first()["m"])
-    if median is None:
-        return df, df.limit(0)
-    return df.where(F.col(key) <= median), df.where(~(F.col(key) <= median))
-
-
 def merge_by_key(existing: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """Upsert: rows of ``batch`` replace rows of ``existing`` with the same key.
 

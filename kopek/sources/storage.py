@@ -134,3 +134,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def reset_tables(spark: SparkSession, root: str, names: list[str],
+                 schemas_by_name: dict[str, T.StructType],
+                 keys: dict[str, str]) -> DataFrame:
+    """Empty the named tables together and restart their keys; report each table.
+
+    Empty versions of all tables are written first and only then published,
+    so a failure while writing leaves every table as it was.  Returns
+    table_name, row_count (0) and next_id, the key the next inserted row gets
+    (one more than the largest stored key, so 1 after a reset).
+    """
+    empty_paths = [write_version(spark.createDataFrame([], schemas_by_name[n]), root, n)
+                   for n in names]
+    for name, path in zip(names, empty_paths):
+        publish(spark, root, name, path, row_count=0, note="reset")
+    rows = []
+    for name in names:
+        table = read_published(spark, root, name, schemas_by_name[name])
+        rows.append(table.agg(F.lit(name).alias("table_name"),
+                              F.count(F.lit(1)).alias("row_count"),
+                              (F.coalesce(F.max(keys[name]), F.lit(0)) + 1)
+                              .cast("bigint").alias("next_id")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

@@ -101,7 +101,9 @@ def test_surrogate_keys_are_consecutive(spark, sf0001, parts):
 def test_rerunning_a_merge_changes_nothing(spark, sf0001):
     tx, accounts, rates = (scan_table(spark, sf0001, n) for n in
                            ("bank_transactions", "accounts", "currency_rates"))
-    earlier, later = maintenance.split_by_median_id(tx, "tx_id")
+    # An earlier load of the smaller half of ids, and the rest as a later batch.
+    median = tx.approxQuantile("tx_id", [0.5], 0.0)[0]
+    earlier, later = tx.where(F.col("tx_id") <= median), tx.where(F.col("tx_id") > median)
     once = maintenance.mart_upsert(fx.fx_mart_daily(earlier, accounts, rates), later,
                                    accounts, rates)
     twice = maintenance.mart_upsert(once, later, accounts, rates)
