@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kopek.functions.money import (BASE_CURRENCY, interval_seconds, money_sum, month_of,
                                    round_money)
 from kopek.operators import fx
-from kopek.operators.common import bounded_broadcast, dedupe_transactions
+from kopek.operators.common import BROADCAST_MAX_ROWS, bounded_broadcast, dedupe_transactions
 from kopek.schemas import MONEY_SUM
 
 
@@ -97,7 +97,10 @@ def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
     carried = (local.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
                .withColumn("_carried", F.max("_bucket_max").over(earlier))
                .select("_bucket", "_carried"))
-    with_prior = (local.join(F.broadcast(carried), "_bucket")
+    # One row per range: the range count, fixed above, bounds the broadcast.
+    if buckets <= BROADCAST_MAX_ROWS:
+        carried = F.broadcast(carried)
+    with_prior = (local.join(carried, "_bucket")
                   .withColumn("prior_max", F.greatest("_local_max", "_carried")))
     # Wall-clock difference of two zone-less times: no session time zone enters.
     lag = F.col("prior_max") - F.col("created_at")
