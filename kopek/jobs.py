@@ -18,7 +18,7 @@ from kopek.operators import (analytics, approx, fx, graph, ledger, maintenance,
                              reports)
 from kopek.plans import pipeline
 from kopek.sources import storage, synthetic
-from kopek.sources.tables import scan_table, table_path
+from kopek.sources.tables import register_table_view, scan_table, table_path
 from kopek.streaming import jobs as streams
 
 
@@ -103,7 +103,7 @@ def top_receivers(spark: SparkSession, base_dir: str) -> DataFrame:
 def readable_transactions_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register v_transactions_readable over the stored tables and return it."""
     for name in ("bank_transactions", "accounts", "account_holders"):
-        scan_table(spark, base_dir, name).createOrReplaceTempView(name)
+        register_table_view(spark, base_dir, name)
     return analytics.register_readable_view(spark, "bank_transactions", "accounts",
                                             "account_holders")
 

@@ -54,3 +54,16 @@ def read_bank_tables(spark: SparkSession, base_dir: str,
     """All (or the named) bank tables of one folder, keyed by table name."""
     names = names or [n for n in schemas.TABLES if n != "dm_transactions_rub"]
     return {name: scan_table(spark, base_dir, name) for name in names}
+
+
+def register_table_view(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Name a stored table in the session as a view over its files.
+
+    The view is defined by query text over the file path, with each column
+    cast to its declared type, so every read lists the files again and sees
+    rows added since.
+    """
+    path = table_path(base_dir, name).replace("`", "``")
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in schemas.TABLES[name].fields)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")

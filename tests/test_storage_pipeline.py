@@ -174,3 +174,15 @@ def test_catalog_tables_apply_defaults_on_insert(spark, sf0001):
     counts = {r.table_name: r.row_count for r in catalog.load_tables(
         spark, {"accounts": scan_table(spark, sf0001, "accounts")}, database="bank_test").collect()}
     assert counts == {"accounts": scan_table(spark, sf0001, "accounts").count()}
+
+
+def test_table_views_see_appended_files(spark, sf0001):
+    from kopek.sources.tables import register_table_view
+    folder = tempfile.mkdtemp(prefix="kopek-view-")
+    tx = scan_table(spark, sf0001, "bank_transactions")
+    target = os.path.join(folder, "bank_transactions.parquet")
+    tx.where("tx_id <= 10").write.parquet(target)
+    register_table_view(spark, folder, "bank_transactions")
+    assert spark.table("bank_transactions").count() == 10
+    tx.where("tx_id > 10 AND tx_id <= 15").write.mode("append").parquet(target)
+    assert spark.table("bank_transactions").count() == 15
