@@ -183,6 +183,6 @@ def test_table_views_see_appended_files(spark, sf0001):
     target = os.path.join(folder, "bank_transactions.parquet")
     tx.where("tx_id <= 10").write.parquet(target)
     register_table_view(spark, folder, "bank_transactions")
-    assert spark.table("bank_transactions").count() == 10
+    assert spark.table("bank_transactions").count() == tx.where("tx_id <= 10").count()
     tx.where("tx_id > 10 AND tx_id <= 15").write.mode("append").parquet(target)
-    assert spark.table("bank_transactions").count() == 15
+    assert spark.table("bank_transactions").count() == tx.where("tx_id <= 15").count()
