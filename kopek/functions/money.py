@@ -47,7 +47,7 @@ def transaction_day(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def shift_date(as_of: Column, days: int) -> Column:
+def shift_date(as_of: Column, days) -> Column:
     """The run date moved by a number of days (negative goes back)."""
     return F.date_add(as_of, days)
 

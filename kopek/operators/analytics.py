@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kopek.functions.money import hour_number, money_sum, name_key
+from kopek.functions.money import coalesce_fallback, hour_number, money_sum, name_key
 from kopek.operators.common import bounded_broadcast, dedupe_transactions
 from kopek.operators.ordered import number_in_order
 from kopek.schemas import MEAN, MONEY, MONEY_SUM
@@ -38,7 +38,7 @@ def _with_sender_name(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
                       label: str) -> DataFrame:
     names = _owner_names(accounts, holders).withColumnRenamed("account_id", "_sid")
     return (tx.join(names, tx["from_account_id"] == names["_sid"], "left")
-            .withColumn("sender_name", F.coalesce(F.col("full_name"), F.lit(label)))
+            .withColumn("sender_name", coalesce_fallback(F.col("full_name"), label))
             .drop("_sid", "full_name"))
 
 
@@ -105,7 +105,7 @@ def sender_totals(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
     per_account = _sent_per_account(tx)
     names = _owner_names(accounts, holders).withColumnRenamed("account_id", "_sid")
     named = (per_account.join(names, per_account["from_account_id"] == names["_sid"], "left")
-             .withColumn("sender_name", F.coalesce(F.col("full_name"), F.lit(label))))
+             .withColumn("sender_name", coalesce_fallback(F.col("full_name"), label)))
     return (named.groupBy("sender_name")
             .agg(F.sum("_sent").cast(MONEY_SUM).alias("total_sent")))
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek import schemas
+from kopek.functions.money import latest_opening_date, shift_date
 from kopek.operators.maintenance import assign_surrogate_keys
 
 # Product catalogue: name and yearly interest rate in percent.
@@ -107,9 +108,9 @@ def generate_clients(spark: SparkSession, n: int, seed: int, as_of: dt.date) ->
         F.concat_ws(" ", first, surname).alias("full_name"),
         F.concat(F.lit("client"), cid.cast("string"), F.lit("@example.com")).alias("email"),
         F.when(male, "M").otherwise("F").alias("gender"),
-        F.date_sub(run, _between(uniform(seed, "age", cid), 18 * 365, 80 * 365).cast("int"))
+        shift_date(run, -_between(uniform(seed, "age", cid), 18 * 365, 80 * 365).cast("int"))
         .alias("birth_date"),
-        F.date_sub(run, _between(uniform(seed, "registered", cid), 0, 5 * 365).cast("int"))
+        shift_date(run, -_between(uniform(seed, "registered", cid), 0, 5 * 365).cast("int"))
         .alias("registration_date"))
 
 
@@ -128,7 +129,7 @@ def generate_accounts(clients: DataFrame, n_products: int, n_branches: int, seed
         F.lpad(aid.cast("string"), 20, "0").alias("account_number"),
         _between(uniform(seed, "balance", aid), 0, 1_000_000).cast(schemas.MONEY).alias("balance"),
         _weighted(CURRENCY_WEIGHTS, uniform(seed, "currency", aid)).alias("currency"),
-        F.date_sub(F.lit(as_of), _between(uniform(seed, "opened", aid), 0, 4 * 365).cast("int"))
+        shift_date(F.lit(as_of), -_between(uniform(seed, "opened", aid), 0, 4 * 365).cast("int"))
         .alias("opened_at"))
 
 
@@ -164,7 +165,7 @@ def generate_transactions(spark: SparkSession, accounts: DataFrame, n: int, seed
                     .withColumnRenamed("opened_at", "_ot"), "to_account_id", "left"))
     # Zone-less arithmetic: midnight of the later opening day plus a share of
     # the seconds up to midnight of the run date.
-    start_day = F.greatest("_of", "_ot")
+    start_day = latest_opening_date(F.col("_of"), F.col("_ot"))
     span = F.datediff(F.lit(as_of), start_day).cast("bigint") * 86400
     created = (start_day.cast("timestamp_ntz")
                + F.make_dt_interval(secs=(F.col("_u") * span).cast("bigint")))
@@ -178,7 +179,7 @@ def generate_rates(spark: SparkSession, days: int, seed: int, as_of: dt.date) ->
     usd = F.round(_between(uniform(seed, "usd", day), 85, 100), 4)
     eur = F.round(usd * _between(uniform(seed, "eur", day), 1.05, 1.15), 4)
     daily = spark.range(days).select(
-        day, F.date_sub(F.lit(as_of), (F.lit(days) - day).cast("int")).alias("effective_date"),
+        day, shift_date(F.lit(as_of), (day - F.lit(days)).cast("int")).alias("effective_date"),
         usd.alias("USD"), eur.alias("EUR"))
     long = daily.unpivot(["id", "effective_date"], ["USD", "EUR"], "currency_code", "rate")
     return long.select(

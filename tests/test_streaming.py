@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from kopek import schemas
 from kopek.operators import fx, ledger, reports
 from kopek.sources.tables import scan_table
 from kopek.streaming import jobs as streams
