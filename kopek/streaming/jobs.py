@@ -28,7 +28,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kopek import schemas
 from kopek.operators import fx, ledger
-from kopek.operators.common import dedupe_transactions
 from kopek.schemas import MONEY_SUM
 from kopek.streaming.common import (BATCH_COL, latest_per_key, read_batches, read_stream,
                                     run_until_caught_up, write_batch)
@@ -135,51 +134,54 @@ COUNTER_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in COUNTERS]
 
 def stream_quality_counts(spark: SparkSession, tx_source: str, sink: str, checkpoint: str,
                           max_files_per_trigger: int | None = None):
-    """Running quality counters over the raw feed, published after each micro-batch.
-
-    Stored rows are counted before deduplication; the other counters count
-    each tx_id once.  Transaction ids already seen are kept in the sink
-    (``ids``, one folder per micro-batch) and anti-joined, so a repeat in a
-    later micro-batch is not counted again and a replayed micro-batch
-    overwrites its own ids and deltas.
+    """Running quality counters over the feed, published after each micro-batch.
+
+    Two queries read the same source, each with its own checkpoint.  One
+    counts stored rows as they arrive (no state).  The other drops repeated
+    deliveries in the state store, keyed by tx_id with no watermark, and
+    counts the new distinct transactions: non-positive amounts, no endpoint,
+    self-transfers.  Each micro-batch writes its counts to its own folder,
+    so a replayed micro-batch replaces its counts instead of adding to them;
+    the counters are the sums over all micro-batches.
     """
     import os
-    stream = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS, max_files_per_trigger)
+    raw = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS, max_files_per_trigger)
+
+    def count_rows(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.agg(F.count(F.lit(1)).alias("rows_read")).coalesce(1),
+                    sink, batch_id, part="rows")
+
+    fresh = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS,
+                        max_files_per_trigger).dropDuplicates(["tx_id"])
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        seen = read_batches(spark, sink, part="ids")
-        fresh = dedupe_transactions(batch, ["amount", "from_account_id", "to_account_id"])
-        if seen is not None:
-            earlier = seen.where(F.col(BATCH_COL) < batch_id).select("tx_id")
-            fresh = fresh.join(earlier, "tx_id", "left_anti")
-        fresh = fresh.persist()
-        write_batch(fresh.select("tx_id"), sink, batch_id, part="ids")
-        delta = fresh.agg(
+    def count_fresh(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.agg(
             F.count(F.lit(1)).alias("distinct_tx"),
             F.count_if(F.col("amount") <= 0).alias("nonpositive"),
             F.count_if(F.col("from_account_id").isNull() & F.col("to_account_id").isNull())
             .alias("no_endpoint"),
-            F.count_if(F.col("from_account_id") == F.col("to_account_id")).alias("self_transfer"),
-        ).withColumn("rows_read", F.lit(batch.count()).cast("bigint"))
-        write_batch(delta.select(*COUNTERS), sink, batch_id, part="deltas")
-        running = (read_batches(spark, sink, COUNTER_SCHEMA, part="deltas")
-                   .where(F.col(BATCH_COL) <= batch_id)
-                   .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS]))
-        running.coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(sink, "counters", f"{BATCH_COL}={batch_id}"))
-        fresh.unpersist()
-        batch.unpersist()
+            F.count_if(F.col("from_account_id") == F.col("to_account_id")).alias("self_transfer"))
+        write_batch(counts.coalesce(1), sink, batch_id, part="distinct")
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(count_batch), checkpoint)
+    run_until_caught_up(raw.writeStream.foreachBatch(count_rows),
+                        os.path.join(checkpoint, "rows"))
+    return run_until_caught_up(fresh.writeStream.foreachBatch(count_fresh),
+                               os.path.join(checkpoint, "distinct"))
 
 
 def read_quality_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The counters as published after the latest micro-batch."""
-    counters = read_batches(spark, sink, COUNTER_SCHEMA, part="counters")
-    latest = counters.agg(F.max(BATCH_COL).alias("_last"))
-    return (counters.join(latest, counters[BATCH_COL] == latest["_last"])
-            .select(*COUNTERS))
+    """The counters: sums of every micro-batch's counts."""
+    rows = read_batches(spark, sink, T.StructType([T.StructField("rows_read", T.LongType())]),
+                        part="rows")
+    fresh = read_batches(spark, sink, T.StructType(
+        [T.StructField(c, T.LongType()) for c in COUNTERS[1:]]), part="distinct")
+    # Both sums are single aggregate rows; they are read as numbers and put
+    # into one row.
+    rows_read = rows.agg(F.coalesce(F.sum("rows_read"), F.lit(0))).first()[0]
+    fresh_totals = fresh.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                               for c in COUNTERS[1:]]).first()
+    values = [int(rows_read)] + [int(fresh_totals[c]) for c in COUNTERS[1:]]
+    return spark.createDataFrame([values], COUNTER_SCHEMA)
 
 
 # -- ledger ------------------------------------------------------------------------------
