@@ -125,25 +125,22 @@ def ledger_step(balance: int | None, op, amount: int | None) -> tuple[str, int |
 
 
 def _replay_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay calls that arrive sorted by (client_id, account_number, seq).
+    """Replay calls that arrive sorted by (client_id, account_number, segment, seq).
 
-    Only the current account's balance is held, so memory stays one batch
-    however many calls an account has.
+    Only the current segment's balance is held, so memory stays one batch
+    however many calls an account has.  A segment starts at an 'open', which
+    sets the balance to zero whatever came before, so segments never need
+    each other's balances; segment 0 holds the calls before any open.
     """
     current_key = None
     balance = None
     for pdf in batches:
-        clients = pdf["client_id"].tolist()
-        numbers = pdf["account_number"].tolist()
+        keys = zip(pdf["client_id"].tolist(), pdf["account_number"].tolist(),
+                   pdf["segment"].tolist())
         ops = pdf["op"].tolist()
         cents = pdf["amount_cents"].tolist()
         statuses, after = [], []
-        for client, number, op, amount in zip(clients, numbers, ops, cents):
-            if pd.isna(client) or number is None:
-                statuses.append("no_account")
-                after.append(None)
-                continue
-            key = (client, number)
+        for key, op, amount in zip(keys, ops, cents):
             if key != current_key:
                 current_key, balance = key, None
             amount = None if pd.isna(amount) else int(amount)
@@ -158,7 +155,8 @@ def _replay_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "balance_cents": pd.array(after, dtype="Int64")})
 
 
-def guarded_ledger(ops: DataFrame, partitions: int | None = None) -> DataFrame:
+def guarded_ledger(ops: DataFrame, partitions: int | None = None,
+                   seq_bucket: int = 1_000_000) -> DataFrame:
     """Replay open / deposit / withdraw calls per (client_id, account_number) in seq order.
 
     Statuses: ok, insufficient_funds (withdrawal above the balance, no
@@ -166,25 +164,37 @@ def guarded_ledger(ops: DataFrame, partitions: int | None = None) -> DataFrame:
     client or number), invalid_amount (NULL amount), unknown_op (any other
     op text).  'open' resets the balance to 0.00.
 
-    Each account's calls depend on the outcome of its earlier ones, so they
-    are replayed in one ordered pass: rows are hash-partitioned by account,
-    sorted by (account, seq) inside each partition, and streamed through
-    Arrow batches.  Accounts are spread over all tasks; one account's calls
-    stay in one task but are never held in memory together.
+    A call depends on the outcome of the account's earlier calls, but only
+    back to the latest 'open', which resets the balance.  So each account's
+    calls are cut into segments at its opens: the segment number is the
+    running count of opens in seq order, computed in parallel per
+    (account, seq range).  Segments are hash-partitioned, sorted by seq
+    inside each partition and replayed in one ordered pass over Arrow
+    batches.  A very active account is thus spread over many tasks, and no
+    segment is ever held in memory whole.  Calls without a client or number
+    are answered without replay.
     """
-    # Calls without a client or number need no order; spreading them by seq
-    # keeps them from piling up in the partition of the NULL key.
     keyless = F.col("client_id").isNull() | F.col("account_number").isNull()
-    spread = F.when(keyless, F.xxhash64("seq")).otherwise(
-        F.xxhash64("client_id", "account_number"))
-    prepared = ops.select("seq", "client_id", "account_number", "op", "amount",
-                          (F.col("amount") * 100).cast("bigint").alias("amount_cents"))
-    if partitions:
-        prepared = prepared.repartition(partitions, spread)
-    else:
-        prepared = prepared.repartition(spread)
-    replayed = (prepared.sortWithinPartitions("client_id", "account_number", "seq")
+    base = ops.select("seq", "client_id", "account_number", "op", "amount")
+    unkeyed = base.where(keyless).select(
+        "seq", "client_id", "account_number", "op", "amount",
+        F.lit("no_account").alias("status"), F.lit(None).cast(MONEY_SUM).alias("balance_after"))
+
+    keyed = (base.where(~keyless)
+             .withColumn("_acct", F.struct("client_id", "account_number"))
+             .withColumn("_is_open", (F.col("op") == F.lit("open")).cast("int")))
+    segmented = number_in_order(keyed, "_acct", F.floor(F.col("seq") / F.lit(seq_bucket)),
+                                [F.col("seq").asc()], value="_is_open", row_col="_pos",
+                                running_col="_opens")
+    prepared = segmented.select(
+        "seq", "client_id", "account_number", "op", "amount",
+        F.col("_opens").cast("bigint").alias("segment"),
+        (F.col("amount") * 100).cast("bigint").alias("amount_cents"))
+    spread = F.xxhash64("client_id", "account_number", "segment")
+    prepared = (prepared.repartition(partitions, spread) if partitions
+                else prepared.repartition(spread))
+    replayed = (prepared.sortWithinPartitions("client_id", "account_number", "segment", "seq")
                 .mapInPandas(_replay_sorted, LEDGER_RESULT))
     return replayed.select("seq", "client_id", "account_number", "op", "amount", "status",
                            (F.col("balance_cents").cast(MONEY_SUM) / 100)
-                           .cast(MONEY_SUM).alias("balance_after"))
+                           .cast(MONEY_SUM).alias("balance_after")).unionByName(unkeyed)
