@@ -87,12 +87,14 @@ def transfer_reach(tx: DataFrame, start: int = 2, max_hops: int = 3,
     list and drops accounts already reached.  The frontier is broadcast when
     its size check passes and shuffled otherwise.
     """
+    spark = tx.sparkSession
+    checkpoint_dir(spark)
+    # The distinct edges are read once per hop; storing them once avoids
+    # rescanning the transactions each time.
     edges = (tx.where((F.col("tx_type") == F.lit(tx_type)) & F.col("from_account_id").isNotNull()
                       & F.col("to_account_id").isNotNull())
              .select(F.col("from_account_id").alias("src"), F.col("to_account_id").alias("dst"))
-             .distinct())
-    spark = tx.sparkSession
-    checkpoint_dir(spark)
+             .distinct().checkpoint(eager=True))
     reached = spark.createDataFrame([(start, 0)], "account_id bigint, hops int")
     frontier = reached.select(F.col("account_id").alias("src"))
     for hop in range(1, max_hops + 1):
