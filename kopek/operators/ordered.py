@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from kopek.schemas import MONEY_SUM
 
+_LAST_BUCKET = (1 << 62)
+
 
 def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column],
                     value: str | None = None, row_col: str = "row_num",
@@ -24,11 +26,13 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
     """Add a 1-based row number per ``key`` in ``order`` and, with ``value``,
     the running sum of ``value`` up to and including each row.
 
-    ``bucket`` must not decrease along ``order`` within a key (NULL buckets
-    sort last), so that numbering buckets one after another gives the same
-    numbers as one pass over the whole key.
+    ``bucket`` is an integer that must not decrease along ``order`` within
+    a key, so that numbering buckets one after another gives the same
+    numbers as one pass over the whole key.  A NULL bucket (a row without a
+    time) joins the last bucket, as NULL times sort last.
     """
-    with_bucket = df.withColumn("_bucket", bucket)
+    with_bucket = df.withColumn("_bucket", F.coalesce(bucket.cast("bigint"),
+                                                      F.lit(_LAST_BUCKET)))
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     numbered = with_bucket.withColumn("_local_n", F.row_number().over(local))
     totals_aggs = [F.max("_local_n").alias("_bucket_n")]
@@ -39,7 +43,7 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
 
     # The numbered rows are already partitioned by (key, bucket), so the
     # bucket totals need no further shuffle of the full rows.
-    earlier = (Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last())
+    earlier = (Window.partitionBy(key).orderBy(F.col("_bucket").asc())
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (numbered.groupBy(key, "_bucket").agg(*totals_aggs)
                .withColumn("_offset_n", F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0))))
@@ -49,10 +53,12 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
             "_offset_sum", F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)))
         keep.append("_offset_sum")
 
-    # Null-safe on the bucket: rows with a NULL time form the last bucket.
+    # A plain equi-join on (key, bucket): its keys match the window's
+    # partitioning and order, so the numbered rows need no further shuffle
+    # or sort.
     joined = numbered.join(offsets.select(*keep).withColumnRenamed(key, "_k")
                            .withColumnRenamed("_bucket", "_b"),
-                           (F.col(key) == F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b")))
+                           (F.col(key) == F.col("_k")) & (F.col("_bucket") == F.col("_b")))
     out = joined.withColumn(row_col, (F.col("_offset_n") + F.col("_local_n")).cast("int"))
     if value is not None:
         out = out.withColumn(running_col,
