@@ -543,3 +543,21 @@ def monthly_client_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
                                 "currency_rates")
     return reports.monthly_client_activity(fx.value_in_roubles(tx, accounts, rates), accounts)
+
+
+def counterparty_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per receiving account, how much of its money comes from its largest sender."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return reports.counterparty_concentration(tx)
+
+
+def rate_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate moves of more than 2% between consecutive rated days of a currency."""
+    (rates,) = _read(spark, base_dir, "currency_rates")
+    return reports.rate_jumps(rates)
+
+
+def ledger_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ledger account, calls by status and the final balance after the replay."""
+    (ops,) = _read(spark, base_dir, "ledger_ops")
+    return ledger.ledger_account_summary(ledger.guarded_ledger(ops))

@@ -12,7 +12,7 @@ bal AS (SELECT a.account_id, a.client_id, a.currency,
         FROM accounts a LEFT JOIN d ON d.account_id = a.account_id
         WHERE a.client_id IS NOT NULL),
 latest AS (
-  SELECT currency_code, arg_max(rate_to_rub, (effective_date, rate_id)) AS rate_to_rub
+  SELECT currency_code, arg_max_null(rate_to_rub, (effective_date, rate_id)) AS rate_to_rub
   FROM currency_rates WHERE currency_code IS NOT NULL AND effective_date IS NOT NULL
   GROUP BY currency_code),
 v AS (SELECT b.client_id, b.balance,

@@ -1,6 +1,6 @@
 -- Each holder with a map account_number -> balance; the higher account_id wins a number.
 WITH per_number AS (
-  SELECT client_id, account_number, arg_max(balance, account_id) AS balance
+  SELECT client_id, account_number, arg_max_null(balance, account_id) AS balance
   FROM accounts WHERE client_id IS NOT NULL
   GROUP BY client_id, account_number),
 per_client AS (

@@ -1,7 +1,7 @@
 -- Each transaction's rate on its own calendar day, else 90.0000 with found = false.
 WITH tx AS (SELECT DISTINCT * FROM bank_transactions),
 rates AS (
-  SELECT currency_code, effective_date, arg_max(rate_to_rub, rate_id) AS rate_to_rub
+  SELECT currency_code, effective_date, arg_max_null(rate_to_rub, rate_id) AS rate_to_rub
   FROM currency_rates GROUP BY currency_code, effective_date),
 cur AS (
   SELECT t.tx_id, CAST(t.created_at AS DATE) AS tx_day,

@@ -1,7 +1,7 @@
 -- Mart at each currency's latest rate, ignoring dates; no rate gives NULL.
 WITH tx AS (SELECT DISTINCT * FROM bank_transactions),
 latest AS (
-  SELECT currency_code, arg_max(rate_to_rub, (effective_date, rate_id)) AS rate_to_rub
+  SELECT currency_code, arg_max_null(rate_to_rub, (effective_date, rate_id)) AS rate_to_rub
   FROM currency_rates
   WHERE currency_code IS NOT NULL AND effective_date IS NOT NULL
   GROUP BY currency_code),

@@ -198,3 +198,19 @@ def guarded_ledger(ops: DataFrame, partitions: int | None = None,
     return replayed.select("seq", "client_id", "account_number", "op", "amount", "status",
                            (F.col("balance_cents").cast(MONEY_SUM) / 100)
                            .cast(MONEY_SUM).alias("balance_after")).unionByName(unkeyed)
+
+
+LEDGER_STATUSES = ["ok", "insufficient_funds", "no_account", "invalid_amount", "unknown_op"]
+
+
+def ledger_account_summary(results: DataFrame) -> DataFrame:
+    """Per (client_id, account_number): calls by status and the balance after the last call.
+
+    ``results`` is the output of ``guarded_ledger``; calls without a client
+    or number belong to no account and are left out.
+    """
+    keyed = results.where(F.col("client_id").isNotNull() & F.col("account_number").isNotNull())
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in LEDGER_STATUSES]
+    return (keyed.groupBy("client_id", "account_number")
+            .agg(F.count(F.lit(1)).alias("calls"), *counts,
+                 F.max_by("balance_after", "seq").alias("final_balance")))

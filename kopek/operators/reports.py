@@ -251,3 +251,53 @@ def monthly_client_activity(valued_tx: DataFrame, accounts: DataFrame) -> DataFr
                  F.sum("received_count").cast("bigint").alias("received_count"),
                  money_sum(F.col("_sent")).alias("sent_rub"),
                  money_sum(F.col("_got")).alias("received_rub")))
+
+
+def counterparty_concentration(tx: DataFrame) -> DataFrame:
+    """Per receiving account: senders, total received and the largest sender's share.
+
+    Pairs are summed first (a combining aggregate, so a receiver with very
+    many payers costs one row per pair and partition), then folded per
+    receiver.  The largest sender has the largest total, ties to the smaller
+    id; top_share is its total over the receiver's total, NULL when that
+    total is not positive.  Transactions without both endpoints are left out.
+    """
+    pairs = (dedupe_transactions(tx, ["from_account_id", "to_account_id", "amount"])
+             .where(F.col("from_account_id").isNotNull() & F.col("to_account_id").isNotNull())
+             .groupBy("to_account_id", "from_account_id")
+             .agg(F.sum("amount").alias("_pair")))
+    rank = F.struct(F.col("_pair"), (-F.col("from_account_id")).alias("_id"))
+    per_receiver = pairs.groupBy("to_account_id").agg(
+        F.count(F.lit(1)).alias("senders"),
+        F.sum("_pair").cast(MONEY_SUM).alias("total_received"),
+        F.max_by(F.struct("from_account_id", "_pair"), rank).alias("_top"))
+    share = F.when(F.col("total_received") > 0,
+                   F.col("_top._pair").cast("double") / F.col("total_received").cast("double"))
+    return per_receiver.select("to_account_id", "senders", "total_received",
+                               F.col("_top.from_account_id").alias("top_sender"),
+                               F.col("_top._pair").cast(MONEY_SUM).alias("top_sender_amount"),
+                               share.alias("top_share"))
+
+
+def rate_jumps(rates: DataFrame, threshold_pct: float = 2.0) -> DataFrame:
+    """Days whose deduplicated rate moved more than ``threshold_pct`` percent
+    from the code's previous rated day.
+
+    The rate table is a small fixed-size dimension, so one window per code
+    is enough.  Codes compare as stored; rows without a code, a date or a
+    rate are left out.
+    """
+    daily = (fx.dedupe_rates(rates)
+             .where(F.col("currency_code").isNotNull() & F.col("effective_date").isNotNull()
+                    & F.col("rate_to_rub").isNotNull()))
+    w = Window.partitionBy("currency_code").orderBy("effective_date")
+    with_prev = (daily.withColumn("prev_date", F.lag("effective_date").over(w))
+                 .withColumn("prev_rate", F.lag("rate_to_rub").over(w)))
+    # Percent change, rounded to six places.
+    change = F.round((F.col("rate_to_rub") - F.col("prev_rate")) / F.col("prev_rate") * 100,
+                     6).cast("double")
+    return (with_prev.where(F.col("prev_rate").isNotNull() & (F.col("prev_rate") != 0))
+            .withColumn("change_pct", change)
+            .where(F.abs(F.col("change_pct")) > threshold_pct)
+            .select("currency_code", "effective_date", "prev_date", "prev_rate",
+                    "rate_to_rub", "change_pct"))
