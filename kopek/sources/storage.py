@@ -128,14 +128,6 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table to a folder that must not exist yet."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def reset_tables(spark: SparkSession, root: str, names: list[str],
                  schemas_by_name: dict[str, T.StructType],
                  keys: dict[str, str]) -> DataFrame:
