@@ -45,6 +45,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct())
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """(row count, sum of row hashes) of an edge set, from one scan."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(2147483647))).alias("h")).first()
+    return row["n"], row["h"]
+
+
 def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Each linked account with the smallest account id of its connected component.
 
@@ -59,15 +66,16 @@ def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = undirected_edges(tx).checkpoint(eager=True)
     vertices = edges.select(F.col("a").alias("account_id")).unionByName(
         edges.select(F.col("b").alias("account_id"))).distinct()
-    edge_count = edges.count()
+    signature = _signature(edges)
     for _ in range(max_rounds):
         stepped = _small_star(_large_star(edges)).checkpoint(eager=True)
-        # Both edge sets are distinct, so equal sizes plus no new edge means
-        # nothing changed.
-        stepped_count = stepped.count()
-        changed = (stepped_count != edge_count
+        stepped_signature = _signature(stepped)
+        # A different (count, hash sum) proves the edges changed, from one
+        # scan without a shuffle.  Equal signatures are confirmed exactly:
+        # both sets are distinct, so equal sizes and no new edge mean equal.
+        changed = (stepped_signature != signature
                    or stepped.join(edges, ["a", "b"], "left_anti").limit(1).count() > 0)
-        edges, edge_count = stepped, stepped_count
+        edges, signature = stepped, stepped_signature
         if not changed:
             break
     else:
