@@ -561,3 +561,16 @@ def ledger_account_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ledger account, calls by status and the final balance after the replay."""
     (ops,) = _read(spark, base_dir, "ledger_ops")
     return ledger.ledger_account_summary(ledger.guarded_ledger(ops))
+
+
+def account_month_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's balance at the end of every month in which it had postings."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return ledger.account_month_balances(accounts, tx)
+
+
+def fallback_value_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and currency, the rouble value of transactions priced at the fallback rate."""
+    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
+                                "currency_rates")
+    return reports.fallback_value_by_month(fx.value_in_roubles(tx, accounts, rates))

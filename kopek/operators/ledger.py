@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kopek.functions.money import hour_number
+from kopek.functions.money import hour_number, month_of
 from kopek.operators.common import dedupe_transactions
 from kopek.operators.ordered import number_in_order
 from kopek.schemas import MONEY, MONEY_SUM
@@ -214,3 +214,25 @@ def ledger_account_summary(results: DataFrame) -> DataFrame:
     return (keyed.groupBy("client_id", "account_number")
             .agg(F.count(F.lit(1)).alias("calls"), *counts,
                  F.max_by("balance_after", "seq").alias("final_balance")))
+
+
+def account_month_balances(accounts: DataFrame, tx: DataFrame) -> DataFrame:
+    """Each known account's balance at the end of every month in which it had legs.
+
+    Legs are summed per (account, month) with a partial aggregate, then a
+    running sum over the account's months (at most one row per month, so
+    even a very active account is a short window) is added to the opening
+    balance.  Legs without a time form a last row with month NULL.  The
+    last row of an account equals its apply_balances result.
+    """
+    monthly = (_legs(tx, CREDIT_TYPES, DEBIT_TYPES)
+               .groupBy("account_id", month_of(F.col("created_at")).alias("month"))
+               .agg(F.sum("delta").alias("month_delta"), F.count(F.lit(1)).alias("legs")))
+    running = (Window.partitionBy("account_id").orderBy(F.col("month").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (monthly.join(accounts.select("account_id", F.col("balance").alias("_opening")),
+                         "account_id")
+            .select("account_id", "month", "legs",
+                    F.col("month_delta").cast(MONEY_SUM).alias("month_delta"),
+                    (F.col("_opening") + F.sum("month_delta").over(running))
+                    .cast(MONEY_SUM).alias("balance_end")))

@@ -301,3 +301,16 @@ def rate_jumps(rates: DataFrame, threshold_pct: float = 2.0) -> DataFrame:
             .where(F.abs(F.col("change_pct")) > threshold_pct)
             .select("currency_code", "effective_date", "prev_date", "prev_rate",
                     "rate_to_rub", "change_pct"))
+
+
+def fallback_value_by_month(valued_tx: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """Per (month, currency): transactions valued at the fixed fallback rate and their rouble value.
+
+    ``valued_tx`` is the rouble valuation (``fx.value_in_roubles``); rouble
+    transactions never need a rate and are left out.
+    """
+    fell_back = valued_tx.where(~F.col("found") & ~F.col("currency").eqNullSafe(F.lit(base)))
+    return (fell_back.groupBy(month_of(F.col("created_at")).alias("month"), "currency")
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.sum("amount").cast(MONEY_SUM).alias("original_total"),
+                 F.sum("amount_rub").cast(MONEY_SUM).alias("amount_rub_total")))
