@@ -33,13 +33,16 @@ def approx_active_accounts_daily(tx: DataFrame, rsd: float = 0.01,
     are counted exactly (distinct (day, account) pairs, then a count), which
     costs little because those days hold few rows.
     """
+    # Rows with NULL endpoints stay in, so a day whose transactions have no
+    # account still gets a row (with 0); the sketch ignores NULL ids.
     ids = (tx.select(F.to_date("created_at").alias("day"),
                      F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"))
-           .where(F.col("day").isNotNull() & F.col("account_id").isNotNull()))
+           .where(F.col("day").isNotNull()))
     estimated = ids.groupBy("day").agg(
         F.approx_count_distinct("account_id", rsd).alias("_est"))
     small_days = estimated.where(F.col("_est") < exact_below).select("day")
-    exact = (ids.join(bounded_broadcast(small_days), "day", "left_semi")
+    exact = (ids.where(F.col("account_id").isNotNull())
+             .join(bounded_broadcast(small_days), "day", "left_semi")
              .select("day", "account_id").distinct()
              .groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
     return (estimated.join(exact, "day", "left")

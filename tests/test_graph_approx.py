@@ -98,3 +98,14 @@ def test_top_senders_within_bounds(spark, data_root, folder):
     for account, c in counts.items():
         if c > tenth + 0.002 * n:
             assert account in got
+
+
+def test_active_accounts_keep_days_without_accounts(spark):
+    from kopek.operators import approx
+    ts = dt.datetime
+    rows = [(1, 5, 6, ts(2024, 1, 1, 10)), (2, 5, 7, ts(2024, 1, 1, 11)),
+            (3, None, None, ts(2024, 1, 2, 9)), (4, 8, None, None)]
+    tx = spark.createDataFrame([(i, a, b, Decimal("1.00"), "transfer", t) for i, a, b, t in rows],
+                               BANK_TRANSACTIONS)
+    got = {r.day: r.active_accounts for r in approx.approx_active_accounts_daily(tx).collect()}
+    assert got == {dt.date(2024, 1, 1): 3.0, dt.date(2024, 1, 2): 0.0}
