@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kopek.functions.money import coalesce_fallback, hour_number, money_sum, name_key
-from kopek.operators.common import bounded_broadcast, dedupe_transactions
+from kopek.operators.common import bounded_broadcast, dedupe_transactions, left_join_nullable
 from kopek.operators.ordered import number_in_order
 from kopek.schemas import MEAN, MONEY, MONEY_SUM
 
@@ -37,7 +37,7 @@ def _owner_names(accounts: DataFrame, holders: DataFrame) -> DataFrame:
 def _with_sender_name(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
                       label: str) -> DataFrame:
     names = _owner_names(accounts, holders).withColumnRenamed("account_id", "_sid")
-    return (tx.join(names, tx["from_account_id"] == names["_sid"], "left")
+    return (left_join_nullable(tx, names, "from_account_id", "_sid")
             .withColumn("sender_name", coalesce_fallback(F.col("full_name"), label))
             .drop("_sid", "full_name"))
 

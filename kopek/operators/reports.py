@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kopek.functions.money import (BASE_CURRENCY, interval_seconds, money_sum, month_of,
                                    round_money)
 from kopek.operators import fx
-from kopek.operators.common import BROADCAST_MAX_ROWS, bounded_broadcast, dedupe_transactions
+from kopek.operators.common import (BROADCAST_MAX_ROWS, bounded_broadcast, dedupe_transactions,
+                                    left_join_nullable)
 from kopek.schemas import MONEY_SUM
 
 
@@ -166,9 +167,9 @@ def quarantine_reasons(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     ids = accounts.select("account_id")
     known_from = ids.select(F.col("account_id").alias("_f"), F.lit(True).alias("_f_ok"))
     known_to = ids.select(F.col("account_id").alias("_t"), F.lit(True).alias("_t_ok"))
-    checked = (dedupe_transactions(tx)
-               .join(known_from, F.col("from_account_id") == F.col("_f"), "left")
-               .join(known_to, F.col("to_account_id") == F.col("_t"), "left"))
+    checked = left_join_nullable(
+        left_join_nullable(dedupe_transactions(tx), known_from, "from_account_id", "_f"),
+        known_to, "to_account_id", "_t")
     reason = (F.when(F.col("created_at").isNull(), "missing_created_at")
               .when(F.col("amount") <= 0, "nonpositive_amount")
               .when(F.col("from_account_id").isNotNull() & F.col("_f_ok").isNull(),

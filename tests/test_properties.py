@@ -50,3 +50,15 @@ def test_account_pairing_plans_have_no_nested_loop(spark, sf0001):
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_salted_left_join_equals_plain_left_join(spark):
+    from compare import spark_rows
+    from kopek.operators.common import left_join_nullable
+    # Many rows without a key, repeated rows and a key with no partner.
+    left = spark.createDataFrame(
+        [(i, None if i % 3 else i % 7) for i in range(60)] + [(1, None), (1, None), (99, 42)],
+        "id bigint, k bigint")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(7)], "rk bigint, v string")
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    assert spark_rows(left_join_nullable(left, right, "k", "rk")) == spark_rows(plain)
