@@ -61,10 +61,12 @@ def resolve_currency(tx: DataFrame, accounts: DataFrame,
     tx_id.  The wide transaction rows are then shuffled only once.
     """
     owned = accounts.select("account_id", "currency")
-    # A stream joins the static accounts per micro-batch, so it keeps the
-    # direct joins; folding endpoints back per tx_id would need state.
-    if tx.isStreaming or owned.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
-        small = owned if tx.isStreaming else F.broadcast(owned)
+    bounded = owned.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
+    # A stream joins the static accounts in every micro-batch, so it keeps
+    # the direct joins (folding endpoints back per tx_id would need state);
+    # a broadcast saves shuffling the accounts again for each micro-batch.
+    if tx.isStreaming or bounded:
+        small = F.broadcast(owned) if bounded else owned
         sender = small.select(F.col("account_id").alias("_s_id"), F.col("currency").alias("_s_cur"))
         receiver = small.select(F.col("account_id").alias("_r_id"),
                                 F.col("currency").alias("_r_cur"))
