@@ -62,3 +62,28 @@ def test_salted_left_join_equals_plain_left_join(spark):
     right = spark.createDataFrame([(k, f"v{k}") for k in range(7)], "rk bigint, v string")
     plain = left.join(right, left["k"] == right["rk"], "left")
     assert spark_rows(left_join_nullable(left, right, "k", "rk")) == spark_rows(plain)
+
+
+def test_mart_reconciles_with_its_source(spark, sf001):
+    row = jobs.mart_reconciliation(spark, sf001).first()
+    assert row.missing == row.extra == row.rub_changed == 0
+    assert row.source_tx == row.mart_rows
+    assert row.source_amount == row.mart_amount
+
+
+def test_transfers_net_to_zero_and_legs_explain_balances(spark, sf001):
+    from pyspark.sql import functions as F
+    from kopek.sources.tables import scan_table
+    tx = scan_table(spark, sf001, "bank_transactions")
+    accounts = scan_table(spark, sf001, "accounts")
+    legs = ledger.posting_legs(tx)
+    both = (tx.where("tx_type = 'transfer' AND from_account_id IS NOT NULL "
+                     "AND to_account_id IS NOT NULL").select("tx_id").distinct())
+    nets = legs.join(both, "tx_id").groupBy("tx_id").agg(F.sum("delta").alias("net"))
+    assert nets.where("net <> 0").count() == 0
+    after = ledger.apply_balances(accounts, tx).withColumnRenamed("balance", "after")
+    moved = legs.groupBy("account_id").agg(F.sum("delta").alias("moved"))
+    check = (accounts.join(after, "account_id").join(moved, "account_id", "left")
+             .where(F.col("balance").isNotNull())
+             .where(F.col("after") != F.col("balance") + F.coalesce("moved", F.lit(0))))
+    assert check.count() == 0
