@@ -186,3 +186,12 @@ def test_table_views_see_appended_files(spark, sf0001):
     assert spark.table("bank_transactions").count() == tx.where("tx_id <= 10").count()
     tx.where("tx_id > 10 AND tx_id <= 15").write.mode("append").parquet(target)
     assert spark.table("bank_transactions").count() == tx.where("tx_id <= 15").count()
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, capsys):
+    from kopek.__main__ import main
+    assert main(["--list"]) == 0
+    assert "fx_mart_daily" in capsys.readouterr().out.split()
+    out = os.path.join(tempfile.mkdtemp(prefix="kopek-cli-"), "top")
+    assert main(["top_senders", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
