@@ -87,3 +87,19 @@ def test_transfers_net_to_zero_and_legs_explain_balances(spark, sf001):
              .where(F.col("balance").isNotNull())
              .where(F.col("after") != F.col("balance") + F.coalesce("moved", F.lit(0))))
     assert check.count() == 0
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.integers(min_value=-5_000_000_000, max_value=5_000_000_000),
+                                st.integers(min_value=1, max_value=2_000_000)),
+                      min_size=1, max_size=30))
+def test_conversion_rounds_half_up_exactly(spark, pairs):
+    from decimal import ROUND_HALF_UP
+    from pyspark.sql import functions as F
+    from kopek.functions.money import convert_amount
+    rows = [(Decimal(a) / 100, Decimal(r) / 10000) for a, r in pairs]
+    df = spark.createDataFrame(rows, "amount decimal(15,2), rate decimal(10,4)")
+    got = [r[0] for r in df.select(convert_amount(F.col("amount"), F.lit("USD"),
+                                                  F.col("rate"))).collect()]
+    want = [(a * r).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for a, r in rows]
+    assert got == want
