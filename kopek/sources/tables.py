@@ -42,8 +42,13 @@ def scan_table(spark: SparkSession, base_dir: str, name: str,
     declared = schemas.TABLES[name]
     path = table_path(base_dir, name)
     if verify:
-        _check_types(spark.read.parquet(path).schema, declared, name)
-    df = spark.read.schema(declared).parquet(path)
+        # One listing of the files: the stored schema is checked and the same
+        # relation is scanned, its columns put in declared order.
+        stored = spark.read.parquet(path)
+        _check_types(stored.schema, declared, name)
+        df = stored.select(*[f.name for f in declared.fields])
+    else:
+        df = spark.read.schema(declared).parquet(path)
     if columns:
         df = df.select(*columns)
     return df
