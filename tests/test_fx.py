@@ -97,3 +97,26 @@ def test_both_currency_join_strategies_agree(spark, sf001):
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan
     assert spark_rows(shuffled) == spark_rows(broadcast)
+
+
+def test_flat_mart_small_example(spark):
+    accounts = spark.createDataFrame([
+        (101, 1, 1, 1, "N101", Decimal("0.00"), "USD", None),
+        (102, 1, 1, 1, "N102", Decimal("0.00"), "RUB", None),
+        (103, 2, 1, 1, "N103", Decimal("0.00"), "EUR", None),
+        (104, 2, 1, 1, "N104", Decimal("0.00"), "RUB", None),
+    ], ACCOUNTS)
+    rates = spark.createDataFrame([
+        (1, "USD", Decimal("95.0000"), dt.date(2024, 1, 1)),
+        (2, "EUR", Decimal("105.0000"), dt.date(2024, 1, 1)),
+    ], CURRENCY_RATES)
+    ts = dt.datetime(2024, 1, 1, 12)
+    tx = spark.createDataFrame([
+        (1, 101, 102, Decimal("500.00"), "transfer", ts),
+        (2, None, 103, Decimal("1000.00"), "cash_deposit", ts),
+        (3, 101, 104, Decimal("150.00"), "payment", ts),
+    ], BANK_TRANSACTIONS)
+    got = {r.tx_id: (r.final_currency, r.amount_rub)
+           for r in fx.fx_mart_flat(tx, accounts, rates).collect()}
+    assert got == {1: ("USD", Decimal("47500.00")), 2: ("EUR", Decimal("105000.00")),
+                   3: ("USD", Decimal("14250.00"))}

@@ -118,3 +118,14 @@ def test_late_transactions_with_uneven_ids_and_small_ranges(spark):
            for r in reports.late_transactions(tx, rows_per_bucket=2).collect()}
     # A lag of exactly one hour (ids 1000 and 900000) does not exceed the threshold.
     assert got == {3: (ts(2024, 1, 1, 12), 5400), 1002: (ts(2024, 1, 2), 3601)}
+
+
+def test_guarded_ledger_small_example(spark):
+    ops = spark.createDataFrame([
+        (1, 7, "40817810000000000001", "open", None),
+        (2, 7, "40817810000000000001", "deposit", D("50000.00")),
+        (3, 7, "40817810000000000001", "withdraw", D("23000.00")),
+    ], LEDGER_OPS)
+    got = [(r.seq, r.status, r.balance_after)
+           for r in ledger.guarded_ledger(ops).orderBy("seq").collect()]
+    assert got == [(1, "ok", D("0.00")), (2, "ok", D("50000.00")), (3, "ok", D("27000.00"))]
