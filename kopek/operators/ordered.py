@@ -35,17 +35,17 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
                                                       F.lit(_LAST_BUCKET)))
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     numbered = with_bucket.withColumn("_local_n", F.row_number().over(local))
-    totals_aggs = [F.max("_local_n").alias("_bucket_n")]
+    totals_aggs = [F.count(F.lit(1)).alias("_bucket_n")]
     if value is not None:
         running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         numbered = numbered.withColumn("_local_sum", F.sum(value).over(running))
         totals_aggs.append(F.sum(value).alias("_bucket_sum"))
 
-    # The numbered rows are already partitioned by (key, bucket), so the
-    # bucket totals need no further shuffle of the full rows.
+    # Bucket totals come from a combining aggregate of the bucketed rows: one
+    # small row per (key, bucket) is shuffled and no rows are sorted.
     earlier = (Window.partitionBy(key).orderBy(F.col("_bucket").asc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (numbered.groupBy(key, "_bucket").agg(*totals_aggs)
+    offsets = (with_bucket.groupBy(key, "_bucket").agg(*totals_aggs)
                .withColumn("_offset_n", F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0))))
     keep = [key, "_bucket", "_offset_n"]
     if value is not None:
