@@ -66,9 +66,18 @@ def latest_per_key(batches: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def run_until_caught_up(writer, checkpoint: str):
-    """Start a query that processes everything available, then stops."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer, checkpoint: str, every: str | None = None):
+    """Start the query on its checkpoint.
+
+    Without ``every`` it processes everything available, then stops (a
+    scheduled catch-up run).  With an interval such as ``"1 minute"`` it
+    keeps running with a processing-time trigger and the running query is
+    returned for the caller to monitor and stop.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

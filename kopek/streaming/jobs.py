@@ -12,8 +12,9 @@
   the state store.
 
 Each returns the started query's sink after it has caught up with its source
-(``availableNow``).  Restarting on the same checkpoint continues from the
-last committed micro-batch.
+(``availableNow``), or, given ``every``, keeps running on a processing-time
+trigger.  Restarting on the same checkpoint continues from the last
+committed micro-batch.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from kopek.streaming.common import (BATCH_COL, latest_per_key, read_batches, rea
 
 def stream_fx_mart(spark: SparkSession, tx_source: str, accounts: DataFrame,
                    rates: DataFrame, sink: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None):
+                   max_files_per_trigger: int | None = None, every: str | None = None):
     """Append each new transaction, valued in roubles, to the mart sink."""
     fx.require_rates(rates)
     fresh = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS,
@@ -46,7 +47,7 @@ def stream_fx_mart(spark: SparkSession, tx_source: str, accounts: DataFrame,
     def value_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(fx.fx_mart_daily(batch, accounts, rates), sink, batch_id)
 
-    return run_until_caught_up(fresh.writeStream.foreachBatch(value_batch), checkpoint)
+    return run_until_caught_up(fresh.writeStream.foreachBatch(value_batch), checkpoint, every)
 
 
 def read_stream_mart(spark: SparkSession, sink: str) -> DataFrame:
@@ -64,7 +65,7 @@ TURNOVER = T.StructType([
 
 def stream_daily_turnover(spark: SparkSession, tx_source: str, accounts: DataFrame,
                           rates: DataFrame, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = None, every: str | None = None):
     """Keep (day, tx_type) rouble totals current; each micro-batch writes the changed days."""
     stream = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS, max_files_per_trigger)
     valued = fx.value_in_roubles(stream, accounts, rates)
@@ -76,7 +77,7 @@ def stream_daily_turnover(spark: SparkSession, tx_source: str, accounts: DataFra
         write_batch(batch, sink, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_changed)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 def read_daily_turnover(spark: SparkSession, sink: str) -> DataFrame:
@@ -92,7 +93,8 @@ BALANCE_DELTAS = T.StructType([
 
 
 def stream_balances(spark: SparkSession, tx_source: str, accounts: DataFrame, sink: str,
-                    checkpoint: str, max_files_per_trigger: int | None = None):
+                    checkpoint: str, max_files_per_trigger: int | None = None,
+                    every: str | None = None):
     """Keep balances current: opening balance plus the summed legs of each account.
 
     Legs are summed per account in the state store (update mode); each
@@ -110,7 +112,7 @@ def stream_balances(spark: SparkSession, tx_source: str, accounts: DataFrame, si
         write_batch(changed, sink, batch_id)
 
     writer = deltas.writeStream.outputMode("update").foreachBatch(write_changed)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 def read_balances(spark: SparkSession, sink: str, accounts: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ COUNTER_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in COUNTERS]
 
 
 def stream_quality_counts(spark: SparkSession, tx_source: str, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = None, every: str | None = None):
     """Running quality counters over the feed, published after each micro-batch.
 
     Two queries read the same source, each with its own checkpoint.  One
@@ -163,10 +165,12 @@ def stream_quality_counts(spark: SparkSession, tx_source: str, sink: str, checkp
             F.count_if(F.col("from_account_id") == F.col("to_account_id")).alias("self_transfer"))
         write_batch(counts.coalesce(1), sink, batch_id, part="distinct")
 
-    run_until_caught_up(raw.writeStream.foreachBatch(count_rows),
-                        os.path.join(checkpoint, "rows"))
-    return run_until_caught_up(fresh.writeStream.foreachBatch(count_fresh),
-                               os.path.join(checkpoint, "distinct"))
+    rows_query = run_until_caught_up(raw.writeStream.foreachBatch(count_rows),
+                                     os.path.join(checkpoint, "rows"), every)
+    fresh_query = run_until_caught_up(fresh.writeStream.foreachBatch(count_fresh),
+                                      os.path.join(checkpoint, "distinct"), every)
+    # Running continuously, both queries are returned so both can be stopped.
+    return (rows_query, fresh_query) if every else fresh_query
 
 
 def read_quality_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -223,7 +227,7 @@ def _replay_account(key, batches: Iterator[pd.DataFrame],
 
 
 def stream_ledger(spark: SparkSession, ops_source: str, sink: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None):
+                  max_files_per_trigger: int | None = None, every: str | None = None):
     """Replay ledger calls as they stream in, one account's balance per state entry.
 
     The calls must arrive in seq order across micro-batches; within a
@@ -239,7 +243,7 @@ def stream_ledger(spark: SparkSession, ops_source: str, sink: str, checkpoint: s
         write_batch(batch, sink, batch_id)
 
     writer = replayed.writeStream.outputMode("append").foreachBatch(write_results)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, every)
 
 
 def read_ledger(spark: SparkSession, sink: str) -> DataFrame:

@@ -112,3 +112,20 @@ def test_stream_ledger_restart(spark, tables):
         _deliver(piece, path)
     streams.stream_ledger(spark, source, sink, ckpt, max_files_per_trigger=1)
     assert spark_rows(streams.read_ledger(spark, sink)) == spark_rows(ledger.guarded_ledger(ops))
+
+
+def test_stream_balances_keep_running_until_stopped(spark, tables):
+    tx, accounts = tables["bank_transactions"], tables["accounts"]
+    work = tempfile.mkdtemp(prefix="kopek-live-")
+    source, sink, ckpt = (os.path.join(work, p) for p in ("source", "sink", "checkpoint"))
+    files = _stage(tx, source, "tx_id", 2)
+    _deliver(*files[0])
+    query = streams.stream_balances(spark, source, accounts, sink, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(*files[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = ledger.apply_balances(accounts, tx)
+    assert spark_rows(streams.read_balances(spark, sink, accounts)) == spark_rows(want)
