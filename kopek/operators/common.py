@@ -13,11 +13,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most max_rows rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the input turns out large; beyond the bound the planner chooses a
-    sort-merge or shuffled hash join instead.
+    The rows are counted where they lie: each task sends one number, and a
+    stored table is counted without reading its columns.  Beyond the bound the
+    planner chooses a sort-merge or shuffled hash join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

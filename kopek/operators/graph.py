@@ -13,14 +13,28 @@ from pyspark.sql import functions as F
 from kopek.operators.common import bounded_broadcast
 from kopek.session import checkpoint_dir
 
+# Partitions over which the pairs of one vertex are spread when joined.
+SALTS = 8
+
 
 def undirected_edges(tx: DataFrame) -> DataFrame:
-    """Distinct (a, b) pairs with a < b for transactions between two different accounts."""
+    """(a, b) pairs with a < b for transactions between two different accounts."""
     both = tx.where(F.col("from_account_id").isNotNull() & F.col("to_account_id").isNotNull()
                     & (F.col("from_account_id") != F.col("to_account_id")))
     return (both.select(F.least("from_account_id", "to_account_id").alias("a"),
-                        F.greatest("from_account_id", "to_account_id").alias("b"))
-            .distinct())
+                        F.greatest("from_account_id", "to_account_id").alias("b")))
+
+
+def _with_smallest(pairs: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Attach to each (u, v) pair the smallest vertex m found for u.
+
+    The centre of a star meets all its neighbours here, so the pairs of one u
+    are spread by a hash of v over ``SALTS`` partitions, and the one small row
+    of u is repeated for each of them.
+    """
+    spread = pairs.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
+    repeated = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread.join(repeated, ["u", "salt"]).drop("salt")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -28,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
+    return (_with_smallest(both, smallest).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("b"), F.col("m").alias("a"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .where(F.col("a") != F.col("b")).distinct())
@@ -38,7 +52,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))   # v < u
     smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(smallest, "u")
+    linked = _with_smallest(down, smallest)
     pairs = (linked.select(F.col("v").alias("x"), F.col("m").alias("y"))
              .unionByName(smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))))
     return (pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
@@ -52,8 +66,8 @@ def _signature(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Each linked account with the smallest account id of its connected component.
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Each vertex of the edges (a, b) with the smallest vertex of its component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
@@ -61,11 +75,13 @@ def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
     smallest vertex.  The number of rounds grows with the logarithm of the
     component size rather than its diameter.  Each round's edges are
     checkpointed to the shared checkpoint folder to keep lineage short.
+    Returns (vertex, component); loops and repeated edges are ignored.
     """
-    checkpoint_dir(tx.sparkSession)
-    edges = undirected_edges(tx).checkpoint(eager=True)
-    vertices = edges.select(F.col("a").alias("account_id")).unionByName(
-        edges.select(F.col("b").alias("account_id"))).distinct()
+    checkpoint_dir(edges.sparkSession)
+    edges = (edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
+    vertices = edges.select(F.col("a").alias("vertex")).unionByName(
+        edges.select(F.col("b").alias("vertex"))).distinct()
     signature = _signature(edges)
     for _ in range(max_rounds):
         stepped = _small_star(_large_star(edges)).checkpoint(eager=True)
@@ -80,11 +96,16 @@ def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    roots = edges.groupBy(F.col("b").alias("account_id")).agg(F.min("a").alias("root"))
-    return (vertices.join(roots, "account_id", "left")
-            .select("account_id",
-                    F.least(F.coalesce("root", "account_id"), F.col("account_id"))
-                    .alias("component_id")))
+    roots = edges.groupBy(F.col("b").alias("vertex")).agg(F.min("a").alias("root"))
+    return (vertices.join(roots, "vertex", "left")
+            .select("vertex", F.coalesce("root", "vertex").alias("component")))
+
+
+def account_components(tx: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Each linked account with the smallest account id of its connected component."""
+    found = connected_components(undirected_edges(tx), max_rounds)
+    return found.select(F.col("vertex").alias("account_id"),
+                        F.col("component").alias("component_id"))
 
 
 def transfer_reach(tx: DataFrame, start: int = 2, max_hops: int = 3,
