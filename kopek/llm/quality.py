@@ -5,12 +5,14 @@ share of marks, capitals, repeated lines and repeated phrases.  A document is
 rejected when a level reaches the rule's cutoff for its stratum (by default
 its language).
 
-Cutoffs are chosen on labelled documents so that few good ones are lost.  For
-each candidate cutoff an exact binomial test asks whether its rate of false
-rejections is below the allowed one; the error probability is shared among all
-strata, rules and cutoffs tested (Bonferroni), so all chosen cutoffs keep their
-promise together.  Of those that pass, the one that separates bad from good
-documents best is taken; where none passes or none helps, the rule stays off.
+Cutoffs are chosen on labelled documents so that few good ones are lost.  An
+exact binomial test asks of a cutoff whether its rate of false rejections is
+below the allowed one.  The error probability is shared among all strata and
+rules (Bonferroni).  Within a rule, cutoffs are tested from the most lenient on
+until one fails; in such a fixed sequence each may use the whole share.  So all
+chosen cutoffs keep their promise together.  Of those that pass, the one that
+separates bad from good documents best is taken; where none passes or none
+helps, the rule stays off.
 """
 
 from __future__ import annotations
@@ -118,14 +120,14 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, error: floa
     best, gain = None, 0
     for cut in range(len(good) - 1, 0, -1):
         if binomial_tail(int(lost[cut]), int(good.sum()), allowed) > error:
-            break  # lower cutoffs reject at least as many
+            break
         if caught[cut] - lost[cut] > gain:
             best, gain = cut, caught[cut] - lost[cut]
     return best
 
 
 def calibrate(documents: DataFrame, labels: DataFrame, stratum_col: str = "lang",
-              false_rejections: float = 0.04, error: float = 0.05, id_col: str = "doc_id",
+              false_rejections: float = 0.05, error: float = 0.05, id_col: str = "doc_id",
               text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Cutoffs per stratum: ``stratum`` and one column for each of ``RULES`` (NULL: off).
 
@@ -150,7 +152,7 @@ def calibrate(documents: DataFrame, labels: DataFrame, stratum_col: str = "lang"
                 .count().toLocalIterator()):
         counts.setdefault(row.stratum, np.zeros((len(RULES), 2, LEVELS + 1), np.int64))[
             row.rule, int(row.good), row.level] = row["count"]
-    share = error / max(1, len(counts) * len(RULES) * LEVELS)
+    share = error / max(1, len(counts) * len(RULES))
     chosen = [(stratum, *[choose_cutoff(rule[1], rule[0], false_rejections / len(RULES), share)
                           for rule in table]) for stratum, table in counts.items()]
     kind = documents.schema[stratum_col].dataType.simpleString()

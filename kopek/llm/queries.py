@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.llm import (decontamination, language, licenses, mixing, quality, simhash, token_files)
+from kopek.llm import (decontamination, language, language_model, licenses, mixing, quality,
+                       simhash, substrings, token_files)
 from kopek.session import checkpoint_dir
 from kopek.sources.tables import table_path
 
@@ -48,6 +49,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage that several documents share, once for each of them."""
+    return substrings.repeated_passages(read(spark, base_dir, "documents"))
+
+
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences named or quoted in every document."""
     found = licenses.find_licenses(read(spark, base_dir, "documents"))
@@ -62,6 +68,16 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise(F.coalesce(F.array_max("spans.cover"), F.lit(0.0))).alias("score"), "spans")
 
 
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    documents = read(spark, base_dir, "documents")
+    held_out = _fold(F.col("doc_id"), 7) == 2
+    model, words = language_model.train(documents.where(~held_out))
+    return (language_model.score(documents, model, words)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as token files and report each as read back from them."""
     files = token_files.write_tokens(read(spark, base_dir, "documents"), checkpoint_dir(spark),

@@ -45,7 +45,7 @@ def test_cutoff_keeps_its_promise():
     for _ in range(300):
         levels = np.searchsorted(-loss, -rng.random(2000) * 1.0, side="left")
         good = np.bincount(np.clip(levels - 1, 0, 10), minlength=11)
-        cut = quality.choose_cutoff(good, np.full(11, 1000), 0.02, 0.05 / 10)
+        cut = quality.choose_cutoff(good, np.full(11, 1000), 0.02, 0.05)
         broken += cut is not None and loss[cut] > 0.02
     assert broken <= 300 * 0.05
 
