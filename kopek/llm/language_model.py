@@ -36,12 +36,12 @@ LEVELS = 48
 PROBES, BITS = 4, 10
 #: The filter consists of blocks; all bits of an n-gram lie in one.
 BLOCK_BITS = 1 << 19
-MAX_BYTES = 64 << 20
+MAX_BYTES = 32 << 20
 #: Exact counts that are broadcast: those of the most frequent words.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 #: Pairs count as much as this many words drawn from the single-word model.
 PRIOR = 1000.0
-_FLUSH = 1 << 22
+_FLUSH = 1 << 21
 _END = xxh3_64_intdigest(b"", 7)
 
 
@@ -253,7 +253,7 @@ def score(documents: DataFrame, model: LanguageModel, words: DataFrame, id_col:
             for i, text in enumerate(batch.column(2), 1):
                 found.append(ngrams(text.as_py()))
                 size += len(found[-1][0])
-                if size > _FLUSH // 4 or i == batch.num_rows:
+                if size > _FLUSH // 8 or i == batch.num_rows:
                     yield answer(batch.slice(first, i - first), found)
                     first, found, size = i, [], 0
 

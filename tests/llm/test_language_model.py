@@ -20,7 +20,7 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", low), None]
 
 
-@pytest.mark.parametrize("frequent", [1 << 19, 5, 0])
+@pytest.mark.parametrize("frequent", [1 << 18, 5, 0])
 def test_single_words_are_exact(spark, frequent):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(["a", "B", "b", "é", "É", "rare%d" % i], [9, 5, 5, 2, 1, 1],
