@@ -125,7 +125,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
     columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, now, open_ = encoder(tokenizer).encode, None, None
+        count, now, open_ = encoder(tokenizer).count, None, None
         id_type = None
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
@@ -140,7 +140,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
                     if open_ is not None:
                         found.append((now, open_.window()))
                     now, open_ = conv, _Conversation(budget, history)
-                full = open_.add(_Turn(role, text, len(encode(text)) // 4 + _MARKS))
+                full = open_.add(_Turn(role, text, count(text) + _MARKS))
                 if full:
                     found.append((conv, full))
             if found:

@@ -2,10 +2,11 @@
 
 The documents' token ids, each document closed by an end id, form one stream in
 order of document id.  Every task writes a contiguous piece of it to a file of
-its own: an Arrow IPC file whose rows are fixed-size lists, ``ids`` (32-bit) and
-``mask`` (1 for a token, 0 for the padding behind the file's last one).  Rows
-have equal length and aren't compressed, so a reader that maps the file into
-memory gets any sequence without copying or decoding.  Beside each file lies
+its own: an Arrow IPC file whose rows are fixed-size lists, ``ids`` (16 or 32
+bits each, as the vocabulary needs) and ``mask`` (a bit each: true for a token,
+false for the padding behind the file's last one).  Rows have equal length and
+aren't compressed, so a reader that maps the file into memory gets any sequence
+without copying or decoding.  Beside each file lies
 ``<name>.documents.arrow`` with every document's id, first token and length.
 
 File names carry the attempt that wrote them, and the returned list names only
@@ -14,6 +15,7 @@ files of successful attempts: a repeated task can't damage what another wrote.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -46,33 +48,45 @@ class Encoder:
 
     _CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [np.array(x.ids, self.type).tobytes() for x in found]
 
     def encode(self, text: str | None) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers; none for NULL."""
+        """Token ids as little-endian integers of ``type``; none for NULL."""
         if not text:
             return b""
-        first, *rest = self._CUT.split(text)
-        known = self._known
-        new = list({piece for piece in rest if piece not in known})
-        if len(known) + len(new) > self._remembered:
-            known.clear()
-            new = list(set(rest))
-        known.update(zip(new, self._plain([" " + piece for piece in new]), strict=True))
-        return b"".join([*self._plain([first]), *map(known.__getitem__, rest)])
+        first, *rest = text.split(" ")
+        found = list(map(self._known.get, rest))
+        if None in found:
+            new = {piece for piece, ids in zip(rest, found, strict=True) if ids is None}
+            if any(not piece or piece[0].isspace() for piece in new):
+                # Not every space may be cut at; such pieces are never remembered.
+                first, *rest = self._CUT.split(text)
+                new = {piece for piece in rest if piece not in self._known}
+            fresh = dict(zip(new, self._plain([" " + piece for piece in new]), strict=True))
+            found = [self._known.get(piece) or fresh[piece] for piece in rest]
+            if len(self._known) < self._remembered:
+                self._known.update(fresh)
+        return b"".join([*self._plain([first]), *found])
+
+    def count(self, text: str | None) -> int:
+        """Number of tokens of a text."""
+        return len(self.encode(text)) // self.type.itemsize
 
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The worker's encoder, which keeps its memory from task to task."""
+    # Every core has a task of its own; threads of the tokenizer would compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
 
@@ -86,11 +100,13 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 class _Writer:
     """One token file and its list of documents, written batch by batch."""
 
-    def __init__(self, folder: str, name: str, sequence: int, id_type: pa.DataType) -> None:
+    def __init__(self, folder: str, name: str, sequence: int, token: np.dtype,
+                 id_type: pa.DataType) -> None:
         self._fs, base = _open(folder)
         self.path, self._sequence = f"{base}/{name}.arrow", sequence
-        self._schema = pa.schema({"ids": pa.list_(pa.uint32(), sequence),
-                                  "mask": pa.list_(pa.uint8(), sequence)})
+        self._token = token
+        self._schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(token), sequence),
+                                  "mask": pa.list_(pa.bool_(), sequence)})
         self._documents = pa.schema({"doc_id": id_type, "start": pa.int64(),
                                      "n_tokens": pa.int64()})
         self._streams = [self._fs.open_output_stream(p) for p in
@@ -101,22 +117,24 @@ class _Writer:
 
     def _write(self, ids: np.ndarray) -> None:
         padding = -len(ids) % self._sequence
-        mask = np.ones(len(ids), np.uint8)
+        mask = np.ones(len(ids), bool)
         columns = [pa.FixedSizeListArray.from_arrays(pa.array(np.pad(x, (0, padding))),
                                                      self._sequence) for x in (ids, mask)]
         self._files[0].write_batch(pa.RecordBatch.from_arrays(columns, schema=self._schema))
 
     def add(self, doc_ids: pa.Array, encoded: Iterator[bytes]) -> None:
-        starts, lengths, batch = [], [], 4 * self._sequence * BATCH
+        starts, lengths = [], []
+        width = self._token.itemsize
+        batch = width * self._sequence * BATCH
         for ids in encoded:
             starts.append(self.tokens)
-            lengths.append(len(ids) // 4)
-            self.tokens += len(ids) // 4
+            lengths.append(len(ids) // width)
+            self.tokens += len(ids) // width
             self._waiting += ids
             if len(self._waiting) >= batch:
                 whole = len(self._waiting) // batch * batch
                 for at in range(0, whole, batch):
-                    self._write(np.frombuffer(bytes(self._waiting[at:at + batch]), "<u4"))
+                    self._write(np.frombuffer(bytes(self._waiting[at:at + batch]), self._token))
                 del self._waiting[:whole]
         self._files[1].write_batch(pa.RecordBatch.from_arrays(
             [doc_ids, pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())],
@@ -124,7 +142,7 @@ class _Writer:
 
     def close(self) -> None:
         if self._waiting:
-            self._write(np.frombuffer(bytes(self._waiting), "<u4"))
+            self._write(np.frombuffer(bytes(self._waiting), self._token))
         for x in (*self._files, *self._streams):
             x.close()
 
@@ -141,11 +159,11 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, sequence: in
     """
     checkpoint_dir(documents.sparkSession)
     target = f"{folder.rstrip('/')}/tokens-{uuid.uuid4().hex}"
-    stop = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, writer, documents_ = TaskContext.get(), None, 0
-        encode = encoder(tokenizer).encode
+        encode, token = encoder(tokenizer).encode, encoder(tokenizer).type
+        stop = np.array([end], token).tobytes()
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -153,7 +171,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, sequence: in
                 files, path = _open(target)
                 files.create_dir(path, recursive=True)
                 writer = _Writer(target, f"part-{task.partitionId():06d}-{task.taskAttemptId()}",
-                                 sequence, batch.column(0).type)
+                                 sequence, token, batch.column(0).type)
             writer.add(batch.column(0), (encode(text.as_py()) + stop for text in batch.column(1)))
             documents_ += batch.num_rows
         if writer is not None:
@@ -175,20 +193,20 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, sequence: in
         rows, "part long, path string, n_documents long, n_tokens long, start long")
 
 
-def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+def read_sequence(path: str, number: int) -> tuple[pa.Array, pa.Array]:
     """Ids and mask of one sequence of a local file, as views of the mapped file."""
     batches = pa.ipc.open_file(pa.memory_map(path))
     batch = batches.get_batch(number // BATCH)
     size, row = batch.column(0).type.list_size, number % BATCH
-    return tuple(column.values.to_numpy()[row * size:(row + 1) * size] for column in batch.columns)
+    return tuple(column.values.slice(row * size, size) for column in batch.columns)
 
 
 def _tokens(source: pa.NativeFile) -> Iterator[np.ndarray]:
     """The ids of a token file in order, without padding."""
     batches = pa.ipc.open_file(source)
     for i in range(batches.num_record_batches):
-        ids, mask = (c.values.to_numpy() for c in batches.get_batch(i).columns)
-        yield ids[:int(mask.sum())]
+        ids, mask = (column.values for column in batches.get_batch(i).columns)
+        yield ids.to_numpy()[:mask.true_count]
 
 
 def read_documents(spark: SparkSession, files: DataFrame, id_type: str = "long") -> DataFrame:

@@ -51,10 +51,10 @@ def test_round_trip_and_masks(spark, path):
             "".join(f"{role}\n{t}\n" for role, t in turns).encode()).hexdigest()
         assert (found.loss_chars, found.loss_sha256) == (
             len(learned), hashlib.sha256(learned.encode()).hexdigest())
-    encode = chat.encoder(path).encode
+    count = chat.encoder(path).count
     for row in windows.collect():
         turns = chat.read_turns(row.text)
-        tokens = sum(len(encode(t)) // 4 + 8 for _, t in turns)
+        tokens = sum(count(t) + 8 for _, t in turns)
         assert tokens <= 300 or len(turns) == 1
         if row.window and row.conv_id % 2 and row.conv_id < 100 and row.n_repeated:
             assert turns[0][0] == "system"

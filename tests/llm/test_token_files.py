@@ -33,7 +33,7 @@ def test_pieces_encode_like_whole_texts(path, whole):
     encoder = token_files.Encoder(path, remembered=50)
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(text), repr(text)
+        assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == whole(text), repr(text)
 
 
 def test_round_trip(spark, path, whole):
@@ -58,7 +58,8 @@ def test_round_trip(spark, path, whole):
     for number in (0, n // 2, n):
         ids, mask = token_files.read_sequence(first.path, number)
         want = stream[:first.n_tokens][number * 64:(number + 1) * 64]
-        assert len(ids) == 64 and ids[mask == 1].tolist() == want and not ids.flags.owndata
+        assert len(ids) == len(mask) == 64
+        assert ids.filter(mask).to_pylist() == want
 
 
 def test_repeated_ids_and_empty_table(spark, path):
