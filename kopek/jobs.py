@@ -143,6 +143,18 @@ def last_transaction_per_account(spark: SparkSession, base_dir: str) -> DataFram
     return analytics.last_transaction_per_account(accounts, tx)
 
 
+def client_first_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each active client's first transaction and the days from registration to it."""
+    tx, accounts, holders = _tx_accounts_holders(spark, base_dir)
+    return analytics.client_first_activity(holders, accounts, tx)
+
+
+def client_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of first activity, how many clients are active in each later month."""
+    tx, accounts, holders = _tx_accounts_holders(spark, base_dir)
+    return analytics.client_retention(holders, accounts, tx)
+
+
 def idle_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts that never sent or received a transaction."""
     accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
@@ -545,6 +557,29 @@ def monthly_client_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_client_activity(fx.value_in_roubles(tx, accounts, rates), accounts)
 
 
+def branch_turnover_rub(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per branch and month, the rouble value its accounts sent and received."""
+    tx, accounts, rates, branches = _read(spark, base_dir, "bank_transactions", "accounts",
+                                          "currency_rates", "branches")
+    return reports.branch_turnover_rub(fx.value_in_roubles(tx, accounts, rates), accounts,
+                                       branches)
+
+
+def turnover_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rouble turnover by month, city, product and type with every subtotal, stored as a table."""
+    tx, accounts, rates, branches, products = _read(
+        spark, base_dir, "bank_transactions", "accounts", "currency_rates", "branches", "products")
+    cube = reports.turnover_cube(fx.value_in_roubles(tx, accounts, rates), accounts, branches,
+                                 products)
+    return storage.publish_version(spark, cube, _root(spark), "turnover_cube")
+
+
+def unusual_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions far larger than what their sending account had usually sent before."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return reports.unusual_amounts(tx)
+
+
 def counterparty_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per receiving account, how much of its money comes from its largest sender."""
     (tx,) = _read(spark, base_dir, "bank_transactions")

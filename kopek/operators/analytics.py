@@ -50,15 +50,6 @@ def transactions_with_sender(tx: DataFrame, accounts: DataFrame, holders: DataFr
             .select("tx_id", "sender_name", F.col("amount").cast(MONEY), "tx_type"))
 
 
-def readable_transactions(tx: DataFrame, accounts: DataFrame, holders: DataFrame,
-                          label: str = ATM_LABEL) -> DataFrame:
-    """Transactions with time, sender name (or label), amount and type."""
-    narrow = dedupe_transactions(tx, ["from_account_id", "amount", "tx_type", "created_at"])
-    return (_with_sender_name(narrow, accounts, holders, label)
-            .select("tx_id", "created_at", "sender_name", F.col("amount").cast(MONEY),
-                    "tx_type"))
-
-
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -68,18 +59,25 @@ def register_readable_view(spark: SparkSession, tx_table: str, accounts_table: s
                            label: str = ATM_LABEL) -> DataFrame:
     """Publish the readable listing as a named view over catalog tables.
 
-    The view is defined by its query text, so every read resolves the tables
-    again and sees their current rows; filters and limits on the view reach
-    the scans.
+    Two views are defined by their query text, so every read resolves the
+    tables again and sees their current rows: ``<name>_owners`` maps accounts
+    to their owners' names, and ``name`` looks each distinct transaction up in
+    it once.  Transactions without a sender get a number of their own as join
+    key, as in ``left_join_nullable``.
     """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMP VIEW {name}_owners AS
+        SELECT account_id AS owned_id, full_name AS owner_name
+        FROM {accounts_table} JOIN {holders_table} USING (client_id)""")
     spark.sql(f"""
         CREATE OR REPLACE TEMP VIEW {name} AS
-        SELECT t.tx_id, t.created_at, COALESCE(c.full_name, {_sql_string(label)}) AS sender_name,
-               CAST(t.amount AS DECIMAL(15,2)) AS amount, t.tx_type
-        FROM (SELECT DISTINCT tx_id, from_account_id, amount, tx_type, created_at
-              FROM {tx_table}) t
-        LEFT JOIN {accounts_table} a ON t.from_account_id = a.account_id
-        LEFT JOIN {holders_table} c ON a.client_id = c.client_id""")
+        WITH feed AS (
+            SELECT DISTINCT tx_id, created_at, from_account_id AS sender, amount, tx_type,
+                            nvl(from_account_id, -1 - abs(tx_id)) AS spread_key
+            FROM {tx_table})
+        SELECT tx_id, created_at, nvl(owner_name, {_sql_string(label)}) AS sender_name,
+               amount, tx_type
+        FROM feed LEFT JOIN {name}_owners ON spread_key = owned_id AND sender IS NOT NULL""")
     return spark.table(name)
 
 
@@ -177,37 +175,77 @@ def rank_account_transactions(accounts: DataFrame, tx: DataFrame) -> DataFrame:
         [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()])
 
 
-def _pick_per_account(accounts: DataFrame, tx: DataFrame, latest: bool) -> DataFrame:
-    activity = account_activity(accounts, tx)
-    # NULL times lose against any time in both directions.
+def _extreme(rows: DataFrame, key: str, latest: bool) -> DataFrame:
+    """The earliest or latest transaction of each ``key``; NULL times lose against any time."""
     has_time = F.col("created_at").isNotNull()
-    if latest:
-        key = F.struct(has_time.alias("t"), F.col("created_at").alias("c"),
-                       F.col("tx_id").alias("i"))
-        pick = F.max_by
-    else:
-        key = F.struct((~has_time).alias("t"), F.col("created_at").alias("c"),
-                       F.col("tx_id").alias("i"))
-        pick = F.min_by
+    order = F.struct((has_time if latest else ~has_time).alias("t"), "created_at", "tx_id")
     row = F.struct("tx_id", "amount", "tx_type", "created_at")
-    return (activity.groupBy("account_id").agg(pick(row, key).alias("r"))
-            .select("account_id", "r.tx_id", "r.amount", "r.tx_type", "r.created_at"))
+    pick = F.max_by if latest else F.min_by
+    return rows.groupBy(key).agg(pick(row, order).alias("r")).select(key, "r.*")
 
 
-def first_transaction_per_account(accounts: DataFrame, tx: DataFrame) -> DataFrame:
-    """Each active account's earliest transaction (NULL times last, ties to smallest tx_id).
+def _pick_per_account(accounts: DataFrame, tx: DataFrame, latest: bool) -> DataFrame:
+    """One transaction per account, picked before the accounts are looked up.
 
-    A min_by aggregate rather than a full window: it combines partially on
-    every input partition, so a hot account costs one row per partition.
+    The aggregate combines partially on every input partition, so a hot
+    account costs one row per partition, and the join sees one row per
+    account.  Repeated deliveries are equal and need no removal here.
     """
+    sides = tx.select(_endpoints(tx).alias("account_id"), "tx_id", F.col("amount").cast(MONEY),
+                      "tx_type", "created_at")
+    return (_extreme(sides, "account_id", latest)
+            .join(accounts.select("account_id"), "account_id", "left_semi"))
+
+
+def first_transaction_per_account(accounts: DataFrame, tx: DataFrame) -> DataFrame:
+    """Each active account's earliest transaction (NULL times last, ties to smallest tx_id)."""
     return _pick_per_account(accounts, tx, latest=False)
 
 
+def client_first_activity(holders: DataFrame, accounts: DataFrame, tx: DataFrame) -> DataFrame:
+    """Each active client's earliest transaction over all accounts, and the days up to it.
+
+    The days count from registration and are negative for a transaction
+    before it.  Each account's first transaction is found first; only those
+    are compared per client.
+    """
+    owned = (accounts.where(F.col("client_id").isNotNull()).select("account_id", "client_id")
+             .join(_pick_per_account(accounts, tx, latest=False), "account_id"))
+    return (holders.select("client_id", "registration_date")
+            .join(_extreme(owned, "client_id", latest=False), "client_id")
+            .withColumn("days_to_first", F.datediff(F.to_date("created_at"), "registration_date")))
+
+
 def last_transaction_per_account(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """Each active account's latest transaction (NULL times only if nothing else)."""
     return _pick_per_account(accounts, tx, latest=True)
 
 
+def client_retention(holders: DataFrame, accounts: DataFrame, tx: DataFrame) -> DataFrame:
+    """Of the clients first active in one month, how many are active in each later one.
+
+    A client is active in a month if one of its accounts sent or received a
+    transaction in it.  Accounts and months are made distinct before the
+    owners are looked up; a client then has at most one entry per month.
+    """
+    months = (tx.where(F.col("created_at").isNotNull())
+              .select(_endpoints(tx).alias("account_id"),
+                      F.trunc(F.to_date("created_at"), "month").alias("month")).distinct())
+    active = (months.join(accounts.select("account_id", "client_id"), "account_id")
+              .join(holders.select("client_id"), "client_id", "left_semi")
+              .groupBy("client_id").agg(F.collect_set("month").alias("months"))
+              .select(F.array_min("months").alias("first"), F.explode("months").alias("month")))
+    since = F.months_between("month", "first").cast("int")
+    counts = active.groupBy("first", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_clients"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_clients"))).over(
+        Window.partitionBy("first"))
+    return (counts.withColumn("cohort_size", size)
+            .select(F.date_format("first", "yyyy-MM").alias("cohort"), "months_since",
+                    "cohort_size", "active_clients",
+                    (F.col("active_clients") / F.col("cohort_size")).alias("active_share")))
+
+
 def idle_accounts(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """Accounts that never sent or received a transaction."""
     used = (tx.select(F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"))

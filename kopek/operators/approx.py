@@ -1,52 +1,36 @@
 """Approximate aggregates for very large feeds.
 
-* Distinct active accounts per day: HyperLogLog++ (``approx_count_distinct``)
-  with a 1% relative standard deviation, exact on small days.
+* Distinct active accounts per day: HyperLogLog sketches.
 * Rouble amount quantiles per type: Greenwald-Khanna summaries
   (``percentile_approx``) with rank error 1/accuracy.
-* Most frequent senders: Misra-Gries frequent-item summaries, built per
-  partition and merged, so no exact count per account is ever formed across
-  the whole feed.
+* Most frequent senders: a frequent-items sketch (``approx_top_k``), so no exact
+  count per account is ever formed across the whole feed.
+
+All of them combine on every input partition, so what is shuffled is a sketch
+per task and group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kopek.operators.common import bounded_broadcast, dedupe_transactions
+from kopek.operators.common import dedupe_transactions
 
 
-def approx_active_accounts_daily(tx: DataFrame, rsd: float = 0.01,
-                                 exact_below: int = 10_000) -> DataFrame:
+def approx_active_accounts_daily(tx: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Estimated distinct accounts taking part in each day's transactions.
 
-    HyperLogLog++ sketches combine map-side, so each task ships one small
-    sketch per day instead of account ids; with rsd = 1% a 5% error is five
-    standard deviations away.  On small days a single register collision is
-    already several percent, so days whose estimate is below ``exact_below``
-    are counted exactly (distinct (day, account) pairs, then a count), which
-    costs little because those days hold few rows.
+    With 2^14 registers the standard error is 0.8% on days with many accounts;
+    the sketch lists its values while they are few, so small days are as good
+    as exact.  A day whose transactions name no account has 0.
     """
-    # Rows with NULL endpoints stay in, so a day whose transactions have no
-    # account still gets a row (with 0); the sketch ignores NULL ids.
     ids = (tx.select(F.to_date("created_at").alias("day"),
                      F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"))
            .where(F.col("day").isNotNull()))
-    estimated = ids.groupBy("day").agg(
-        F.approx_count_distinct("account_id", rsd).alias("_est"))
-    small_days = estimated.where(F.col("_est") < exact_below).select("day")
-    exact = (ids.where(F.col("account_id").isNotNull())
-             .join(bounded_broadcast(small_days), "day", "left_semi")
-             .select("day", "account_id").distinct()
-             .groupBy("day").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimated.join(exact, "day", "left")
-            .select("day", F.coalesce("_exact", "_est").cast("double").alias("active_accounts")))
+    sketch = F.hll_sketch_agg("account_id", F.lit(log2_registers))
+    return ids.groupBy("day").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+                                  .cast("double").alias("active_accounts"))
 
 
 def approx_amount_quantiles(mart: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -57,45 +41,15 @@ def approx_amount_quantiles(mart: DataFrame, accuracy: int = 10_000) -> DataFram
                     F.col("q")[2].alias("p99")))
 
 
-SUMMARY = T.StructType([T.StructField("item", T.LongType()), T.StructField("count", T.LongType())])
-
-
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce item counts to at most k items, each undercounted by at most the cut."""
-    if len(counts) <= k:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summary(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            seen = pdf["item"].dropna().astype("int64").value_counts()
-            summary = _misra_gries(summary.add(seen, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype("int64"),
-                            "count": summary.to_numpy().astype("int64")})
-    return summarise
-
-
-def approx_top_senders(tx: DataFrame, n: int = 10, k: int = 2000) -> DataFrame:
+def approx_top_senders(tx: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
     """The ``n`` sending accounts with the largest estimated transaction counts.
 
-    Each partition keeps a Misra-Gries summary of at most ``k`` counters;
-    summaries are merged by adding counters.  Every
-    estimate is at most the true count and at least the true count minus
-    N/(k+1), N being the number of transactions with a sender, which bounds
-    the error by 0.0005 N for the default k.
+    The sketch follows at most ``tracked`` accounts at a time; an estimate is
+    off by at most about 3.5/``tracked`` of all transactions with a sender.
     """
-    senders = dedupe_transactions(tx, ["from_account_id"]).select(F.col("from_account_id").alias("item")) \
-        .where(F.col("item").isNotNull())
-    partial = senders.mapInPandas(_partition_summary(k), SUMMARY)
-    # Adding the per-partition counters keeps every estimate within the sum
-    # of the partitions' bounds, N/(k+1) in total; the merge is a combining
-    # aggregate over at most k items per partition.
-    merged = partial.groupBy("item").agg(F.sum("count").alias("est"))
-    return (merged.orderBy(F.col("est").desc(), F.col("item").asc()).limit(n)
+    senders = (dedupe_transactions(tx, ["from_account_id"])
+               .where(F.col("from_account_id").isNotNull()))
+    return (senders.agg(F.expr(f"approx_top_k(from_account_id, {n}, {tracked})").alias("top"))
+            .select(F.inline("top"))
             .select(F.col("item").alias("from_account_id"),
-                    F.col("est").cast("bigint").alias("est_count")))
+                    F.col("count").cast("bigint").alias("est_count")))

@@ -47,18 +47,14 @@ def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str,
 
     A NULL key matches nothing, but in a shuffled join all NULL-key rows
     hash to one partition; when a large share of rows has no key (cash
-    deposits have no sender) that partition holds them all.  The join is
-    therefore on (key, salt): rows with a key and every right-hand row have
-    salt 0, while a row without a key gets a salt hashed from its own values,
-    which spreads those rows over all partitions and still matches nothing.
-    One scan and one shuffle, the same result as a plain left join.
+    deposits have no sender) that partition holds them all.  The join key is
+    therefore the key itself or, where it is NULL, a number hashed from the
+    row's values, which spreads those rows over all partitions.  That the
+    original key is not NULL is part of the condition, so such a row matches
+    nothing whatever its number is.  Keys are whole numbers.
     """
-    salt_range = 1 << 20
-    salted_left = left.withColumn(
-        "_salt", F.when(F.col(left_key).isNull(),
-                        F.pmod(F.xxhash64(*left.columns), F.lit(salt_range)))
-        .otherwise(F.lit(0)))
-    salted_right = right.withColumn("_rsalt", F.lit(0).cast("bigint"))
-    joined = salted_left.join(salted_right, (F.col(left_key) == salted_right[right_key])
-                              & (F.col("_salt") == F.col("_rsalt")), "left")
-    return joined.drop("_salt", "_rsalt")
+    stand_in = -1 - F.pmod(F.xxhash64(*left.columns), F.lit(1 << 20))
+    return (left.withColumn("_spread_key", F.coalesce(F.col(left_key), stand_in))
+            .join(right, (F.col("_spread_key") == right[right_key])
+                  & F.col(left_key).isNotNull(), "left")
+            .drop("_spread_key"))

@@ -61,7 +61,7 @@ def resolve_currency(tx: DataFrame, accounts: DataFrame,
     tx_id.  The wide transaction rows are then shuffled only once.
     """
     owned = accounts.select("account_id", "currency")
-    bounded = owned.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
+    bounded = owned.count() <= broadcast_max_rows
     # A stream joins the static accounts in every micro-batch, so it keeps
     # the direct joins (folding endpoints back per tx_id would need state);
     # a broadcast saves shuffling the accounts again for each micro-batch.
@@ -96,19 +96,13 @@ def transaction_currency(tx: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("tx_id", "from_account_id", "to_account_id", "currency"))
 
 
-def require_rates(rates: DataFrame) -> DataFrame:
-    """Fail when any rate row has a NULL rate_to_rub, so it cannot pass as a miss.
+def _checked_rate_rows(rates: DataFrame, require_rate: bool) -> int:
+    """Row count of the rate table; with ``require_rate``, a NULL rate is an error.
 
-    The rate table is a small dimension, so the check is one cheap scan.  It
-    runs eagerly because Catalyst would push the join's NOT NULL filters on
-    code and day below a lazy check and skip some rows.
+    One scan of a small dimension.  It runs at once because Catalyst would push
+    the join's NOT NULL filters on code and day below a lazy check and skip
+    some rows.
     """
-    _checked_rate_rows(rates, require_rate=True)
-    return rates
-
-
-def _checked_rate_rows(rates: DataFrame, require_rate: bool) -> int:
-    """Row count of the rate table, from the same scan as the NULL-rate check."""
     stats = rates.agg(F.count(F.lit(1)).alias("n"),
                       F.count_if(F.col("rate_to_rub").isNull()).alias("missing")).first()
     if require_rate and stats["missing"]:

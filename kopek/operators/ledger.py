@@ -182,7 +182,7 @@ def guarded_ledger(ops: DataFrame, partitions: int | None = None,
 
     keyed = (base.where(~keyless)
              .withColumn("_acct", F.struct("client_id", "account_number"))
-             .withColumn("_is_open", (F.col("op") == F.lit("open")).cast("int")))
+             .withColumn("_is_open", F.coalesce(F.col("op") == "open", F.lit(False)).cast("int")))
     segmented = number_in_order(keyed, "_acct", F.floor(F.col("seq") / F.lit(seq_bucket)),
                                 [F.col("seq").asc()], value="_is_open", row_col="_pos",
                                 running_col="_opens")

@@ -34,7 +34,10 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
     with_bucket = df.withColumn("_bucket", F.coalesce(bucket.cast("bigint"),
                                                       F.lit(_LAST_BUCKET)))
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
-    numbered = with_bucket.withColumn("_local_n", F.row_number().over(local))
+    # Rows that come from a join or aggregate on the key lie in one partition per
+    # key, which would satisfy the window: they are dealt out by bucket first.
+    numbered = (with_bucket.repartition(key, "_bucket")
+                .withColumn("_local_n", F.row_number().over(local)))
     totals_aggs = [F.count(F.lit(1)).alias("_bucket_n")]
     if value is not None:
         running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

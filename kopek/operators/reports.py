@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kopek.functions.money import (BASE_CURRENCY, interval_seconds, money_sum, month_of,
-                                   round_money)
+from kopek.functions.money import (BASE_CURRENCY, hour_number, interval_seconds, money_sum,
+                                   month_of, round_money)
 from kopek.operators import fx
-from kopek.operators.common import (BROADCAST_MAX_ROWS, bounded_broadcast, dedupe_transactions,
-                                    left_join_nullable)
+from kopek.operators.common import bounded_broadcast, dedupe_transactions, left_join_nullable
+from kopek.operators.ordered import number_in_order
 from kopek.schemas import MONEY_SUM
+from kopek.session import checkpoint_dir
 
 
 def daily_turnover_rub(mart: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def currency_exposure_rub(accounts: DataFrame, rates: DataFrame,
     grouped = joined.groupBy("currency").agg(
         F.count(F.lit(1)).alias("accounts"),
         money_sum(F.col("balance")).alias("balance_total"),
-        F.sum(round_money(F.col("balance") * F.col("_rate"))).alias("_converted"),
+        F.sum(round_money(F.col("balance") * F.col("_rate"), MONEY_SUM)).alias("_converted"),
         F.max("_has_rate").alias("_has_rate"))
     balance_rub = (F.when(F.col("currency") == F.lit(base), F.col("balance_total"))
                    .when(F.col("_has_rate"), F.coalesce(F.col("_converted"), F.lit(0))))
@@ -67,41 +68,30 @@ def currency_exposure_rub(accounts: DataFrame, rates: DataFrame,
 
 
 def late_transactions(tx: DataFrame, threshold_seconds: int = 3600,
-                      rows_per_bucket: int = 1_000_000) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """Transactions recorded after others whose time is more than the threshold later.
 
     prior_max is the latest created_at among all smaller tx_ids.  The feed is
-    cut into tx_id ranges of about ``rows_per_bucket`` rows at approximate
-    quantiles of tx_id, so ranges stay even however the ids are spread.
-    Inside a range a running maximum is taken in parallel; the maximum of
-    all earlier ranges comes from a one-row-per-range aggregate, so no
-    single task sees the whole feed.
+    range-partitioned by tx_id (into ``partitions``, by default the session's
+    shuffle partitions), which keeps the ranges even however the ids are
+    spread, and checkpointed, so that ranges can't change between the two uses
+    below.  Inside a range a running maximum is taken in parallel; the maximum
+    of all earlier ranges comes from one row per range.
     """
-    from pyspark.ml.feature import Bucketizer
-
+    checkpoint_dir(tx.sparkSession)
     distinct_tx = dedupe_transactions(tx, ["created_at"])
-    n = distinct_tx.count()
-    buckets = max(1, n // rows_per_bucket)
-    cuts = (distinct_tx.approxQuantile("tx_id", [i / buckets for i in range(1, buckets)],
-                                       1.0 / (10 * buckets)) if buckets > 1 else [])
-    splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    if len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket").transform(
-            distinct_tx.withColumn("_id", F.col("tx_id").cast("double"))).drop("_id")
-    else:
-        bucketed = distinct_tx.withColumn("_bucket", F.lit(0.0))
-
-    inside = (Window.partitionBy("_bucket").orderBy("tx_id")
+    ranged = (distinct_tx.repartitionByRange(partitions, "tx_id") if partitions
+              else distinct_tx.repartitionByRange("tx_id"))
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    inside = (Window.partitionBy("_range").orderBy("tx_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    local = bucketed.withColumn("_local_max", F.max("created_at").over(inside))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (local.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
-               .withColumn("_carried", F.max("_bucket_max").over(earlier))
-               .select("_bucket", "_carried"))
-    # One row per range: the range count, fixed above, bounds the broadcast.
-    if buckets <= BROADCAST_MAX_ROWS:
-        carried = F.broadcast(carried)
-    with_prior = (local.join(carried, "_bucket")
+    local = ranged.withColumn("_local_max", F.max("created_at").over(inside))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_range").agg(F.max("created_at").alias("_range_max"))
+               .withColumn("_carried", F.max("_range_max").over(earlier))
+               .select("_range", "_carried"))
+    with_prior = (local.join(bounded_broadcast(carried), "_range")
                   .withColumn("prior_max", F.greatest("_local_max", "_carried")))
     # Wall-clock difference of two zone-less times: no session time zone enters.
     lag = F.col("prior_max") - F.col("created_at")
@@ -225,6 +215,40 @@ def client_balances_rub(balances: DataFrame, accounts: DataFrame, rates: DataFra
                  F.count_if(F.col("_bal").isNotNull() & value.isNull()).alias("unpriced_accounts")))
 
 
+def _account_months(valued_tx: DataFrame) -> DataFrame:
+    """Per (account, month): transactions sent and received, and their rouble value."""
+    month = month_of(F.col("created_at"))
+    sides = valued_tx.select(month.alias("month"), F.explode(F.array(
+        F.struct(F.col("from_account_id").alias("account_id"), F.lit(True).alias("sent"),
+                 F.col("amount_rub").alias("v")),
+        F.struct(F.col("to_account_id").alias("account_id"), F.lit(False).alias("sent"),
+                 F.col("amount_rub").alias("v")))).alias("s")).select("month", "s.*")
+    return (sides.where(F.col("account_id").isNotNull())
+            .groupBy("account_id", "month")
+            .agg(F.count_if(F.col("sent")).alias("sent_count"),
+                 F.count_if(~F.col("sent")).alias("received_count"),
+                 F.sum(F.when(F.col("sent"), F.col("v"))).alias("_sent"),
+                 F.sum(F.when(~F.col("sent"), F.col("v"))).alias("_got")))
+
+
+def branch_turnover_rub(valued_tx: DataFrame, accounts: DataFrame,
+                        branches: DataFrame) -> DataFrame:
+    """Per (branch, month): rouble value sent and received by the branch's accounts.
+
+    ``valued_tx`` is the rouble valuation with endpoints kept
+    (``fx.value_in_roubles``).  Accounts without a branch form a row of their
+    own per month; a branch that is not in ``branches`` has no city.
+    """
+    cities = bounded_broadcast(branches.select(F.col("branch_id").alias("_b"), "city"))
+    return (_account_months(valued_tx)
+            .join(accounts.select("account_id", "branch_id"), "account_id")
+            .groupBy("branch_id", "month")
+            .agg(money_sum(F.col("_sent")).alias("sent_rub"),
+                 money_sum(F.col("_got")).alias("received_rub"))
+            .join(cities, F.col("branch_id") == F.col("_b"), "left")
+            .select("branch_id", "month", "city", "sent_rub", "received_rub"))
+
+
 def monthly_client_activity(valued_tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per (client, month): transactions sent and received and their rouble value.
 
@@ -233,20 +257,8 @@ def monthly_client_activity(valued_tx: DataFrame, accounts: DataFrame) -> DataFr
     only then mapped to owners; a transfer between two accounts of one
     client counts on both sides.
     """
-    month = month_of(F.col("created_at"))
-    sides = valued_tx.select(month.alias("month"), F.explode(F.array(
-        F.struct(F.col("from_account_id").alias("account_id"), F.lit(True).alias("sent"),
-                 F.col("amount_rub").alias("v")),
-        F.struct(F.col("to_account_id").alias("account_id"), F.lit(False).alias("sent"),
-                 F.col("amount_rub").alias("v")))).alias("s")).select("month", "s.*")
-    per_account = (sides.where(F.col("account_id").isNotNull())
-                   .groupBy("account_id", "month")
-                   .agg(F.count_if(F.col("sent")).alias("sent_count"),
-                        F.count_if(~F.col("sent")).alias("received_count"),
-                        F.sum(F.when(F.col("sent"), F.col("v"))).alias("_sent"),
-                        F.sum(F.when(~F.col("sent"), F.col("v"))).alias("_got")))
     owners = accounts.where(F.col("client_id").isNotNull()).select("account_id", "client_id")
-    return (per_account.join(owners, "account_id")
+    return (_account_months(valued_tx).join(owners, "account_id")
             .groupBy("client_id", "month")
             .agg(F.sum("sent_count").cast("bigint").alias("sent_count"),
                  F.sum("received_count").cast("bigint").alias("received_count"),
@@ -254,6 +266,61 @@ def monthly_client_activity(valued_tx: DataFrame, accounts: DataFrame) -> DataFr
                  money_sum(F.col("_got")).alias("received_rub")))
 
 
+def turnover_cube(valued_tx: DataFrame, accounts: DataFrame, branches: DataFrame,
+                  products: DataFrame) -> DataFrame:
+    """Rouble turnover by month, city, product and type, with all sixteen sets of subtotals.
+
+    ``valued_tx`` is the rouble valuation with endpoints kept
+    (``fx.value_in_roubles``).  City and product are those of the sending
+    account or, where that is unknown, of the receiving one.  Transactions that
+    need their receiver are summed per receiver first, so that a busy one meets
+    the accounts as a few rows.  ``level`` has a bit for each dimension that is
+    totalled (8 month, 4 city, 2 product, 1 type), which tells totals from
+    unknown values.
+    """
+    cities = bounded_broadcast(branches.select("branch_id", "city"))
+    names = bounded_broadcast(products.select("product_id", "product_name"))
+    places = (accounts.join(cities, "branch_id", "left").join(names, "product_id", "left")
+              .select("account_id", F.struct("city", "product_name").alias("place")))
+    rows = valued_tx.select("tx_id", "from_account_id", "to_account_id", "tx_type", "amount_rub",
+                            month_of(F.col("created_at")).alias("month"))
+    totals = [F.sum("tx_count").alias("tx_count"), F.sum("value").alias("value")]
+    by_sender = (left_join_nullable(rows, places.withColumnRenamed("account_id", "_f"),
+                                    "from_account_id", "_f")
+                 .groupBy(F.when(F.col("_f").isNull(), F.col("to_account_id")).alias("receiver"),
+                          F.col("place").alias("sent_from"), "month", "tx_type")
+                 .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("amount_rub").alias("value")))
+    placed = (left_join_nullable(by_sender, places.withColumnRenamed("account_id", "_t"),
+                                 "receiver", "_t")
+              .withColumn("place", F.coalesce("sent_from", "place"))
+              .groupBy("month", "place.city", "place.product_name", "tx_type").agg(*totals))
+    return (placed.cube("month", "city", "product_name", "tx_type")
+            .agg(F.grouping_id().cast("int").alias("level"), *totals)
+            .select("level", "month", "city", "product_name", "tx_type", "tx_count",
+                    F.col("value").cast(MONEY_SUM).alias("amount_rub_total")))
+
+
+def unusual_amounts(tx: DataFrame, least_history: int = 5, times: int = 10) -> DataFrame:
+    """Transactions above ``times`` the mean of what their account had sent before.
+
+    Only positive amounts with a sender and a time count.  An account needs
+    ``least_history`` earlier transactions.  The comparison is exact: amount x
+    count > times x sum.  Counts and sums run per (account, hour) and are
+    carried on, so a busy sender is spread over tasks.
+    """
+    sent = (dedupe_transactions(tx, ["from_account_id", "amount", "created_at"])
+            .where((F.col("amount") > 0) & F.col("from_account_id").isNotNull()
+                   & F.col("created_at").isNotNull())
+            .withColumnRenamed("from_account_id", "account_id"))
+    numbered = number_in_order(sent, "account_id", hour_number(F.col("created_at")),
+                               [F.col("created_at").asc(), F.col("tx_id").asc()], value="amount")
+    count, total = F.col("history_count"), F.col("running_total") - F.col("amount")
+    return (numbered.withColumn("history_count", (F.col("row_num") - 1).cast("bigint"))
+            .where((count >= least_history) & (F.col("amount") * count > total * times))
+            .select("tx_id", "account_id", "created_at", "amount", "history_count",
+                    round_money(total / count).alias("usual_amount")))
+
+
 def counterparty_concentration(tx: DataFrame) -> DataFrame:
     """Per receiving account: senders, total received and the largest sender's share.
 

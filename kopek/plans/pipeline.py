@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     from kopek.session import build_session
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     daily_bank_refresh(spark, args.tables, args.as_of, raise_on_failure=True).show()
 
 

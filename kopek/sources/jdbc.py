@@ -17,8 +17,10 @@ def jdbc_extract(spark: SparkSession, url: str, table: str, column: str,
     bounds are still read exactly once.  Columns are cast to the declared
     transaction types so decimals keep two places and times stay wall-clock.
     """
-    df = spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
-                         numPartitions=num_partitions, properties=properties or {})
+    # Without the option, times would pass through the JVM's own time zone.
+    df = spark.read.option("preferTimestampNTZ", "true").jdbc(
+        url, table, column=column, lowerBound=lower, upperBound=upper,
+        numPartitions=num_partitions, properties=properties or {})
     declared = schemas.TABLES.get(table)
     if declared is None:
         return df
@@ -31,7 +33,8 @@ def jdbc_load(df: DataFrame, url: str, table: str, properties: dict | None = Non
 
     ``truncate`` empties the table instead of dropping and recreating it, so
     its declared columns and key survive; rows go in batches of
-    ``batch_size``, one connection per task.
+    ``batch_size``, one connection per task.  A load that fails leaves the
+    table partly filled: repeat it, or load a staging table and swap the two.
     """
     (df.write.mode("overwrite")
      .option("truncate", "true")

@@ -6,10 +6,11 @@ that is unset it is ``<spark.checkpoint.dir>/warehouse``.
 
 Publishing never overwrites data that readers or the same job read: every
 version of a table is written completely to a folder of its own, and only
-then is one row appended to the table's publish log.  Readers follow the log
+then is it entered in the warehouse's publish log.  Readers follow the log
 to the newest complete version, so they see either the previous version or
 the new one, never a partial or empty table, and a failed write leaves the
-previous version published.
+previous version published.  Tables that must change together are entered in
+one file of the log, which appears whole or not at all.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kopek.session import checkpoint_dir
 
 LOG_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
@@ -41,8 +44,8 @@ def warehouse_root(spark: SparkSession) -> str:
     return root
 
 
-def _log_path(root: str, name: str) -> str:
-    return os.path.join(root, name, "_publish_log")
+def _log_path(root: str) -> str:
+    return os.path.join(root, "publish_log")
 
 
 def new_version_id() -> str:
@@ -51,19 +54,21 @@ def new_version_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _published_entry(spark: SparkSession, root: str, name: str):
+def published_entry(spark: SparkSession, root: str, name: str) -> Row | None:
+    """The newest log entry of ``name``, or None when nothing is published."""
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root, name))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return log.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
+    return (log.where(F.col("table_name") == name)
+            .orderBy(F.col("published_at").desc(), F.col("version").desc()).first())
 
 
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the currently published version of ``name``, or None."""
-    entry = _published_entry(spark, root, name)
+    entry = published_entry(spark, root, name)
     return entry["path"] if entry else None
 
 
@@ -97,13 +102,20 @@ def write_version(df: DataFrame, root: str, name: str,
     return path
 
 
+def publish_together(spark: SparkSession, root: str, paths: dict[str, str],
+                     row_count: int | None = None, note: str | None = None) -> None:
+    """Point readers of all named tables at their complete versions in one step."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = spark.createDataFrame(
+        [(name, os.path.basename(path), path, now, row_count, note)
+         for name, path in paths.items()], LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(_log_path(root))
+
+
 def publish(spark: SparkSession, root: str, name: str, path: str,
             row_count: int | None = None, note: str | None = None) -> None:
     """Point readers of ``name`` at the complete version in ``path``."""
-    entry = spark.createDataFrame(
-        [(os.path.basename(path), path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-          row_count, note)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root, name))
+    publish_together(spark, root, {name: path}, row_count, note)
 
 
 def publish_version(spark: SparkSession, df: DataFrame, root: str, name: str,
@@ -133,15 +145,14 @@ def reset_tables(spark: SparkSession, root: str, names: list[str],
                  keys: dict[str, str]) -> DataFrame:
     """Empty the named tables together and restart their keys; report each table.
 
-    Empty versions of all tables are written first and only then published,
-    so a failure while writing leaves every table as it was.  Returns
+    Empty versions of all tables are written first and then published in one
+    step, so a failure at any point leaves every table as it was.  Returns
     table_name, row_count (0) and next_id, the key the next inserted row gets
     (one more than the largest stored key, so 1 after a reset).
     """
-    empty_paths = [write_version(spark.createDataFrame([], schemas_by_name[n]), root, n)
-                   for n in names]
-    for name, path in zip(names, empty_paths):
-        publish(spark, root, name, path, row_count=0, note="reset")
+    empty = {n: write_version(spark.createDataFrame([], schemas_by_name[n]), root, n)
+             for n in names}
+    publish_together(spark, root, empty, row_count=0, note="reset")
     rows = []
     for name in names:
         table = read_published(spark, root, name, schemas_by_name[name])

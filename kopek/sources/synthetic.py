@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 
 from kopek import schemas
 from kopek.functions.money import latest_opening_date, shift_date
+from kopek.operators.common import left_join_nullable
 from kopek.operators.maintenance import assign_surrogate_keys
 
 # Product catalogue: name and yearly interest rate in percent.
 PRODUCTS = [
-    ("Classic Debit", "0.00"),
-    ("Gold Credit", "19.90"),
-    ("Premium Multi", "5.00"),
-    ("Savings", "12.50"),
+    ("Everyday account", "0.10"),
+    ("Travel card", "0.00"),
+    ("Term deposit, one year", "14.25"),
+    ("Overdraft line", "24.50"),
 ]
 
 # Transaction types and their weights out of 100.
@@ -157,12 +158,10 @@ def generate_transactions(spark: SparkSession, accounts: DataFrame, n: int, seed
         F.when(F.col("tx_type") != "cash_withdrawal",
                F.when(F.col("tx_type") == "cash_deposit", F.col("_s")).otherwise(F.col("_r")))
         .alias("to_account_id"))
-    opened = accounts.select("account_id", "opened_at")
-    joined = (with_ends
-              .join(opened.withColumnRenamed("account_id", "from_account_id")
-                    .withColumnRenamed("opened_at", "_of"), "from_account_id", "left")
-              .join(opened.withColumnRenamed("account_id", "to_account_id")
-                    .withColumnRenamed("opened_at", "_ot"), "to_account_id", "left"))
+    senders = accounts.select(F.col("account_id").alias("_f"), F.col("opened_at").alias("_of"))
+    receivers = accounts.select(F.col("account_id").alias("_t"), F.col("opened_at").alias("_ot"))
+    joined = left_join_nullable(left_join_nullable(with_ends, senders, "from_account_id", "_f"),
+                                receivers, "to_account_id", "_t")
     # Zone-less arithmetic: midnight of the later opening day plus a share of
     # the seconds up to midnight of the run date.
     start_day = latest_opening_date(F.col("_of"), F.col("_ot"))

@@ -54,13 +54,6 @@ def scan_table(spark: SparkSession, base_dir: str, name: str,
     return df
 
 
-def read_bank_tables(spark: SparkSession, base_dir: str,
-                     names: list[str] | None = None) -> dict[str, DataFrame]:
-    """All (or the named) bank tables of one folder, keyed by table name."""
-    names = names or [n for n in schemas.TABLES if n != "dm_transactions_rub"]
-    return {name: scan_table(spark, base_dir, name) for name in names}
-
-
 def register_table_view(spark: SparkSession, base_dir: str, name: str) -> None:
     """Name a stored table in the session as a view over its files.
 

@@ -5,6 +5,10 @@ overwrites only that folder, so a micro-batch that is replayed after a
 failure replaces its own output instead of adding to it.  Progress and
 operator state live in the query's checkpoint folder, so a stopped query
 restarted on the same checkpoint continues where it stopped.
+
+A sink that keeps rows current, such as balances, stores what each micro-batch
+changed, and now and then a snapshot of all current rows.  Readers take the
+newest snapshot and the changes since.
 """
 
 from __future__ import annotations
@@ -15,7 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kopek.sources import storage
+
 BATCH_COL = "batch"
+#: Micro-batches between two snapshots of a sink that keeps rows current.
+SNAPSHOT_EVERY = 50
+
+
+def _status(spark: SparkSession, path: str):
+    """The file or folder at ``path`` on whatever file system that names; None if missing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place) if files.exists(place) else None
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -28,7 +43,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    status = _status(spark, path)
+    if status is not None and status.isFile():
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -40,22 +56,14 @@ def write_batch(df: DataFrame, sink: str, batch_id: int, part: str | None = None
     df.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH_COL}={batch_id}"))
 
 
-def read_batches(spark: SparkSession, sink: str, schema: T.StructType | None = None,
+def read_batches(spark: SparkSession, sink: str, schema: T.StructType,
                  part: str | None = None) -> DataFrame | None:
-    """All micro-batch outputs of a sink, with the ``batch`` number; None if empty."""
+    """All micro-batch outputs of a sink, with the ``batch`` number; None if there is none yet."""
     folder = os.path.join(sink, part) if part else sink
-    if not os.path.isdir(folder) and "://" not in folder:
+    if _status(spark, folder) is None:
         return None
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(
-                list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]))
-        return reader.parquet(folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    numbered = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    return spark.read.schema(numbered).parquet(folder)
 
 
 def latest_per_key(batches: DataFrame, key: list[str]) -> DataFrame:
@@ -66,6 +74,29 @@ def latest_per_key(batches: DataFrame, key: list[str]) -> DataFrame:
             .select(*key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
+def read_current(spark: SparkSession, sink: str, schema: T.StructType,
+                 key: list[str]) -> DataFrame | None:
+    """The current row of every key: the newest snapshot, overridden by later changes."""
+    changes = read_batches(spark, sink, schema, part="changes")
+    snapshot = storage.published_entry(spark, sink, "snapshot")
+    if snapshot is not None:
+        upto = int(snapshot["note"])
+        changes = changes.where(F.col(BATCH_COL) > upto).unionByName(
+            spark.read.schema(schema).parquet(snapshot["path"])
+            .withColumn(BATCH_COL, F.lit(upto).cast("bigint")))
+    return None if changes is None else latest_per_key(changes, key)
+
+
+def write_changes(df: DataFrame, sink: str, batch_id: int, schema: T.StructType, key: list[str],
+                  snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Write the rows that a micro-batch changed, and a snapshot when one is due."""
+    write_batch(df, sink, batch_id, part="changes")
+    if (batch_id + 1) % snapshot_every == 0:
+        spark = df.sparkSession
+        path = storage.write_version(read_current(spark, sink, schema, key), sink, "snapshot")
+        storage.publish(spark, sink, "snapshot", path, note=str(batch_id))
+
+
 def run_until_caught_up(writer, checkpoint: str, every: str | None = None):
     """Start the query on its checkpoint.
 

@@ -30,8 +30,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kopek import schemas
 from kopek.operators import fx, ledger
 from kopek.schemas import MONEY_SUM
-from kopek.streaming.common import (BATCH_COL, latest_per_key, read_batches, read_stream,
-                                    run_until_caught_up, write_batch)
+from kopek.streaming.common import (BATCH_COL, SNAPSHOT_EVERY, read_batches, read_current,
+                                    read_stream, run_until_caught_up, write_batch, write_changes)
 
 
 # -- rouble mart -------------------------------------------------------------------
@@ -40,14 +40,13 @@ def stream_fx_mart(spark: SparkSession, tx_source: str, accounts: DataFrame,
                    rates: DataFrame, sink: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, every: str | None = None):
     """Append each new transaction, valued in roubles, to the mart sink."""
-    fx.require_rates(rates)
-    fresh = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS,
-                        max_files_per_trigger).dropDuplicates(["tx_id"])
+    stream = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS, max_files_per_trigger)
+    mart = fx.fx_mart_daily(stream, accounts, rates)
 
-    def value_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fx.fx_mart_daily(batch, accounts, rates), sink, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, sink, batch_id)
 
-    return run_until_caught_up(fresh.writeStream.foreachBatch(value_batch), checkpoint, every)
+    return run_until_caught_up(mart.writeStream.foreachBatch(append), checkpoint, every)
 
 
 def read_stream_mart(spark: SparkSession, sink: str) -> DataFrame:
@@ -65,7 +64,8 @@ TURNOVER = T.StructType([
 
 def stream_daily_turnover(spark: SparkSession, tx_source: str, accounts: DataFrame,
                           rates: DataFrame, sink: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, every: str | None = None):
+                          max_files_per_trigger: int | None = None, every: str | None = None,
+                          snapshot_every: int = SNAPSHOT_EVERY):
     """Keep (day, tx_type) rouble totals current; each micro-batch writes the changed days."""
     stream = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS, max_files_per_trigger)
     valued = fx.value_in_roubles(stream, accounts, rates)
@@ -74,7 +74,7 @@ def stream_daily_turnover(spark: SparkSession, tx_source: str, accounts: DataFra
                    F.sum("amount_rub").cast(MONEY_SUM).alias("amount_rub_total")))
 
     def write_changed(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        write_changes(batch, sink, batch_id, TURNOVER, ["day", "tx_type"], snapshot_every)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_changed)
     return run_until_caught_up(writer, checkpoint, every)
@@ -82,7 +82,7 @@ def stream_daily_turnover(spark: SparkSession, tx_source: str, accounts: DataFra
 
 def read_daily_turnover(spark: SparkSession, sink: str) -> DataFrame:
     """Current totals: each (day, tx_type) as last written."""
-    return latest_per_key(read_batches(spark, sink, TURNOVER), ["day", "tx_type"])
+    return read_current(spark, sink, TURNOVER, ["day", "tx_type"])
 
 
 # -- balances --------------------------------------------------------------------------
@@ -94,7 +94,7 @@ BALANCE_DELTAS = T.StructType([
 
 def stream_balances(spark: SparkSession, tx_source: str, accounts: DataFrame, sink: str,
                     checkpoint: str, max_files_per_trigger: int | None = None,
-                    every: str | None = None):
+                    every: str | None = None, snapshot_every: int = SNAPSHOT_EVERY):
     """Keep balances current: opening balance plus the summed legs of each account.
 
     Legs are summed per account in the state store (update mode); each
@@ -109,7 +109,7 @@ def stream_balances(spark: SparkSession, tx_source: str, accounts: DataFrame, si
         changed = batch.join(opening, "account_id").select(
             "account_id", "delta",
             (F.col("balance") + F.col("delta")).cast(MONEY_SUM).alias("balance"))
-        write_batch(changed, sink, batch_id)
+        write_changes(changed, sink, batch_id, BALANCE_DELTAS, ["account_id"], snapshot_every)
 
     writer = deltas.writeStream.outputMode("update").foreachBatch(write_changed)
     return run_until_caught_up(writer, checkpoint, every)
@@ -117,11 +117,10 @@ def stream_balances(spark: SparkSession, tx_source: str, accounts: DataFrame, si
 
 def read_balances(spark: SparkSession, sink: str, accounts: DataFrame) -> DataFrame:
     """Current balance of every account; accounts without legs keep their opening balance."""
-    batches = read_batches(spark, sink, BALANCE_DELTAS)
+    latest = read_current(spark, sink, BALANCE_DELTAS, ["account_id"])
     opening = accounts.select("account_id", F.col("balance").cast(MONEY_SUM).alias("_open"))
-    if batches is None:
+    if latest is None:
         return opening.select("account_id", F.col("_open").alias("balance"))
-    latest = latest_per_key(batches, ["account_id"])
     return (opening.join(latest, "account_id", "left")
             .select("account_id",
                     F.when(F.col("delta").isNull(), F.col("_open"))
@@ -202,24 +201,17 @@ def _replay_account(key, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one account's new calls in seq order to the balance kept in state."""
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    client, number = key
-    keyless = client is None or number is None or pd.isna(client)
     balance = None
-    if not keyless and state.exists:
+    if state.exists:
         (stored,) = state.get
         balance = None if stored is None else int(stored)
     statuses, after = [], []
     for op, cents in zip(pdf["op"].tolist(), pdf["amount_cents"].tolist()):
-        if keyless:
-            statuses.append("no_account")
-            after.append(None)
-            continue
         amount = None if pd.isna(cents) else int(cents)
         status, balance = ledger.ledger_step(balance, op, amount)
         statuses.append(status)
         after.append(balance)
-    if not keyless:
-        state.update((balance,))
+    state.update((balance,))
     yield pd.DataFrame({
         "seq": pdf["seq"], "client_id": pdf["client_id"].astype("Int64"),
         "account_number": pdf["account_number"], "op": pdf["op"], "amount": pdf["amount"],
@@ -231,10 +223,15 @@ def stream_ledger(spark: SparkSession, ops_source: str, sink: str, checkpoint: s
     """Replay ledger calls as they stream in, one account's balance per state entry.
 
     The calls must arrive in seq order across micro-batches; within a
-    micro-batch each account's calls are sorted by seq before replay.
+    micro-batch each account's calls are sorted by seq before replay.  Calls
+    without a client or number are answered at once and never grouped.
     """
     stream = read_stream(spark, ops_source, schemas.LEDGER_OPS, max_files_per_trigger)
-    prepared = stream.withColumn("amount_cents", (F.col("amount") * 100).cast("bigint"))
+    keyless = F.col("client_id").isNull() | F.col("account_number").isNull()
+    answered = stream.where(keyless).select(
+        "seq", "client_id", "account_number", "op", "amount", F.lit("no_account").alias("status"),
+        F.lit(None).cast("bigint").alias("balance_cents"))
+    prepared = stream.where(~keyless).withColumn("amount_cents", (F.col("amount") * 100).cast("bigint"))
     replayed = (prepared.groupBy("client_id", "account_number")
                 .applyInPandasWithState(_replay_account, LEDGER_OUT, LEDGER_STATE,
                                         "append", GroupStateTimeout.NoTimeout))
@@ -242,7 +239,7 @@ def stream_ledger(spark: SparkSession, ops_source: str, sink: str, checkpoint: s
     def write_results(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink, batch_id)
 
-    writer = replayed.writeStream.outputMode("append").foreachBatch(write_results)
+    writer = replayed.unionByName(answered).writeStream.outputMode("append").foreachBatch(write_results)
     return run_until_caught_up(writer, checkpoint, every)
 
 

@@ -109,3 +109,16 @@ def test_active_accounts_keep_days_without_accounts(spark):
                                BANK_TRANSACTIONS)
     got = {r.day: r.active_accounts for r in approx.approx_active_accounts_daily(tx).collect()}
     assert got == {dt.date(2024, 1, 1): 3.0, dt.date(2024, 1, 2): 0.0}
+
+
+def test_active_accounts_on_small_and_large_days(spark):
+    from pyspark.sql import functions as F
+    from kopek.operators import approx
+    large = spark.range(50_000).select(F.lit(1).alias("day"), "id")
+    tx = large.union(spark.range(20).select(F.lit(2), "id")).select(
+        F.make_timestamp_ntz(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0))
+        .alias("created_at"), F.col("id").alias("from_account_id"),
+        F.lit(None).cast("bigint").alias("to_account_id"))
+    got = {r.day.day: r.active_accounts for r in approx.approx_active_accounts_daily(tx).collect()}
+    assert got[2] == 20
+    assert abs(got[1] - 50_000) <= 2_500

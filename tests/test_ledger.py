@@ -107,7 +107,7 @@ def test_guarded_ledger(spark):
 def test_late_transactions_with_uneven_ids_and_small_ranges(spark):
     from kopek.operators import reports
     ts = dt.datetime
-    # Ids are clustered with a large gap; ranges of two rows force many buckets.
+    # Ids are clustered with a large gap; the few rows fall into several ranges.
     rows = [(1, ts(2024, 1, 1, 10)), (2, ts(2024, 1, 1, 12)), (3, ts(2024, 1, 1, 10, 30)),
             (4, None), (1000, ts(2024, 1, 1, 11)), (1001, ts(2024, 1, 2)),
             (1002, ts(2024, 1, 1, 22, 59, 59)), (1002, ts(2024, 1, 1, 22, 59, 59)),
@@ -115,7 +115,7 @@ def test_late_transactions_with_uneven_ids_and_small_ranges(spark):
     tx = spark.createDataFrame([(i, 1, 2, D("1.00"), "transfer", t) for i, t in rows],
                                BANK_TRANSACTIONS)
     got = {r.tx_id: (r.prior_max, r.lag_seconds)
-           for r in reports.late_transactions(tx, rows_per_bucket=2).collect()}
+           for r in reports.late_transactions(tx, partitions=4).collect()}
     # A lag of exactly one hour (ids 1000 and 900000) does not exceed the threshold.
     assert got == {3: (ts(2024, 1, 1, 12), 5400), 1002: (ts(2024, 1, 2), 3601)}
 
@@ -129,3 +129,12 @@ def test_guarded_ledger_small_example(spark):
     got = [(r.seq, r.status, r.balance_after)
            for r in ledger.guarded_ledger(ops).orderBy("seq").collect()]
     assert got == [(1, "ok", D("0.00")), (2, "ok", D("50000.00")), (3, "ok", D("27000.00"))]
+
+
+def test_unknown_call_keeps_the_balance_in_a_later_seq_range(spark):
+    ops = spark.createDataFrame([(1, 7, "A", "open", None), (2, 7, "A", "deposit", D("10.00")),
+                                 (11, 7, "A", None, None)], LEDGER_OPS)
+    results = ledger.guarded_ledger(ops, seq_bucket=10)
+    assert {r.seq: r.balance_after for r in results.collect()}[11] == D("10.00")
+    summary = ledger.ledger_account_summary(results).first()
+    assert (summary.calls, summary.unknown_op, summary.final_balance) == (3, 1, D("10.00"))

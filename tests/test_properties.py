@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -33,13 +34,13 @@ def _replay(calls):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(calls=CALLS)
-def test_guarded_ledger_matches_plain_replay(spark, calls):
+@given(calls=CALLS, seq_bucket=st.sampled_from([1, 3, 10, 1_000_000]))
+def test_guarded_ledger_matches_plain_replay(spark, calls, seq_bucket):
     rows = [(seq, client, number, op, None if cents is None else Decimal(cents) / 100)
             for seq, (client, number, op, cents) in enumerate(calls, start=1)]
     df = spark.createDataFrame(rows, LEDGER_OPS)
     got = sorted((r.seq, r.status, None if r.balance_after is None else int(r.balance_after * 100))
-                 for r in ledger.guarded_ledger(df, partitions=3).collect())
+                 for r in ledger.guarded_ledger(df, 3, seq_bucket).collect())
     assert got == _replay(calls)
 
 
@@ -52,7 +53,7 @@ def test_account_pairing_plans_have_no_nested_loop(spark, sf0001):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
 
 
-def test_salted_left_join_equals_plain_left_join(spark):
+def test_left_join_with_missing_keys_equals_plain_left_join(spark):
     from compare import spark_rows
     from kopek.operators.common import left_join_nullable
     # Many rows without a key, repeated rows and a key with no partner.
@@ -61,7 +62,24 @@ def test_salted_left_join_equals_plain_left_join(spark):
         "id bigint, k bigint")
     right = spark.createDataFrame([(k, f"v{k}") for k in range(7)], "rk bigint, v string")
     plain = left.join(right, left["k"] == right["rk"], "left")
-    assert spark_rows(left_join_nullable(left, right, "k", "rk")) == spark_rows(plain)
+    joined = left_join_nullable(left, right, "k", "rk")
+    assert spark_rows(joined) == spark_rows(plain)
+    # Rows are dealt by the stand-in key, so those without a key spread.
+    shuffled = left_join_nullable(left, right.hint("merge"), "k", "rk")
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_spread_key" in plan
+
+
+def test_hot_account_is_numbered_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+    from kopek.operators.ordered import number_in_order
+    rows = spark.createDataFrame([(1, i) for i in range(1000)], "account int, id long")
+    known = spark.createDataFrame([(1,)], "account int").hint("merge")
+    numbered = number_in_order(rows.join(known, "account"), "account", F.floor(F.col("id") / 10),
+                               [F.col("id").asc()])
+    assert numbered.where(F.col("row_num") != F.col("id") + 1).count() == 0
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(account#\d+, _bucket#\d+L, \d+\), REPARTITION", plan)
 
 
 def test_mart_reconciles_with_its_source(spark, sf001):

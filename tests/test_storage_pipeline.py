@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+import kopek
 from compare import spark_rows
 from kopek import jobs, schemas
 from kopek.operators import analytics, fx, maintenance, quality
@@ -195,3 +198,42 @@ def test_command_line_writes_a_job_result(spark, sf0001, capsys):
     out = os.path.join(tempfile.mkdtemp(prefix="kopek-cli-"), "top")
     assert main(["top_senders", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_gate_job_ends_with_an_error_status(sf0001, capsys):
+    from kopek.__main__ import main
+    assert main(["dq_gate", sf0001]) == 1
+    assert "violations" in capsys.readouterr().out
+
+
+def test_reset_that_fails_midway_leaves_all_tables_full(spark, sf0001, monkeypatch):
+    root, names = _fresh_root(), ["branches", "products", "accounts"]
+    sizes = {n: storage.publish_version(spark, scan_table(spark, sf0001, n), root, n).count()
+             for n in names}
+    write = storage.write_version
+
+    def fail_at_last(df, root, name, *rest):
+        if name == names[-1]:
+            raise OSError("disk full")
+        return write(df, root, name, *rest)
+
+    monkeypatch.setattr(storage, "write_version", fail_at_last)
+    with pytest.raises(OSError):
+        storage.reset_tables(spark, root, names, schemas.TABLES, schemas.PRIMARY_KEYS)
+    assert {n: storage.read_published(spark, root, n).count() for n in names} == sizes
+    monkeypatch.undo()
+    storage.reset_tables(spark, root, names, schemas.TABLES, schemas.PRIMARY_KEYS)
+    assert {storage.read_published(spark, root, n).count() for n in names} == {0}
+
+
+def test_submitted_settings_survive(tmp_path):
+    code = ("from kopek import build_session; s = build_session(); "
+            "print(s.sparkContext.master, s.conf.get('spark.sql.shuffle.partitions'), "
+            "s.conf.get('spark.sql.files.maxPartitionBytes'), s.conf.get('spark.sql.ansi.enabled'))")
+    submitted = ("--master local[3] --conf spark.ui.enabled=false --conf "
+                 "spark.sql.shuffle.partitions=13 --conf spark.sql.files.maxPartitionBytes=7m "
+                 "pyspark-shell")
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True,
+                           env=os.environ | {"PYSPARK_SUBMIT_ARGS": submitted, "PYTHONPATH":
+                                             os.path.dirname(os.path.dirname(kopek.__file__))})
+    assert found.stdout.split()[-4:] == ["local[3]", "13", "7m", "true"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import shutil
 import tempfile
 
@@ -74,7 +75,7 @@ def test_stream_mart_restart(spark, tables):
 def test_stream_turnover_restart(spark, tables):
     tx, accounts, rates = tables["bank_transactions"], tables["accounts"], tables["currency_rates"]
     sink = _run_in_two_stages(spark, tx, "tx_id", lambda s, k, c: streams.stream_daily_turnover(
-        spark, s, accounts, rates, k, c, max_files_per_trigger=1))
+        spark, s, accounts, rates, k, c, max_files_per_trigger=1, snapshot_every=2))
     want = reports.daily_turnover_rub(fx.fx_mart_daily(tx, accounts, rates))
     assert spark_rows(streams.read_daily_turnover(spark, sink)) == spark_rows(want)
 
@@ -82,9 +83,13 @@ def test_stream_turnover_restart(spark, tables):
 def test_stream_balances_restart(spark, tables):
     tx, accounts = tables["bank_transactions"], tables["accounts"]
     sink = _run_in_two_stages(spark, tx, "tx_id", lambda s, k, c: streams.stream_balances(
-        spark, s, accounts, k, c, max_files_per_trigger=1))
+        spark, s, accounts, k, c, max_files_per_trigger=1, snapshot_every=2))
     want = ledger.apply_balances(accounts, tx)
-    assert spark_rows(streams.read_balances(spark, sink, accounts)) == spark_rows(want)
+    current = streams.read_balances(spark, sink, accounts)
+    assert spark_rows(current) == spark_rows(want)
+    # Five micro-batches: the second snapshot covers the first four.
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch#\d+L > 3", plan)
 
 
 def test_stream_quality_counts_restart(spark, tables):
