@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from kopek.llm.words import without_rows
 from kopek.operators.common import bounded_broadcast
-from kopek.operators.graph import connected_components
+from kopek.operators.graph import SALTS, connected_components
 from kopek.session import checkpoint_dir
 
 #: Children of a node of the Gray-order tree.
@@ -204,11 +204,14 @@ def _grouped(documents: DataFrame, shingle: int, max_bits: int, id_col: str,
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     distinct = rows.groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
     found = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    member = (distinct.join(found, F.col("fingerprint") == F.col("vertex"), "left")
-              .select("fingerprint", "first",
-                      F.coalesce("component", "fingerprint").alias("component")))
-    first = member.groupBy("component").agg(F.min("first").alias("first"))
-    of = member.drop("first").join(first, "component").select("fingerprint", "first")
+    linked = distinct.join(found.withColumnRenamed("vertex", "fingerprint"), "fingerprint")
+    alone = distinct.join(found, F.col("fingerprint") == F.col("vertex"), "left_anti")
+    # Fingerprints of one large group are spread over partitions; its first row is repeated.
+    first = (linked.groupBy("component").agg(F.min("first").alias("first"))
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salt = F.pmod(F.xxhash64("fingerprint"), F.lit(SALTS)).cast("int")
+    of = (linked.drop("first").withColumn("salt", salt).join(first, ["component", "salt"])
+          .select("fingerprint", "first").unionByName(alone.select("fingerprint", "first")))
     return rows.join(of, "fingerprint")
 
 
