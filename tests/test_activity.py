@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
+from kopek import jobs
 from kopek.operators import analytics, reports
 from kopek.schemas import TABLES
+from kopek.sources.tables import scan_table
 
 D, TS = Decimal, dt.datetime
 
@@ -138,3 +141,28 @@ def test_unusual_amounts_compare_with_earlier_ones(spark):
     assert reports.unusual_amounts(tx).collect() == []
     got = reports.unusual_amounts(tx.where("tx_id <> 6")).collect()
     assert [(r.tx_id, r.history_count, r.usual_amount) for r in got] == [(7, 5, D("1.00"))]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_stored_activity_matches_a_plain_sort(spark, sf0001, zone):
+    """Numbers, first and last transactions against sorted Python lists, in any session zone."""
+    accounts = {r.account_id for r in scan_table(spark, sf0001, "accounts").collect()}
+    history = defaultdict(set)
+    for r in scan_table(spark, sf0001, "bank_transactions").collect():
+        for account in {r.from_account_id, r.to_account_id} & accounts:
+            history[account].add((r.created_at is None, r.created_at or dt.datetime.min, r.tx_id))
+    ordered = {account: [tx_id for *_, tx_id in sorted(rows)] for account, rows in history.items()}
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        ranked = {(r.account_id, r.row_num): r.tx_id
+                  for r in jobs.rank_account_transactions(spark, sf0001).collect()}
+        first = {r.account_id: r.tx_id
+                 for r in jobs.first_transaction_per_account(spark, sf0001).collect()}
+        last = {r.account_id: (r.created_at, r.tx_id)
+                for r in jobs.last_transaction_per_account(spark, sf0001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ranked == {(account, i): tx_id for account, ids in ordered.items()
+                      for i, tx_id in enumerate(ids, 1)}
+    assert first == {account: ids[0] for account, ids in ordered.items()}
+    assert last == {account: max(row[1:] for row in rows) for account, rows in history.items()}

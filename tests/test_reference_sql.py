@@ -16,8 +16,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 TIME_SENSITIVE = ["late_transactions", "fallback_rate_usage", "daily_turnover_rub",
-                  "rank_account_transactions", "balance_timeline", "mart_by_month",
-                  "last_transaction_per_account"]
+                  "balance_timeline", "mart_by_month"]
 
 
 @pytest.mark.parametrize("name", TIME_SENSITIVE)
