@@ -41,7 +41,8 @@ MAX_BYTES = 32 << 20
 FREQUENT = 1 << 18
 #: Pairs count as much as this many words drawn from the single-word model.
 PRIOR = 1000.0
-_FLUSH = 1 << 21
+#: N-grams that a task sums at a time, and words that it scores at a time.
+_FLUSH, _SCORED = 1 << 23, 1 << 18
 _END = xxh3_64_intdigest(b"", 7)
 
 
@@ -69,7 +70,9 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(gram, n), summed over some million words at a time."""
     def flush() -> pa.RecordBatch:
-        grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        grams = np.concatenate(waiting)
+        waiting.clear()
+        grams, counts = np.unique(grams, return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)],
                                           names=["gram", "n"])
 
@@ -81,7 +84,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += 2 * len(found[0])
             if size > _FLUSH:
                 yield flush()
-                waiting, size = [], 0
+                size = 0
     if waiting:
         yield flush()
 
@@ -253,7 +256,7 @@ def score(documents: DataFrame, model: LanguageModel, words: DataFrame, id_col:
             for i, text in enumerate(batch.column(2), 1):
                 found.append(ngrams(text.as_py()))
                 size += len(found[-1][0])
-                if size > _FLUSH // 8 or i == batch.num_rows:
+                if size > _SCORED or i == batch.num_rows:
                     yield answer(batch.slice(first, i - first), found)
                     first, found, size = i, [], 0
 
