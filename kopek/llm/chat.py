@@ -12,8 +12,9 @@ A turn is written ``<|role|>text<|end|>``.  Control strings inside roles and
 texts, of this template and of others in use, get a backslash behind their first
 character; taking one away gives the text back exactly.
 
-A conversation is read as a stream of sorted turns; what a task holds of it is
-one window.
+Tokens are counted where the turns lie, so that a very long conversation shares
+that work among tasks.  It is then read as a stream of sorted turns; what a task
+holds of it is one window.
 """
 
 from __future__ import annotations
@@ -124,9 +125,14 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
     and text; repeated turns all count.  A NULL role or text is empty.  Other
     columns are ignored.
     """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = encoder(tokenizer).count
+        for batch in batches:
+            tokens = [count(text.as_py()) + _MARKS for text in batch.column("text")]
+            yield batch.append_column("tokens", pa.array(tokens, pa.int64()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, now, open_ = encoder(tokenizer).count, None, None
-        id_type = None
+        now, open_, id_type = None, None, None
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(
@@ -135,12 +141,12 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
 
         for batch in batches:
             found, id_type = [], batch.column(0).type
-            for conv, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for conv, *turn in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if open_ is None or conv != now:
                     if open_ is not None:
                         found.append((now, open_.window()))
                     now, open_ = conv, _Conversation(budget, history)
-                full = open_.add(_Turn(role, text, count(text) + _MARKS))
+                full = open_.add(_Turn(*turn))
                 if full:
                     found.append((conv, full))
             if found:
@@ -151,9 +157,12 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
     turns = conversations.select(F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                                  F.coalesce(role_col, F.lit("")).alias("role"),
                                  F.coalesce(text_col, F.lit("")).alias("text"))
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text").mapInArrow(run, f"conv_id {kind}, {_WINDOW}"))
+    kind, order = (turns.schema[c].dataType.simpleString() for c in ("conv_id", "turn"))
+    return (turns.mapInArrow(measure, f"conv_id {kind}, turn {order}, role string, text string, "
+                                      "tokens long")
+            .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+            .select("conv_id", "role", "text", "tokens")
+            .mapInArrow(run, f"conv_id {kind}, {_WINDOW}"))
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
