@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek import schemas
-from kopek.operators import (analytics, approx, fx, graph, ledger, maintenance, quality,
+from kopek.operators import (analytics, approx, clients, fx, graph, ledger, maintenance, quality,
                              reports)
 from kopek.plans import pipeline
 from kopek.sources import storage, synthetic
@@ -609,3 +609,16 @@ def fallback_value_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts",
                                 "currency_rates")
     return reports.fallback_value_by_month(fx.value_in_roubles(tx, accounts, rates))
+
+
+def merge_duplicate_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge clients that share an email and move their accounts; store both tables."""
+    holders, accounts = _read(spark, base_dir, "account_holders", "accounts")
+    root = _root(spark)
+    path = storage.write_version(clients.merge_duplicate_clients(holders, accounts), root,
+                                 "merged_clients")
+    merged = spark.read.parquet(path)
+    moved = storage.write_version(clients.reassign_accounts(accounts, merged), root,
+                                  "merged_accounts")
+    storage.publish_together(spark, root, {"merged_clients": path, "merged_accounts": moved})
+    return merged

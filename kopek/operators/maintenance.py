@@ -113,3 +113,36 @@ def monthly_summary(stored: DataFrame) -> DataFrame:
 def distinct_transactions(tx: DataFrame) -> DataFrame:
     """The feed without repeated deliveries, one row per tx_id."""
     return dedupe_transactions(tx)
+
+
+def next_history(history: DataFrame, snapshot: DataFrame, loaded_on: dt.date) -> DataFrame:
+    """The history of accounts after a snapshot (one row per account) is loaded.
+
+    A version lasts from ``valid_from`` until the day ``valid_to``; the current
+    one has none.  An account whose owner, currency or balance changed gets a
+    new version, and one that is missing from the snapshot ends.  A version
+    that began on ``loaded_on`` itself is replaced, as it was never valid for a
+    day.  Snapshots are loaded in the order of their dates.
+    """
+    values = ["client_id", "currency", "balance"]
+    current = history.where(F.col("valid_to").isNull()).alias("old")
+    new = snapshot.select("account_id", "client_id", "currency",
+                          F.col("balance").cast(schemas.MONEY_SUM).alias("balance")).alias("new")
+    same = F.col("old.account_id").isNotNull() & F.col("new.account_id").isNotNull()
+    for c in values:
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    day = F.lit(loaded_on)
+
+    def version(side: str, start: Column, end: Column) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in ["account_id", *values]],
+                        start.alias("valid_from"), end.cast("date").alias("valid_to"))
+
+    stays = version("old", F.col("old.valid_from"), F.when(~same, day))
+    ends = F.col("old.account_id").isNotNull() & (same | (F.col("old.valid_from") < day))
+    begins = F.col("new.account_id").isNotNull() & ~same
+    changed = (current.join(new, F.col("old.account_id") == F.col("new.account_id"), "full")
+               .select(F.explode(F.array_compact(F.array(
+                   F.when(ends, stays), F.when(begins, version("new", day, F.lit(None))))))
+                   .alias("version"))
+               .select("version.*"))
+    return history.where(F.col("valid_to").isNotNull()).unionByName(changed)

@@ -46,6 +46,10 @@ LEDGER_OPS = _struct(("seq", T.LongType()), ("client_id", T.LongType()),
                      ("account_number", T.StringType()), ("op", T.StringType()),
                      ("amount", MONEY))
 
+ACCOUNT_HISTORY = _struct(("account_id", T.LongType()), ("client_id", T.LongType()),
+                          ("currency", T.StringType()), ("balance", MONEY_SUM),
+                          ("valid_from", T.DateType()), ("valid_to", T.DateType()))
+
 DM_TRANSACTIONS_RUB = _struct(("tx_id", T.LongType()), ("created_at", T.TimestampNTZType()),
                               ("tx_type", T.StringType()), ("currency", T.StringType()),
                               ("original_amount", MONEY), ("amount_rub", MONEY))
