@@ -1,48 +1,42 @@
-"""Scoring texts with a word-pair model kept in a log-frequency Bloom filter.
+"""Scoring texts with a word-pair model whose exact counts lie in a table.
 
-All words and word pairs of the training texts are counted exactly.  Counts are
-then rounded down to powers of ``BASE`` and stored in a Bloom filter (after
-Talbot and Osborne, "Smoothed Bloom Filter Language Models", 2007): an n-gram
-whose count has level q is entered q times, together with the numbers 1 to q.  To
-read a count back, membership is probed for 1, 2, ... until a probe fails.  The
-filter never forgets an n-gram; a false answer raises a count by a level, each
-further level being less likely still.
+All words and word pairs of the training texts are counted, and none is left
+out, however large the corpus.  N-grams are hashes of ``GRAM_BITS`` bits; among
+ten billion of them, an unseen one is taken for another once in 200,000 times.
+Ranges of hashes form ``buckets``, and the model is a table with one row per
+bucket that holds the sorted n-grams and their counts.  Nothing that grows with
+the corpus is broadcast or collected.
 
-The filter is broadcast, so its size is bounded by ``MAX_BYTES``.  It holds
-n-grams from a least count on, the smallest that lets them fit; others are
-unseen to the model, which then relies on single words and on smoothing.
+To score texts, some million words at a time become a chunk.  It asks every
+bucket once for the counts of its different n-grams, so a frequent word costs a
+chunk no more than a rare one.  The answers meet again with the chunk's words,
+which travel along as numbers.
 
-N-grams are 63-bit hashes.  Their last bit tells words (0) from pairs (1).
+The last bit of an n-gram tells words (0) from pairs (1).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from kopek.session import checkpoint_dir
 
-BASE = 1.5
-LEVELS = 48
-#: Bits set per entry, and bits of the filter per entry (2% false answers).
-PROBES, BITS = 4, 10
-#: The filter consists of blocks; all bits of an n-gram lie in one.
-BLOCK_BITS = 1 << 19
-MAX_BYTES = 32 << 20
-#: Exact counts that are broadcast: those of the most frequent words.
-FREQUENT = 1 << 18
 #: Pairs count as much as this many words drawn from the single-word model.
 PRIOR = 1000.0
-#: N-grams that a task sums at a time, and words that it scores at a time.
-_FLUSH, _SCORED = 1 << 23, 1 << 18
+#: Bits of an n-gram's hash, its last bit included.
+GRAM_BITS = 52
+#: Buckets per shuffle partition, so that partitions come out even.
+SPREAD = 8
+#: Words that a task sums at a time, and words of a chunk to score.
+_FLUSH, _SCORED = 1 << 22, 1 << 21
 _END = xxh3_64_intdigest(b"", 7)
 
 
@@ -53,226 +47,239 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's words, its end included, and of each word with the one before.
+def _gram(hashes: np.ndarray, is_pair: int) -> np.ndarray:
+    return hashes >> np.uint64(65 - GRAM_BITS) << np.uint64(1) | np.uint64(is_pair)
 
-    Words stand between ASCII white space, A-Z count as a-z.  The first word
-    follows the end of another text.
+
+def word_grams(text: str | None) -> np.ndarray:
+    """Hashes of a text's words, its end included.
+
+    Words stand between ASCII white space, A-Z count as a-z.
     """
     words = (text or "").encode().lower().split()
-    single = np.empty(len(words) + 1, np.uint64)
-    single[:-1] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    single[-1] = _END
-    pairs = _mix(np.roll(single, 1) * np.uint64(3) + single)
-    return single >> np.uint64(2) << np.uint64(1), pairs >> np.uint64(2) << np.uint64(1) | np.uint64(1)
+    grams = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return _gram(np.append(grams, np.uint64(_END)), 0)
+
+
+def pair_grams(words: np.ndarray) -> np.ndarray:
+    """Hashes of each word with the one before, for whole texts in a row.
 
+    The first word of a text follows the end of another.
+    """
+    return _gram(_mix(np.roll(words, 1) * np.uint64(3) + words), 1)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, n), summed over some million words at a time."""
-    def flush() -> pa.RecordBatch:
-        grams = np.concatenate(waiting)
-        waiting.clear()
-        grams, counts = np.unique(grams, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)],
-                                          names=["gram", "n"])
 
-    waiting, size = [], 0
-    for batch in batches:
-        for text in batch.column(0):
-            found = ngrams(text.as_py())
-            waiting += found
-            size += 2 * len(found[0])
-            if size > _FLUSH:
-                yield flush()
-                size = 0
-    if waiting:
-        yield flush()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on, compressed; all first bytes, then all second ones and so on."""
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    return (bytes([width]) + len(planes).to_bytes(7, "little")
+            + pa.compress(planes, "zstd", asbytes=True))
 
 
-def _level(n: Column) -> Column:
-    """Quantised count: 1 for 1, and one more for every factor ``BASE``."""
-    return F.least(F.floor(F.log(n) / math.log(BASE) + 1e-9) + 1, F.lit(LEVELS)).cast("int")
+def _unpack(data: bytes) -> np.ndarray:
+    width, size = data[0], int.from_bytes(data[1:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(width, -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :width] = planes.T
+    return numbers.view("<u8").ravel()
 
 
-def _level_counts() -> np.ndarray:
-    """Middle of the counts that share a level, by level; 0 for level 0."""
-    bounds = np.ceil(BASE ** np.arange(LEVELS + 1) - 1e-9)
-    return np.concatenate([[0.0], (bounds[:-1] + np.maximum(bounds[1:] - 1, bounds[:-1])) / 2])
+def _pack_sorted(grams: np.ndarray, start: int) -> bytes:
+    return _pack(np.diff(grams, prepend=np.uint64(start)))
 
 
-def _block(grams: np.ndarray, blocks: int) -> np.ndarray:
-    return (grams >> np.uint64(20)) % np.uint64(blocks)
+def _unpack_sorted(data: bytes, start: int) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64) + np.uint64(start)
 
 
-def _bits(grams: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
-    """Bits of (gram, level) within the gram's block."""
-    first = _mix(grams + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    step = (first >> np.uint64(40)) | np.uint64(1)
-    for i in range(PROBES):
-        yield (first + np.uint64(i) * step) % np.uint64(BLOCK_BITS)
+def _start(bucket: int, buckets: int) -> int:
+    """The smallest n-gram of a bucket."""
+    return (bucket << GRAM_BITS) // buckets
 
 
-def _fill_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """One block of the filter from its n-grams and their levels."""
-    held = np.zeros(BLOCK_BITS, np.uint8)
-    grams, level = rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-    for q in range(1, int(level.max()) + 1):
-        for bits in _bits(grams[level >= q], q):
-            held[bits] = 1
-    return pd.DataFrame({"block": rows["block"].iloc[:1],
-                         "bits": [np.packbits(held, bitorder="little").tobytes()]})
+def _deal(grams: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """(bucket, from, to) for the parts of sorted n-grams."""
+    starts = np.array([_start(b, buckets) for b in range(buckets + 1)], np.uint64)
+    edges = np.searchsorted(grams, starts).tolist()
+    for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if a < b:
+            yield bucket, a, b
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter, exact counts of frequent words in order, and totals of the training texts."""
+    """Exact counts by bucket, and totals of the training texts."""
 
-    filter: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
+    table: DataFrame
+    buckets: int
     tokens: int
     vocabulary: int
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate counts from repeated probes; 0 for what the filter doesn't have."""
-        found, alive = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        start = _block(grams, len(self.filter) * 8 // BLOCK_BITS) * np.uint64(BLOCK_BITS)
-        for level in range(1, LEVELS + 1):
-            held = np.ones(len(alive), np.uint8)
-            for bits in _bits(grams[alive], level):
-                bits = bits + start[alive]
-                held &= self.filter[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)
-            alive = alive[(held & 1) == 1]
-            if not len(alive):
-                break
-            found[alive] = level
-        return _level_counts()[found]
-
-    def exact(self, words: np.ndarray) -> np.ndarray:
-        """Exact counts of frequent words, 0 for others."""
-        if not len(self.frequent):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == words, self.frequent_counts[at], 0)
-
-    def log10(self, words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Log-probability of each word behind the one before it, from their counts.
-
-        The pair's share among all that followed is smoothed with the word's
-        own probability, which counts as ``PRIOR`` observations.
-        """
-        single = (words + 1) / (self.tokens + self.vocabulary + 1)
-        pairs = np.minimum(pairs, np.minimum(words, before))
-        return np.log10((pairs + PRIOR * single) / (before + PRIOR))
-
-
-def train(documents: DataFrame, text_col: str = "text", max_bytes: int = MAX_BYTES,
-          frequent: int = FREQUENT) -> tuple[LanguageModel, DataFrame]:
-    """The model, and the exact count ``n`` of every word (``gram``).
-
-    Every row counts, NULL and empty texts as an end alone.  Pairs that occur
-    once are left out of the model.
+    def counts(self) -> DataFrame:
+        """(gram, n) of every word and pair."""
+        buckets = self.buckets
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    grams = _unpack_sorted(row["grams"], _start(row["bucket"], buckets))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(grams.view(np.int64)),
+                         pa.array(_unpack(row["counts"]).view(np.int64))], names=["gram", "n"])
+
+        return self.table.select("bucket", "grams", "counts").mapInArrow(run, "gram long, n long")
+
+
+def train(documents: DataFrame, text_col: str = "text") -> LanguageModel:
+    """Count every word and pair of the texts.
+
+    Every row counts, NULL and empty texts as an end alone.
     """
-    checkpoint_dir(documents.sparkSession)
-    is_word = F.col("gram") % 2 == 0
-    # Tasks have summed their own n-grams already, so rows are dealt out before
-    # the aggregate instead of being combined a second time.
-    counts = (documents.select(F.col(text_col).alias("text"))
-              .mapInArrow(_count, "gram long, n long").repartition("gram")
-              .groupBy("gram").agg(F.sum("n").alias("n"))
-              .where(is_word | (F.col("n") > 1))
-              .withColumn("level", _level(F.col("n"))).checkpoint())
-    sizes = (counts.groupBy("level", is_word.alias("word"))
-             .agg(F.count(F.lit(1)).alias("grams"), F.sum("n").alias("n")).collect())
-
-    def least_level(room: int, need: Callable[[Row], int]) -> int:
-        """The smallest level from which on all n-grams fit."""
-        for level in range(LEVELS, 0, -1):
-            room -= sum(need(row) for row in sizes if row.level == level)
-            if room < 0:
-                return level + 1
-        return 1
-
-    entries = lambda row: row.level * row.grams
-    from_level = least_level(max_bytes * 8 // BITS, entries)
-    blocks = max(1, math.ceil(sum(entries(r) for r in sizes if r.level >= from_level)
-                              * BITS / BLOCK_BITS))
-    held = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-    for row in (counts.where(F.col("level") >= from_level)
-                .select("gram", "level", (F.shiftright("gram", 20) % blocks).alias("block"))
-                .groupBy("block").applyInPandas(_fill_block, "block long, bits binary")
-                .toLocalIterator()):
-        held[row.block] = np.frombuffer(row.bits, np.uint8)
-
-    from_level = least_level(frequent, lambda row: row.grams if row.word else 0)
-    known = (counts.where(is_word & (F.col("level") >= from_level)).select("gram", "n")
-             .toPandas().sort_values("gram"))
-    model = LanguageModel(held.ravel(), known["gram"].to_numpy().astype(np.uint64),
-                          known["n"].to_numpy(), sum(r.n for r in sizes if r.word),
-                          sum(r.grams for r in sizes if r.word))
-    return model, counts.where(is_word).select("gram", "n")
-
-
-def score(documents: DataFrame, model: LanguageModel, words: DataFrame, id_col: str = "doc_id",
+    spark = documents.sparkSession
+    checkpoint_dir(spark)
+    buckets = SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            words = np.concatenate(waiting)
+            waiting.clear()
+            grams, counts = np.unique(np.concatenate([words, pair_grams(words)]),
+                                      return_counts=True)
+            return pa.RecordBatch.from_pylist(
+                [{"bucket": bucket, "grams": _pack_sorted(grams[a:b], _start(bucket, buckets)),
+                  "counts": _pack(counts[a:b])} for bucket, a, b in _deal(grams, buckets)])
+
+        waiting, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                waiting.append(word_grams(text.as_py()))
+                size += len(waiting[-1])
+                if size > _FLUSH:
+                    yield flush()
+                    size = 0
+        if waiting:
+            yield flush()
+
+    def merge(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        bucket = key[0].as_py()
+        start = _start(bucket, buckets)
+        grams = np.concatenate([_unpack_sorted(x.as_py(), start) for x in rows["grams"]])
+        counts = np.concatenate([_unpack(x.as_py()) for x in rows["counts"]])
+        order = np.argsort(grams)
+        grams = grams[order]
+        first = np.flatnonzero(np.diff(grams, prepend=grams[0] + np.uint64(1)))
+        grams, counts = grams[first], np.add.reduceat(counts[order], first)
+        is_word = grams % np.uint64(2) == 0
+        return pa.Table.from_pylist([{
+            "bucket": bucket, "grams": _pack_sorted(grams, start), "counts": _pack(counts),
+            "tokens": int(counts[is_word].sum()), "vocabulary": int(is_word.sum())}])
+
+    table = (documents.select(F.col(text_col).alias("text"))
+             .mapInArrow(count, "bucket long, grams binary, counts binary").groupBy("bucket")
+             .applyInArrow(merge, "bucket long, grams binary, counts binary, tokens long, "
+                                  "vocabulary long").checkpoint())
+    totals = table.agg(F.sum("tokens").alias("tokens"), F.sum("vocabulary").alias("words")).first()
+    return LanguageModel(table, buckets, totals.tokens or 0, totals.words or 0)
+
+
+def score(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every text under the model and under its words alone.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those in
-    the training texts), ``base_score`` (from exact counts of single words,
-    plus one) and ``score`` (the model's).  ``words`` are the exact counts that
-    ``train`` returned: counts of frequent words are in the model, and only the
-    rare words of a text are joined with the others.
+    the training texts), ``base_score`` (from counts of single words, plus
+    one) and ``score``: there a pair's share among all that followed its first
+    word is smoothed with the second word's own probability, which counts as
+    ``PRIOR`` observations.
 
     A NULL or empty text is its end alone.  Repeated rows stay repeated.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    fields = ["row", "doc_id", "n_tokens", "n_frequent", "frequent_score", "score", "rare"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-
-        def answer(rows: pa.RecordBatch, found: list[tuple[np.ndarray, np.ndarray]]):
-            sizes = np.array([len(single) for single, _ in found])
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            single, which = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
-            pairs, pair = np.unique(np.concatenate([x[1] for x in found]), return_inverse=True)
-            count = model.counts(single)[which]
-            before = np.roll(count, 1)
-            before[starts] = count[starts + sizes - 1]  # a text follows an end
-            scores = np.add.reduceat(model.log10(count, before, model.counts(pairs)[pair]), starts)
-            exact = model.exact(single)[which]
-            rare = np.flatnonzero(exact == 0)
-            offsets = np.searchsorted(rare, np.append(starts, len(which)))
-            return pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array(sizes),
-                 pa.array(np.add.reduceat((exact > 0).astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(np.log10(exact + 1.0), starts)), pa.array(scores),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                          pa.array(single[which[rare]].view(np.int64)))],
-                names=fields)
-
+    buckets, total = model.buckets, model.tokens + model.vocabulary + 1
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    # Rows with ``grams`` ask a bucket; the one with ``words`` is the chunk itself.
+    parts = (f"chunk long, bucket long, grams binary, words binary, places binary, "
+             f"sizes binary, ids array<{kind}>")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> Iterator[pa.RecordBatch]:
+            sizes = np.array([len(x) for x in waiting])
+            words = np.concatenate(waiting)
+            known, places, often = np.unique(words, return_inverse=True, return_counts=True)
+            by_rank = np.argsort(-often)  # frequent words get small numbers, which compress well
+            grams = np.sort(np.concatenate([known, np.unique(pair_grams(words))]))
+            asked = [(bucket, _pack_sorted(grams[a:b], _start(bucket, buckets)))
+                     for bucket, a, b in _deal(grams, buckets)]
+            n, doc_ids = len(asked), pa.concat_arrays(ids)
+            none = pa.nulls(n, pa.binary())
+            own = lambda data: pa.concat_arrays([none, pa.array([data], pa.binary())])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk] * (n + 1), pa.int64()),
+                 pa.array([*(bucket for bucket, _ in asked), chunk % buckets], pa.int64()),
+                 pa.array([*(data for _, data in asked), None], pa.binary()),
+                 own(_pack(known[by_rank])), own(_pack(np.argsort(by_rank)[places])), own(_pack(sizes)),
+                 pa.ListArray.from_arrays(pa.array([*[None] * n, 0, len(doc_ids)], pa.int32()),
+                                          doc_ids)],
+                names=["chunk", "bucket", "grams", "words", "places", "sizes", "ids"])
+            waiting.clear()
+            ids.clear()
+
+        chunk, waiting, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
-            first, found, size = 0, [], 0
-            for i, text in enumerate(batch.column(2), 1):
-                found.append(ngrams(text.as_py()))
-                size += len(found[-1][0])
+            first = 0
+            for i, text in enumerate(batch.column(1), 1):
+                waiting.append(word_grams(text.as_py()))
+                size += len(waiting[-1])
                 if size > _SCORED or i == batch.num_rows:
-                    yield answer(batch.slice(first, i - first), found)
-                    first, found, size = i, [], 0
-
-    rows = documents.select(F.monotonically_increasing_id().alias("row"),
-                            F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_frequent long, "
-                                  "frequent_score double, score double, rare array<long>")
-    # A number below 0, which is no word, keeps texts without rare words.
-    rare = scored.withColumn("gram", F.explode(F.array_append("rare", -1 - F.col("row"))))
-    same = [F.first(c).alias(c) for c in ("doc_id", "n_tokens", "n_frequent", "frequent_score",
-                                          "score")]
-    total = math.log10(model.tokens + model.vocabulary + 1)
-    return (rare.drop("rare").join(words, "gram", "left").groupBy("row")
-            .agg(*same, F.count("n").alias("n_rare"),
-                 F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_score"))
-            .select("doc_id", "n_tokens", (F.col("n_frequent") + F.col("n_rare")).alias("n_known"),
-                    (F.col("frequent_score") + F.col("rare_score") - F.col("n_tokens") * total)
-                    .alias("base_score"), "score"))
+                    ids.append(batch.column(0).slice(first, i - first))
+                    first = i
+                if size > _SCORED:
+                    yield from flush()
+                    chunk, size = chunk + 1, 0
+        if waiting:
+            yield from flush()
+
+    def answer(key: tuple[pa.Scalar], asked: pa.Table, held: pa.Table) -> pa.Table:
+        """``asked`` with counts in place of n-grams."""
+        start = _start(key[0].as_py(), buckets)
+        grams, counts = np.zeros(1, np.uint64), np.zeros(1, np.uint64)
+        if held.num_rows:
+            grams = _unpack_sorted(held["grams"][0].as_py(), start)
+            counts = _unpack(held["counts"][0].as_py())
+
+        def look_up(data: bytes | None) -> bytes | None:
+            if data is None:
+                return None
+            wanted = _unpack_sorted(data, start)
+            at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+            return _pack(np.where(grams[at] == wanted, counts[at], np.uint64(0)))
+
+        found = pa.array([look_up(x.as_py()) for x in asked["grams"]], pa.binary())
+        return asked.set_column(asked.schema.get_field_index("grams"), "grams", found)
+
+    def finish(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bucket")
+        counts = np.concatenate([_unpack(x.as_py()) for x in rows["grams"] if x.is_valid])
+        own = rows.filter(rows["words"].is_valid())
+        known, places, sizes = (_unpack(own[name][0].as_py())
+                                for name in ("words", "places", "sizes"))
+        words = known[places]
+        pairs, pair = np.unique(pair_grams(words), return_inverse=True)
+        is_word = np.sort(np.concatenate([known, pairs])) % np.uint64(2) == 0
+        word = counts[is_word][np.argsort(np.argsort(known))][places].astype(np.float64)
+        before, both = np.roll(word, 1), counts[~is_word][pair]
+        starts = np.cumsum(sizes) - sizes
+        sums = lambda x: pa.array(np.add.reduceat(x, starts.astype(np.int64)))
+        single = (word + 1) / total
+        return pa.Table.from_arrays(
+            [own["ids"].combine_chunks().flatten(), pa.array(sizes.astype(np.int64)),
+             sums((word > 0).astype(np.int64)), sums(np.log10(single)),
+             sums(np.log10((both + PRIOR * single) / (before + PRIOR)))],
+            names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    answered = (rows.mapInArrow(split, parts).groupBy("bucket")
+                .cogroup(model.table.select("bucket", "grams", "counts").groupBy("bucket"))
+                .applyInArrow(answer, parts))
+    return answered.groupBy("chunk").applyInArrow(
+        finish, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")

@@ -72,8 +72,8 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probability of every document, learned from six sevenths of them."""
     documents = read(spark, base_dir, "documents")
     held_out = _fold(F.col("doc_id"), 7) == 2
-    model, words = language_model.train(documents.where(~held_out))
-    return (language_model.score(documents, model, words)
+    model = language_model.train(documents.where(~held_out))
+    return (language_model.score(documents, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
 

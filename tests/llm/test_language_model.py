@@ -1,4 +1,4 @@
-"""Likelihoods: exact for single words, better than those on held-out texts."""
+"""Likelihoods: exact for words and pairs, better than single words on held-out texts."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
-import numpy as np
 import pytest
 
 from kopek.llm import language_model
@@ -20,25 +20,30 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", low), None]
 
 
-@pytest.mark.parametrize("frequent", [1 << 18, 5, 0])
-def test_single_words_are_exact(spark, frequent):
+@pytest.mark.parametrize("scored", [1 << 18, 500, 0])
+def test_scores_are_exact(spark, monkeypatch, scored):
+    monkeypatch.setattr(language_model, "_SCORED", scored)
     rng = random.Random(4)
     texts = [" ".join(rng.choices(["a", "B", "b", "é", "É", "rare%d" % i], [9, 5, 5, 2, 1, 1],
                                   k=rng.randint(0, 30))) for i in range(200)]
     rows = [(i, t, 1) for i, t in enumerate([*texts, None, "", "unseen words only", "a " * 5000])]
     docs = spark.createDataFrame(rows, SCHEMA)
-    model, words = language_model.train(docs.where("doc_id < 202"), frequent=frequent)
+    model = language_model.train(docs.where("doc_id < 202"))
     counts = Counter(t for _, text, _ in rows[:202] for t in tokens(text))
+    pairs = Counter(p for _, text, _ in rows[:202] for p in pairwise([None, *tokens(text)]))
     n, v = sum(counts.values()), len(counts)
     assert (model.tokens, model.vocabulary) == (n, v)
-    got = {r.doc_id: r for r in language_model.score(docs, model, words).collect()}
+    got = {r.doc_id: r for r in language_model.score(docs, model).collect()}
     assert len(got) == len(rows)
     for doc_id, text, _ in rows:
         have, row = tokens(text), got[doc_id]
         assert (row.n_tokens, row.n_known) == (len(have), sum(counts[t] > 0 for t in have))
         assert row.base_score == pytest.approx(
             sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in have))
-        assert row.score < 0
+        single = {t: (counts[t] + 1) / (n + v + 1) for t in have}
+        assert row.score == pytest.approx(sum(
+            math.log10((pairs[a, b] + 1000 * single[b]) / (counts[a] + 1000))
+            for a, b in pairwise([None, *have])))
 
 
 def test_word_order_is_learned(spark):
@@ -53,31 +58,27 @@ def test_word_order_is_learned(spark):
         return " ".join(out)
 
     docs = spark.createDataFrame([(i, text(), 1) for i in range(600)], SCHEMA)
-    model, words = language_model.train(docs.where("doc_id >= 50"))
-    got = language_model.score(docs.where("doc_id < 50"), model, words).collect()
+    model = language_model.train(docs.where("doc_id >= 50"))
+    got = language_model.score(docs.where("doc_id < 50"), model).collect()
     assert all(r.score > r.base_score + 20 for r in got)
 
 
 def test_counts_are_read_back(spark):
     docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(300) if i % (j + 1) == 0), 1)
                                   for i in range(1, 2000)], SCHEMA)
-    model, words = language_model.train(docs)
-    rows = words.collect()
-    exact = np.array([r.n for r in rows])
-    close = model.counts(np.array([r.gram for r in rows], np.uint64)) / exact
-    assert (close > 1 / language_model.BASE).all() and (close < language_model.BASE).mean() > 0.95
-    unseen = np.arange(0, 200_000, 2, dtype=np.uint64) * np.uint64(1 << 40)
-    assert (model.counts(unseen) > 0).mean() < 0.03
-    # A filter too small for all keeps the most frequent.
-    small, _ = language_model.train(docs, max_bytes=100)
-    kept = small.counts(np.array([r.gram for r in rows], np.uint64)) > 0
-    assert kept[exact.argmax()] and kept.mean() < 0.5
+    model = language_model.train(docs)
+    expected = Counter()
+    for row in docs.collect():
+        words = language_model.word_grams(row.text)
+        expected.update([*words.tolist(), *language_model.pair_grams(words).tolist()])
+    assert 1 in expected.values()  # n-grams seen once are kept as well
+    assert {r.gram: r.n for r in model.counts().collect()} == expected
 
 
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
-    model, words = language_model.train(none)
-    assert language_model.score(none, model, words).count() == 0
-    [row] = language_model.score(spark.createDataFrame([(1, "a b", 1)], SCHEMA), model,
-                                 words).collect()
+    model = language_model.train(none)
+    assert language_model.score(none, model).count() == 0
+    [row] = language_model.score(spark.createDataFrame([(1, "a b", 1)], SCHEMA),
+                                 model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0)
