@@ -1,15 +1,17 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
 Texts are cut where a rolling hash of the last bytes (a gear hash) says so, so
-an insertion moves the chunks behind it but doesn't change them.  Chunks with
-equal digests in different documents are repeats.  Chunks are short, about 27
-bytes; a passage counts only if repeated chunks cover at least ``least`` bytes
-without a gap.  The document with the smallest id keeps a repeated passage.
+an insertion moves the chunks behind it but doesn't change them.  Chunks are
+short, about 27 bytes, and many repeat by chance.  So from every chunk on, as
+many are taken together as make up ``least`` bytes, and only such stretches are
+compared: equal digests in different documents are repeats.  Stretches overlap
+and join to longer passages.  The document with the smallest id keeps a
+repeated stretch.
 
 Digests are first reduced to those of more than one document, by a combining
-aggregate, and then joined with the chunks.  A line that very many documents
-share thus costs a row per task in the first step, and in the second adaptive
-execution splits its rows over several tasks.
+aggregate, and then joined with the stretches.  A passage that very many
+documents share thus costs a few rows per task in the first step, and in the
+second adaptive execution splits its rows over several tasks.
 """
 
 from __future__ import annotations
@@ -59,8 +61,8 @@ def cuts(raw: bytes) -> np.ndarray:
     return np.unique(ends)
 
 
-def _chunks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, digest, start, size) of every chunk."""
+def _stretches(documents: DataFrame, least: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, digest, start, size) of the fewest chunks with ``least`` bytes, from each chunk on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch.column(1)):
@@ -69,6 +71,8 @@ def _chunks(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     continue
                 ends = cuts(raw)
                 starts = np.concatenate([[0], ends[:-1]])
+                last = np.searchsorted(ends, starts + least)
+                starts, ends = starts[last < len(ends)], ends[last[last < len(ends)]]
                 digests = np.fromiter(
                     (xxh3_64_intdigest(raw[a:b]) for a, b in
                      zip(starts.tolist(), ends.tolist(), strict=True)), np.uint64, len(ends))
@@ -89,19 +93,35 @@ def repeated_passages(documents: DataFrame, least: int = 120, id_col: str = "doc
 
     Returns ``doc_id``, ``start`` and ``size`` (bytes of the UTF-8 text),
     ``first_doc_id`` (the smallest id with a part of the passage) and
-    ``removed``, false where the document is that first one.
+    ``removed``, false where the document is that first one.  Every part of a
+    passage lies in ``least`` bytes that another document has in one piece.
+    Where earlier documents have such pieces of a passage, these are removed,
+    and of the rest what still makes up ``least`` bytes is kept as a passage.
 
     Rows that share an id are one document, and passages repeated within one
     document alone don't count.  Rows without an id are left out; NULL and
     empty texts have no passages.  Other columns are ignored.
     """
-    chunks = _chunks(documents.where(F.col(id_col).isNotNull()), id_col, text_col)
-    shared = (chunks.groupBy("digest")
+    stretches = _stretches(documents.where(F.col(id_col).isNotNull()), least, id_col, text_col)
+    shared = (stretches.groupBy("digest")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where(F.col("first") != F.col("last")).select("digest", "first"))
-    found = (chunks.join(shared, "digest")
+    found = (stretches.join(shared, "digest")
              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "first",
                      (F.col("first") != F.col("doc_id")).alias("removed")))
+    # Of a kept stretch, only what no removed one covers.
+    along = Window.partitionBy("doc_id").orderBy("start")
+    covered = F.max(F.when(F.col("removed"), F.col("end"))).over(
+        along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ahead = F.min(F.when(F.col("removed"), F.col("start"))).over(
+        along.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = (found.withColumn("covered", covered).withColumn("ahead", ahead)
+             .select("doc_id", "first", "removed",
+                     F.when(F.col("removed"), F.col("start"))
+                     .otherwise(F.greatest("start", "covered")).alias("start"),
+                     F.when(F.col("removed"), F.col("end"))
+                     .otherwise(F.least("end", "ahead")).alias("end"))
+             .where(F.col("start") < F.col("end")))
     order = Window.partitionBy("doc_id", "removed").orderBy("start")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")

@@ -64,3 +64,12 @@ def test_planted_passages(spark):
         else:
             assert texts[i] == rows[i][1]
     assert substrings.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_pieces_of_several_documents_are_no_passage(spark):
+    text = make(random.Random(6), 150).replace("é", "e")[:600]
+    pieces = [(i, text[i * 50:i * 50 + 100], "") for i in range(12)]
+    assert all(len(piece.encode()) < 120 for _, piece, _ in pieces)
+    docs = spark.createDataFrame([*pieces, (100, text, "")], SCHEMA)
+    assert substrings.repeated_passages(docs).count() == 0
+    assert substrings.remove_repeats(docs).where("doc_id = 100").first().text == text
