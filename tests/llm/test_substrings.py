@@ -73,3 +73,14 @@ def test_short_pieces_of_several_documents_are_no_passage(spark):
     docs = spark.createDataFrame([*pieces, (100, text, "")], SCHEMA)
     assert substrings.repeated_passages(docs).count() == 0
     assert substrings.remove_repeats(docs).where("doc_id = 100").first().text == text
+
+
+def test_first_holder_is_found_despite_an_earlier_short_match(spark):
+    rng = random.Random(7)
+    own = [make(rng, 60) for _ in range(3)]
+    passage = make(rng, 60).replace("é", "e")[:220]
+    rows = [(1, f"{own[0]} {passage[70:150]}", ""), (2, f"{own[1]} {passage} {own[0][:50]}", ""),
+            (3, f"{passage} {own[2]}", "")]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.removed) for r in found) == [(2, 2, False),
+                                                                           (3, 2, True)]
