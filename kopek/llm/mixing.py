@@ -8,7 +8,8 @@ replacement after Efraimidis and Spirakis (2006): every document draws
 u^(1/weight) from its id, and the largest draws are taken until the source's
 budget is spent.
 
-The sample is not sorted as a whole.  Draws fall into ``BINS`` equal ranges;
+The sample is not sorted as a whole.  Draws fall into narrow ranges, on a
+logarithmic scale that spreads them alike for large and small weights;
 the words per range show in which one the budget ends, and only that range is
 put in order.  What has to be known in the end is one cut per source.
 """
@@ -22,7 +23,8 @@ from kopek.llm.words import SPACED_WORD, unused_name
 from kopek.operators.common import bounded_broadcast
 from kopek.session import checkpoint_dir
 
-BINS = 4096
+#: Ranges per unit of a draw; the fullest holds about 0.04% of the documents of one weight.
+BINS = 1024
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (3, 1, 2)
 
@@ -67,9 +69,9 @@ def targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
 
 
 def _draw(id_: Column, weight: Column, seed: int) -> Column:
-    """1 - u^(1/weight), from 0 to 1, the same on every run; small values are taken first."""
+    """Logarithm of -ln(u)/weight, the same on every run; small values are taken first."""
     u = (F.pmod(F.xxhash64(F.lit(seed), id_), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return 1 - F.pow(u, 1 / weight)
+    return F.log(-F.log(u)) - F.log(weight)
 
 
 def _copies(size: Column, at: Column) -> Column:
@@ -114,7 +116,7 @@ def plan(sized: DataFrame, **options) -> DataFrame:
             .join(ends.alias("e"), F.col("g.source").eqNullSafe(F.col("e.source")), "left")
             .join(cuts.alias("c"), F.col("g.source").eqNullSafe(F.col("c.source")), "left")
             .select("g.source", "source_size", "target", "epochs",
-                    F.coalesce("bin", F.lit(BINS)).alias("bin"), "cut").checkpoint())
+                    F.coalesce("bin", F.lit(1 << 62)).alias("bin"), "cut").checkpoint())
 
 
 def _sized(documents: DataFrame, weight: Column | None, seed: int, id_col: str, text_col: str,

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kopek.llm import mixing
 
@@ -65,3 +66,10 @@ def test_better_documents_come_first(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix(docs).count() == mixing.mix_counts(docs).count() == 0
+
+
+@pytest.mark.parametrize("weight", [0.05, 1.0])
+def test_draws_spread_over_the_ranges(spark, weight):
+    at = mixing._draw(F.col("id"), F.lit(weight), 1)
+    sizes = spark.range(20_000).groupBy(F.floor(at * mixing.BINS)).count()
+    assert sizes.agg({"count": "max"}).first()[0] < 100
