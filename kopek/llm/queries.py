@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.llm import (decontamination, language, language_model, licenses, mixing, quality,
-                       simhash, substrings, token_files)
+from kopek.llm import (alignment, decontamination, language, language_model, licenses, mixing,
+                       quality, resampling, simhash, substrings, token_files, toxicity)
 from kopek.session import checkpoint_dir
 from kopek.sources.tables import table_path
 
@@ -103,3 +103,30 @@ def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near-duplicates of every document."""
     found = simhash.near_duplicates(read(spark, base_dir, "documents"), shingle=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document align, and how common those links are."""
+    aligned = alignment.align(read(spark, base_dir, "documents"), tokenizer_path(),
+                              os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = alignment.stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.link_support(found).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best",
+        "count_sum", "groups_sha256")
+
+
+def benchmark_like_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for words that the benchmark uses; all others unranked."""
+    return (resampling.importance_scores(read(spark, base_dir, "documents"),
+                                         read(spark, base_dir, "benchmark"), order=1)
+            .select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    documents, held_out = read(spark, base_dir, "documents"), _fold(F.col("doc_id"), 5) == 0
+    model = toxicity.train(documents, read(spark, base_dir, "labels").where(~held_out))
+    return (toxicity.score_toxicity(documents, model)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))

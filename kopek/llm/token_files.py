@@ -21,6 +21,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ END = 2
 SEQUENCE = 1024
 #: Sequences per Arrow batch.
 BATCH = 256
+#: Bytes of encoded pieces that a worker remembers, and what one takes besides its text.
+MEMORY, _ENTRY = 1 << 27, 190
 
 
 class Encoder:
@@ -48,16 +51,30 @@ class Encoder:
 
     _CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._remembered = remembered
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._start_memory(["Ġ" == (name or "")[:1] for name in names])
+
+    def _start_memory(self, opens: list[bool]) -> None:
+        """``opens`` says for each token whether it begins with a space."""
+        self.type = np.dtype("<u2" if len(opens) <= 1 << 16 else "<u4")
+        self._opens, self._room = np.array(opens), MEMORY
         self._known: dict[str, bytes] = {}
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.type).tobytes() for x in found]
+    def _plain(self, text: str) -> np.ndarray:
+        [found] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.type)
+
+    def _each(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of every piece behind a space, encoded together where none has another."""
+        ids = self._plain(" ".join(["", *pieces]))
+        starts = np.flatnonzero(self._opens[ids]) * self.type.itemsize
+        if len(starts) != len(pieces) or any(" " in piece for piece in pieces):
+            return [self._plain(" " + piece).tobytes() for piece in pieces]
+        raw, starts = ids.tobytes(), [*starts.tolist(), ids.nbytes]
+        return [raw[i:j] for i, j in pairwise(starts)]
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian integers of ``type``; none for NULL."""
@@ -71,11 +88,13 @@ class Encoder:
                 # Not every space may be cut at; such pieces are never remembered.
                 first, *rest = self._CUT.split(text)
                 new = {piece for piece in rest if piece not in self._known}
-            fresh = dict(zip(new, self._plain([" " + piece for piece in new]), strict=True))
+            new = list(new)
+            fresh = dict(zip(new, self._each(new), strict=True)) if new else {}
             found = [self._known.get(piece) or fresh[piece] for piece in rest]
-            if len(self._known) < self._remembered:
+            if self._room > 0:
                 self._known.update(fresh)
-        return b"".join([*self._plain([first]), *found])
+                self._room -= sum(map(len, new)) + _ENTRY * len(new)
+        return b"".join([self._plain(first).tobytes(), *found])
 
     def count(self, text: str | None) -> int:
         """Number of tokens of a text."""

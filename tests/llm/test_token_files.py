@@ -30,7 +30,7 @@ def test_pieces_encode_like_whole_texts(path, whole):
     rng = random.Random(6)
     parts = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "word", "Été", "12", "'s",
              "!?", "<|endoftext|>", "漢字", "🙂", "#", "é", "\x00"]
-    encoder = token_files.Encoder(path, remembered=50)
+    encoder = token_files.Encoder(path)
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
         assert np.frombuffer(encoder.encode(text), encoder.type).tolist() == whole(text), repr(text)
