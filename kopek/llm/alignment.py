@@ -208,9 +208,10 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
 def link_support(aligned: DataFrame) -> DataFrame:
     """``aligned`` with what the whole corpus says about each document's links.
 
-    Adds ``n_best``, its links that are the most frequent ones of their B token
-    (ties included), and ``count_sum``, how often its links occur in all
-    documents, added up.  ``aligned`` is read twice and should be stored.
+    In place of ``links`` come ``n_links``, their number, ``n_best``, those that
+    are the most frequent ones of their B token (ties included), and
+    ``count_sum``, how often they occur in all documents, added up.
+    ``aligned`` is read twice and should be stored.
     """
     counts = (aligned.select(F.explode("links").alias("link")).groupBy("link").count()
               .toPandas().sort_values("link"))
@@ -218,19 +219,22 @@ def link_support(aligned: DataFrame) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast(
         (counts["link"].to_numpy(), counts["count"].to_numpy(), (counts["count"] == most).to_numpy()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def support(links: pa.Array) -> tuple[int, int, int]:
         known, count, best = shared.value
+        at = np.searchsorted(known, links.to_numpy())
+        return len(at), int(best[at].sum()), int(count[at].sum())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = batch.column("links")
-            at = np.searchsorted(known, links.flatten().to_numpy())
-            ends = np.cumsum(links.value_lengths().to_numpy())
-            added = [pa.array(np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends], prepend=0))
-                     for x in (best.astype(np.int64), count)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added],
-                                             names=[*batch.schema.names, "n_best", "count_sum"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema)
-    return aligned.mapInArrow(run, f"{schema}, n_best long, count_sum long")
+            found = np.array([support(links.values) for links in batch.column("links")], np.int64)
+            rest = batch.drop_columns("links")
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, *(pa.array(column) for column in found.reshape(-1, 3).T)],
+                names=[*rest.schema.names, "n_links", "n_best", "count_sum"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                       for f in aligned.drop("links").schema)
+    return aligned.mapInArrow(run, f"{schema}, n_links long, n_best long, count_sum long")
 
 
 def stored(aligned: DataFrame) -> DataFrame:

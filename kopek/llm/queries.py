@@ -112,8 +112,7 @@ def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     found = alignment.stored(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return alignment.link_support(found).select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_best",
-        "count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def benchmark_like_sample(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ SEQUENCE = 1024
 #: Sequences per Arrow batch.
 BATCH = 256
 #: Bytes of encoded pieces that a worker remembers, and what one takes besides its text.
-MEMORY, _ENTRY = 1 << 27, 190
+MEMORY, _ENTRY = 1 << 26, 190
 
 
 class Encoder:

@@ -52,14 +52,15 @@ def test_groups_and_links(spark, monkeypatch, size):
     texts += [None, "", " ", "a▁b", "x" * 3000, "word " * 2000, "tail  ", *texts[:20]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, links string")
-    found = alignment.link_support(alignment.stored(alignment.align(docs, A, B)))
+    aligned = alignment.stored(alignment.align(docs, A, B))
+    support = {r.doc_id: r for r in alignment.link_support(aligned).collect()}
     groups = [expected(text, a, b, bytes_a, bytes_b) for text in texts]
     links = Counter((x[-1], y[-1]) for found in groups for x, y in found)
     best = Counter()
     for (_, token), n in links.items():
         best[token] = max(best[token], n)
-    got = {r.doc_id: r for r in found.collect()}
-    assert len(got) == len(texts)
+    got = {r.doc_id: r for r in aligned.collect()}
+    assert len(got) == len(support) == len(texts)
     for i, wanted in enumerate(groups):
         row, own = got[i], [(x[-1], y[-1]) for x, y in wanted]
         assert (row.n_a, row.n_b, row.n_groups) == (
@@ -67,8 +68,8 @@ def test_groups_and_links(spark, monkeypatch, size):
         assert row.groups == ";".join(
             ",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in wanted)
         assert [(link >> 32, link & 0xFFFFFFFF) for link in row.links] == own
-        assert row.count_sum == sum(links[x] for x in own)
-        assert row.n_best == sum(links[x] == best[x[1]] for x in own)
+        assert (support[i].n_links, support[i].n_best, support[i].count_sum) == (
+            len(own), sum(links[x] == best[x[1]] for x in own), sum(links[x] for x in own))
 
 
 def test_empty_table(spark):
