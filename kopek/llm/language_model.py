@@ -9,15 +9,15 @@ the corpus is broadcast or collected.
 
 To score texts, some million words at a time become a chunk.  It asks every
 bucket once for the counts of its different n-grams, so a frequent word costs a
-chunk no more than a rare one.  The answers meet again with the chunk's words,
-which travel along as numbers.
+chunk no more than a rare one.  The answers meet again with the chunk's words, as
+numbers, which come from a second reading of the texts and pass no bucket.
 
 The last bit of an n-gram tells words (0) from pairs (1).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,9 @@ from kopek.session import checkpoint_dir
 PRIOR = 1000.0
 #: Bits of an n-gram's hash, its last bit included.
 GRAM_BITS = 52
-#: Buckets per shuffle partition, so that partitions come out even.
-SPREAD = 8
+#: Buckets per shuffle partition at least, so that partitions come out even, and
+#: characters of text per bucket at most, so that one's n-grams fit in memory.
+SPREAD, FILLED = 8, 1 << 25
 #: Words that a task sums at a time, and words of a chunk to score.
 _FLUSH, _SCORED = 1 << 22, 1 << 21
 _END = xxh3_64_intdigest(b"", 7)
@@ -138,7 +139,8 @@ def train(documents: DataFrame, text_col: str = "text") -> LanguageModel:
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
-    buckets = SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.length(text_col))).first()[0] or 0
+    buckets = max(SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions")), size // FILLED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
@@ -198,32 +200,35 @@ def score(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     buckets, total = model.buckets, model.tokens + model.vocabulary + 1
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    # Rows with ``grams`` ask a bucket; the one with ``words`` is the chunk itself.
-    parts = (f"chunk long, bucket long, grams binary, words binary, places binary, "
-             f"sizes binary, ids array<{kind}>")
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> Iterator[pa.RecordBatch]:
-            sizes = np.array([len(x) for x in waiting])
-            words = np.concatenate(waiting)
-            known, places, often = np.unique(words, return_inverse=True, return_counts=True)
-            by_rank = np.argsort(-often)  # frequent words get small numbers, which compress well
-            grams = np.sort(np.concatenate([known, np.unique(pair_grams(words))]))
-            asked = [(bucket, _pack_sorted(grams[a:b], _start(bucket, buckets)))
-                     for bucket, a, b in _deal(grams, buckets)]
-            n, doc_ids = len(asked), pa.concat_arrays(ids)
-            none = pa.nulls(n, pa.binary())
-            own = lambda data: pa.concat_arrays([none, pa.array([data], pa.binary())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * (n + 1), pa.int64()),
-                 pa.array([*(bucket for bucket, _ in asked), chunk % buckets], pa.int64()),
-                 pa.array([*(data for _, data in asked), None], pa.binary()),
-                 own(_pack(known[by_rank])), own(_pack(np.argsort(by_rank)[places])), own(_pack(sizes)),
-                 pa.ListArray.from_arrays(pa.array([*[None] * n, 0, len(doc_ids)], pa.int32()),
-                                          doc_ids)],
-                names=["chunk", "bucket", "grams", "words", "places", "sizes", "ids"])
+    # Rows with ``grams`` ask a bucket; those with ``words`` are a chunk itself.
+    asks = "chunk long, bucket long, grams binary"
+    own = f"chunk long, words binary, places binary, sizes binary, ids array<{kind}>"
+
+    def questions(chunk: int, texts: list[np.ndarray], _: pa.Array) -> pa.RecordBatch:
+        words = np.concatenate(texts)
+        grams = np.sort(np.concatenate([np.unique(words), np.unique(pair_grams(words))]))
+        asked = [(bucket, _pack_sorted(grams[a:b], _start(bucket, buckets)))
+                 for bucket, a, b in _deal(grams, buckets)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([chunk] * len(asked), pa.int64()), pa.array([x for x, _ in asked], pa.int64()),
+             pa.array([x for _, x in asked], pa.binary())], names=["chunk", "bucket", "grams"])
+
+    def itself(chunk: int, texts: list[np.ndarray], doc_ids: pa.Array) -> pa.RecordBatch:
+        known, places, often = np.unique(np.concatenate(texts), return_inverse=True,
+                                         return_counts=True)
+        by_rank = np.argsort(-often)  # frequent words get small numbers, which compress well
+        packed = (known[by_rank], np.argsort(by_rank)[places], np.array(list(map(len, texts))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([chunk], pa.int64()), *(pa.array([_pack(x)], pa.binary()) for x in packed),
+             pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids)],
+            names=["chunk", "words", "places", "sizes", "ids"])
+
+    def split(batches: Iterator[pa.RecordBatch], tell: Callable) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            told = tell(chunk, waiting, pa.concat_arrays(ids))
             waiting.clear()
             ids.clear()
+            return told
 
         chunk, waiting, ids, size = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
@@ -235,10 +240,10 @@ def score(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                     ids.append(batch.column(0).slice(first, i - first))
                     first = i
                 if size > _SCORED:
-                    yield from flush()
+                    yield flush()
                     chunk, size = chunk + 1, 0
         if waiting:
-            yield from flush()
+            yield flush()
 
     def answer(key: tuple[pa.Scalar], asked: pa.Table, held: pa.Table) -> pa.Table:
         """``asked`` with counts in place of n-grams."""
@@ -248,9 +253,7 @@ def score(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
             grams = _unpack_sorted(held["grams"][0].as_py(), start)
             counts = _unpack(held["counts"][0].as_py())
 
-        def look_up(data: bytes | None) -> bytes | None:
-            if data is None:
-                return None
+        def look_up(data: bytes) -> bytes:
             wanted = _unpack_sorted(data, start)
             at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
             return _pack(np.where(grams[at] == wanted, counts[at], np.uint64(0)))
@@ -258,15 +261,15 @@ def score(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
         found = pa.array([look_up(x.as_py()) for x in asked["grams"]], pa.binary())
         return asked.set_column(asked.schema.get_field_index("grams"), "grams", found)
 
-    def finish(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("bucket")
-        counts = np.concatenate([_unpack(x.as_py()) for x in rows["grams"] if x.is_valid])
-        own = rows.filter(rows["words"].is_valid())
+    def finish(answers: pa.Table, own: pa.Table) -> pa.Table:
+        counts = np.concatenate([_unpack(x.as_py()) for x in answers.sort_by("bucket")["grams"]])
         known, places, sizes = (_unpack(own[name][0].as_py())
                                 for name in ("words", "places", "sizes"))
         words = known[places]
         pairs, pair = np.unique(pair_grams(words), return_inverse=True)
         is_word = np.sort(np.concatenate([known, pairs])) % np.uint64(2) == 0
+        if len(is_word) != len(counts):
+            raise RuntimeError("the documents changed between two readings; store them first")
         word = counts[is_word][np.argsort(np.argsort(known))][places].astype(np.float64)
         before, both = np.roll(word, 1), counts[~is_word][pair]
         starts = np.cumsum(sizes) - sizes
@@ -278,8 +281,10 @@ def score(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
              sums(np.log10((both + PRIOR * single) / (before + PRIOR)))],
             names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    answered = (rows.mapInArrow(split, parts).groupBy("bucket")
+    answered = (rows.mapInArrow(lambda batches: split(batches, questions), asks).groupBy("bucket")
                 .cogroup(model.table.select("bucket", "grams", "counts").groupBy("bucket"))
-                .applyInArrow(answer, parts))
-    return answered.groupBy("chunk").applyInArrow(
-        finish, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+                .applyInArrow(answer, asks))
+    return (answered.groupBy("chunk")
+            .cogroup(rows.mapInArrow(lambda batches: split(batches, itself), own).groupBy("chunk"))
+            .applyInArrow(finish, f"doc_id {kind}, n_tokens long, n_known long, base_score double, "
+                                  "score double"))
