@@ -622,3 +622,9 @@ def merge_duplicate_clients(spark: SparkSession, base_dir: str) -> DataFrame:
                                   "merged_accounts")
     storage.publish_together(spark, root, {"merged_clients": path, "merged_accounts": moved})
     return merged
+
+
+def trace_of_funds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which incoming money paid for which outgoing money in each account, and how long it lay there."""
+    accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
+    return ledger.trace_of_funds(accounts, tx)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kopek.functions.money import hour_number, month_of
-from kopek.operators.common import dedupe_transactions
+from kopek.operators.common import bounded_broadcast, dedupe_transactions
 from kopek.operators.ordered import number_in_order
 from kopek.schemas import MONEY, MONEY_SUM
+from kopek.session import checkpoint_dir
 
 CREDIT_TYPES = ("cash_deposit", "transfer")
 DEBIT_TYPES = ("cash_withdrawal", "transfer", "payment")
@@ -91,6 +92,68 @@ def balance_timeline(accounts: DataFrame, tx: DataFrame) -> DataFrame:
         (F.col("_opening") + F.col("running_total")).cast(MONEY_SUM).alias("balance_after"))
 
 
+def trace_of_funds(accounts: DataFrame, tx: DataFrame) -> DataFrame:
+    """Which money in paid for which money out of each account, first in, first out.
+
+    The opening balance comes before all postings, as money in or, if it is
+    negative, as money out, with NULL as its transaction and time.  Either side
+    queues by time (NULL last) and tx_id.  Laid end to end, each side's
+    amounts are ranges of one scale, and where a range of money in overlaps one of
+    money out, the former paid for the latter.  Only the ends of ranges are
+    looked at, in order: between two of them, one sum in meets one sum out.
+
+    All ends are dealt out by account and place on the scale, so a busy account
+    spreads over tasks; what a task needs from its neighbours is one row for each.
+    """
+    checkpoint_dir(tx.sparkSession)
+    opening = F.coalesce(F.col("balance"), F.lit(0))
+    known = accounts.select("account_id", opening.alias("_opening"))
+    legs = _legs(tx, CREDIT_TYPES, DEBIT_TYPES).where("delta != 0").join(known, "account_id")
+    sides = []
+    for sign, name in ((1, "_in"), (-1, "_out")):
+        first = F.greatest(sign * F.col("_opening"), F.lit(0))
+        queued = number_in_order(
+            legs.where(sign * F.col("delta") > 0).withColumn("_amount", F.abs("delta")), "account_id",
+            hour_number(F.col("created_at")),
+            [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()], value="_amount")
+        ends = (queued.select("account_id", (first + F.col("running_total")).alias("_end"),
+                              F.struct("tx_id", "created_at").alias(name))
+                .unionByName(known.where(first > 0).select(
+                    "account_id", first.alias("_end"),
+                    F.struct(F.lit(None).cast("bigint").alias("tx_id"),
+                             F.lit(None).cast("timestamp_ntz").alias("created_at")).alias(name))))
+        sides.append(ends.withColumn("_end", F.col("_end").cast(MONEY_SUM)))
+    ends = (sides[0].unionByName(sides[1], allowMissingColumns=True)
+            .repartitionByRange("account_id", "_end").withColumn("_part", F.spark_partition_id())
+            .checkpoint())
+
+    # From the largest end down, the last one seen of a side is the range that covers this place.
+    down = Window.partitionBy("account_id", "_part").orderBy(F.desc("_end"), F.col("_in").isNull())
+    seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy("account_id").orderBy(F.desc("_part"))
+    above = later.rowsBetween(Window.unboundedPreceding, -1)
+    lowest = lambda side: F.min_by(side, F.when(F.col(side).isNotNull(), F.col("_end")))
+    edges = (ends.groupBy("account_id", "_part")
+             .agg(lowest("_in").alias("_in"), lowest("_out").alias("_out"), F.max("_end").alias("_end"))
+             .select("account_id", "_part", F.last("_in", True).over(above).alias("_next_in"),
+                     F.last("_out", True).over(above).alias("_next_out"),
+                     F.lead("_end").over(later).alias("_before"))
+             .where("_next_in IS NOT NULL OR _next_out IS NOT NULL OR _before IS NOT NULL"))
+    paid = (ends.withColumn("_start", F.lead("_end").over(down))
+            .withColumn("_in", F.last("_in", True).over(seen))
+            .withColumn("_out", F.last("_out", True).over(seen))
+            .join(bounded_broadcast(edges), ["account_id", "_part"], "left")
+            .select("account_id", F.coalesce("_in", "_next_in").alias("_in"),
+                    F.coalesce("_out", "_next_out").alias("_out"),
+                    (F.col("_end") - F.coalesce("_start", "_before", F.lit(0))).alias("amount"))
+            .where("_in IS NOT NULL AND _out IS NOT NULL AND amount > 0"))
+    held = F.expr("timestampdiff(MICROSECOND, _in.created_at, _out.created_at)")
+    return paid.select(
+        "account_id", F.col("_in.tx_id").alias("in_tx_id"), F.col("_out.tx_id").alias("out_tx_id"),
+        F.col("amount").cast(MONEY).alias("amount"),
+        ((held - F.pmod(held, F.lit(1_000_000))) / 1_000_000).cast("bigint").alias("held_seconds"))
+
+
 # -- guarded ledger ------------------------------------------------------------
 
 LEDGER_RESULT = T.StructType([

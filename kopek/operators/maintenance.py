@@ -146,3 +146,41 @@ def next_history(history: DataFrame, snapshot: DataFrame, loaded_on: dt.date) ->
                    .alias("version"))
                .select("version.*"))
     return history.where(F.col("valid_to").isNotNull()).unionByName(changed)
+
+
+def mart_version_diff(old: DataFrame, new: DataFrame, ids_per_range: int = 10_000) -> DataFrame:
+    """Transactions that were added, removed or changed between two versions of the rouble mart.
+
+    Returns ``tx_id``, ``change``, ``changed_columns`` (in the mart's order; NULL
+    unless changed) and ``rub_before`` and ``rub_after``.  NULL equals NULL.
+
+    Versions are mostly alike.  So each range of ids is first summed up to a
+    digest where its rows lie, and only rows of ranges whose digests differ are
+    shuffled and compared.
+    """
+    columns = [c for c in old.columns if c != "tx_id"]
+    ranges = F.floor(F.col("tx_id") / ids_per_range)
+
+    def digests(version: DataFrame, name: str) -> DataFrame:
+        # A hash passes over NULL, so which columns are NULL is hashed as well.
+        row = F.xxhash64("tx_id", *columns, *[F.col(c).isNull() for c in columns])
+        return (version.groupBy(ranges.alias("_range"))
+                .agg(F.struct(F.count("*"), F.bit_xor(row)).alias(name)))
+
+    differ = bounded_broadcast(
+        digests(old, "_old").join(digests(new, "_new"), "_range", "full")
+        .where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_range"))
+    before, after = (
+        version.withColumn("_range", ranges).join(differ, "_range", "left_semi")
+        .select("tx_id", F.struct(*columns).alias(name))
+        for version, name in ((old, "_old"), (new, "_new")))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in columns]))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(F.size(changed) > 0, "changed"))
+    return (before.join(after, "tx_id", "full").withColumn("change", change)
+            .where(F.col("change").isNotNull())
+            .select("tx_id", "change",
+                    F.when(F.col("change") == "changed", changed).alias("changed_columns"),
+                    F.col("_old.amount_rub").alias("rub_before"),
+                    F.col("_new.amount_rub").alias("rub_after")))
