@@ -134,8 +134,9 @@ def calibrate(documents: DataFrame, labels: DataFrame, stratum_col: str = "lang"
     ``labels`` has ``id_col`` and ``label_col`` (1 good, 0 bad; NULL is
     ignored).  All labelled documents are used.  With probability
     1 - ``error``, no stratum loses more than the share ``false_rejections`` of
-    its good documents to the rules.  A stratum with too few labelled
-    documents to prove that gets no cutoff.
+    its good documents to the rules.  Strata with too few labelled documents to
+    prove that are taken together: they share their cutoffs, and the promise holds
+    for all of them as one.  If even those are too few, they get no cutoff.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("good"))
              .where(F.col("good").isNotNull()))
@@ -152,9 +153,18 @@ def calibrate(documents: DataFrame, labels: DataFrame, stratum_col: str = "lang"
                 .count().toLocalIterator()):
         counts.setdefault(row.stratum, np.zeros((len(RULES), 2, LEVELS + 1), np.int64))[
             row.rule, int(row.good), row.level] = row["count"]
-    share = error / max(1, len(counts) * len(RULES))
-    chosen = [(stratum, *[choose_cutoff(rule[1], rule[0], false_rejections / len(RULES), share)
-                          for rule in table]) for stratum, table in counts.items()]
+    allowed, share = false_rejections / len(RULES), error / max(1, len(counts) * len(RULES))
+    # Strata that could prove no cutoff alone are judged together.
+    small = [stratum for stratum, table in counts.items()
+             if binomial_tail(0, int(table[0, 1].sum()), allowed) > share]
+    groups = [([stratum], table) for stratum, table in counts.items() if stratum not in small]
+    if small:
+        groups.append((small, sum(counts[stratum] for stratum in small)))
+    share = error / max(1, len(groups) * len(RULES))
+    chosen = []
+    for strata, table in groups:
+        cuts = [choose_cutoff(rule[1], rule[0], allowed, share) for rule in table]
+        chosen += [(stratum, *cuts) for stratum in strata]
     kind = documents.schema[stratum_col].dataType.simpleString()
     return documents.sparkSession.createDataFrame(
         chosen, f"stratum {kind}, " + ", ".join(f"{rule} int" for rule in RULES))

@@ -70,3 +70,14 @@ def test_documents(spark):
     few = quality.keep_good(docs, labels.where("doc_id < 50"))
     assert few.count() == 4000 + 4
     assert quality.keep_good(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_small_languages_are_judged_together(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=5))
+    text = lambda good: " ".join(word() if good else word().upper() + "!!" for _ in range(40))
+    rows = [(i, text(i % 4), f"language {i % 3}") for i in range(900)]  # 225 good ones in each
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 > 0) AS quality")
+    assert sorted(r.doc_id for r in quality.keep_good(docs, labels).collect()) == [
+        i for i in range(900) if i % 4]
