@@ -166,3 +166,29 @@ def test_stored_activity_matches_a_plain_sort(spark, sf0001, zone):
                       for i, tx_id in enumerate(ids, 1)}
     assert first == {account: ids[0] for account, ids in ordered.items()}
     assert last == {account: max(row[1:] for row in rows) for account, rows in history.items()}
+
+
+def test_senders_are_named_or_labelled(spark, bank):
+    holders, accounts, tx = bank
+    label = analytics.ATM_DEPOSIT_LABEL
+    got = {r.tx_id: r.sender_name
+           for r in analytics.transactions_with_sender(tx, accounts, holders).collect()}
+    # Neither cash, an account without an owner nor an unknown account has a name.
+    assert got == {1: "Anna", 2: "Boris", 3: label, 4: "Anna", 5: label, 6: label}
+    totals = {r.sender_name: r.total_sent
+              for r in analytics.sender_totals(tx, accounts, holders).collect()}
+    assert totals == {"Anna": D("11.00"), "Boris": D("5.00"), label: D("13.00")}
+    top = [tuple(r) for r in analytics.top_senders(tx, accounts, holders, k=2).collect()]
+    assert top == [(1, label, D("13.00")), (2, "Anna", D("11.00"))]
+
+
+def test_readable_listing_of_one_type(spark, bank):
+    for name, table in zip(("made_holders", "made_accounts", "made_tx"), bank, strict=True):
+        table.createOrReplaceTempView(name)
+    view = analytics.register_readable_view(spark, "made_tx", "made_accounts", "made_holders",
+                                            "made_listing")
+    got = [(r.tx_id, r.sender_name) for r in
+           analytics.readable_view_by_type(view, "transfer", 2).collect()]
+    assert got == [(1, "Anna"), (4, "Anna")]
+    [row] = analytics.readable_view_by_type(view).collect()
+    assert (row.tx_id, row.sender_name, row.amount) == (5, analytics.ATM_LABEL, D("2.00"))
