@@ -9,9 +9,10 @@ and join to longer passages.  The document with the smallest id keeps a
 repeated stretch.
 
 Digests are first reduced to those of more than one document, by a combining
-aggregate, and then joined with the stretches.  A passage that very many
+aggregate, stored, and then joined with the stretches.  A passage that very many
 documents share thus costs a few rows per task in the first step, and in the
-second adaptive execution splits its rows over several tasks.
+second adaptive execution splits its rows over several tasks, which it can't do
+beside an aggregate that isn't stored.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from kopek.llm.words import unused_name
+from kopek.session import checkpoint_dir
 
 #: A random number for each byte value.
 GEAR = np.array([xxh32_intdigest(bytes([value])) for value in range(256)], np.uint32)
@@ -102,10 +104,11 @@ def repeated_passages(documents: DataFrame, least: int = 120, id_col: str = "doc
     document alone don't count.  Rows without an id are left out; NULL and
     empty texts have no passages.  Other columns are ignored.
     """
+    checkpoint_dir(documents.sparkSession)
     stretches = _stretches(documents.where(F.col(id_col).isNotNull()), least, id_col, text_col)
     shared = (stretches.groupBy("digest")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where(F.col("first") != F.col("last")).select("digest", "first"))
+              .where(F.col("first") != F.col("last")).select("digest", "first").checkpoint())
     found = (stretches.join(shared, "digest")
              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"), "first",
                      (F.col("first") != F.col("doc_id")).alias("removed")))

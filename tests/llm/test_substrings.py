@@ -84,3 +84,15 @@ def test_first_holder_is_found_despite_an_earlier_short_match(spark):
     found = substrings.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id, r.first_doc_id, r.removed) for r in found) == [(2, 2, False),
                                                                            (3, 2, True)]
+
+
+def test_passages_of_twice_the_least_size_are_found(spark):
+    rng = random.Random(12)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnopqrst     ", k=n))
+    rows = []
+    for pair in range(300):
+        passage = text(240)
+        rows += [(2 * pair + i, text(rng.randint(100, 900)) + passage + text(rng.randint(100, 900)))
+                 for i in range(2)]
+    found = substrings.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len({r.doc_id for r in found.collect()}) >= 0.9 * len(rows)
