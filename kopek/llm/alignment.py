@@ -142,13 +142,16 @@ def _group_ends(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarra
 
 
 def _align(texts: list[str | None], sides: tuple[Side, Side]) -> dict[str, pa.Array]:
-    ids = ([], [])
+    ids, none = ([], []), np.zeros(0, np.uint16)
     for text in texts:
-        text = " " + text if text else ""
-        raw = text.encode()
-        both = [side.tokens(text, raw) for side in sides] if text else [None]
-        for side, found in enumerate(both if all(x is not None for x in both) else [np.zeros(0, np.uint16)] * 2):
-            ids[side].append(found)
+        found = [none, none]
+        if text:
+            text = " " + text
+            found = [side.tokens(text, text.encode()) for side in sides]
+            if any(x is None for x in found):
+                found = [none, none]
+        for side, own in zip(ids, found, strict=True):
+            side.append(own)
     frames = [_frame(x, side.size) for x, side in zip(ids, sides, strict=True)]
     last = _group_ends(*frames)
     ids_a, ids_b = (np.concatenate(x).astype(np.int64) for x in ids)
