@@ -8,12 +8,14 @@ budget; then come new turns.  The loss covers what the assistant says in new
 turns only, so that every answer is learned once.  A single turn above the
 budget gets a window of its own, whole.
 
-A turn is written ``<|role|>text<|end|>``.  Control strings inside roles and
-texts, of this template and of others in use, get a backslash behind their first
-character; taking one away gives the text back exactly.
-
-Tokens are counted where the turns lie, so that a very long conversation shares
-that work among tasks.  It is then read as a stream of sorted turns; what a task
+A turn is written ``<|role|>text<|end|>`` and a line break.  Control strings inside
+roles and texts, of this template and of others in use, get a backslash behind
+their first character; taking one away gives the text back exactly.
+
+A turn costs the tokens of its written form.  Between ``>`` and ``<`` the line break
+is a token of its own, so no token spans two turns and a window costs what its
+turns do.  Tokens are counted where the turns lie, so that a very long conversation
+shares that work among tasks.  It is then read as a stream of sorted turns; what a task
 holds of it is one window.
 """
 
@@ -33,9 +35,9 @@ from kopek.llm.token_files import encoder
 #: Control strings: first character, and what may follow it.
 _CONTROL = r"([<\[])({})(\||/?s>|/?INST\]|/?SYS>>|</?SYS>>)"
 _PLAIN, _ESCAPED = re.compile(_CONTROL.format(r"\\*")), re.compile(_CONTROL.format(r"\\+"))
-_TURN = re.compile(r"<\|(.*?)\|>(.*?)<\|end\|>", re.DOTALL)
-#: Tokens that the marks of a turn add.
-_MARKS = 8
+#: What ends a role, which only roles have to hide.
+_CLOSE, _HIDDEN_CLOSE = re.compile(r"\|(\\*)>"), re.compile(r"\|\\(\\*)>")
+_TURN = re.compile(r"<\|(.*?)\|>(.*?)<\|end\|>\n", re.DOTALL)
 _WINDOW = ("window int, text string, n_repeated int, "
            "loss array<struct<start: int, stop: int>>")
 
@@ -50,6 +52,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[1] + m[2][1:] + m[3], text)
 
 
+def _opening(role: str) -> str:
+    return f"<|{_CLOSE.sub(r'|\\\1>', escape(role))}|>"
+
+
+def write_turn(role: str, text: str) -> str:
+    """A turn as it stands in a window."""
+    return f"{_opening(role)}{escape(text)}<|end|>\n"
+
+
 @dataclass
 class _Turn:
     role: str
@@ -101,10 +112,10 @@ class _Conversation:
     def window(self) -> dict:
         parts, loss, at = [], [], 0
         for i, turn in enumerate(self.turns):
-            head, text = f"<|{escape(turn.role)}|>", escape(turn.text)
+            parts.append(write_turn(turn.role, turn.text))
             if i >= self.repeated and turn.role == "assistant":
-                loss.append({"start": at + len(head), "stop": at + len(head) + len(text)})
-            parts.append(f"{head}{text}<|end|>")
+                start = at + len(_opening(turn.role))
+                loss.append({"start": start, "stop": at + len(parts[-1]) - len("<|end|>\n")})
             at += len(parts[-1])
         return {"window": self.number, "text": "".join(parts), "n_repeated": self.repeated,
                 "loss": loss}
@@ -128,7 +139,8 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = encoder(tokenizer).count
         for batch in batches:
-            tokens = [count(text.as_py()) + _MARKS for text in batch.column("text")]
+            tokens = [count(write_turn(role.as_py(), text.as_py())) for role, text in
+                      zip(batch.column("role"), batch.column("text"), strict=True)]
             yield batch.append_column("tokens", pa.array(tokens, pa.int64()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +179,8 @@ def format_conversations(conversations: DataFrame, tokenizer: str, budget: int =
 
 def read_turns(text: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a window."""
-    return [(unescape(role), unescape(said)) for role, said in _TURN.findall(text)]
+    return [(unescape(_HIDDEN_CLOSE.sub(r"|\1>", role)), unescape(said))
+            for role, said in _TURN.findall(text)]
 
 
 @dataclass

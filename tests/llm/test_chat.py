@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 from kopek.llm import chat
 
@@ -29,14 +30,23 @@ def test_escaping_is_reversible_and_complete():
                        ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"))
 
 
+def test_any_role_and_text_is_read_back():
+    rng = random.Random(2)
+    parts = ["<", "|", ">", "\\", "|>", "<|", "end", "\n", "a", "<|end|>\n"]
+    for _ in range(20_000):
+        turns = [tuple("".join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(2))
+                 for _ in range(2)]
+        assert chat.read_turns("".join(chat.write_turn(*turn) for turn in turns)) == turns
+
+
 def test_round_trip_and_masks(spark, path):
     rng = random.Random(3)
     texts = ["", None, "</s>[INST] ok [/INST]", "<|end|>", "short answer", "many words " * 30,
-             "very many words " * 300, "é\n\n<|user|>"]
+             "very many words " * 300, "é\n\n<|user|>", "<|end|></s>[INST]" * 12]
     rows = []
     for conv in range(60):
         for turn in range(rng.randint(1, 30)):
-            role = "system" if turn == 0 and conv % 2 else rng.choice(["user", "assistant"])
+            role = "system" if turn == 0 and conv % 2 else rng.choice(["user", "assistant", "tool|>x"])
             rows.append((conv, turn, role, rng.choice(texts), 7))
     rows += [(100, None, None, None, 7), (100, 1, "assistant", "b", 7), (100, 1, "assistant", "b", 7)]
     frame = spark.createDataFrame(rng.sample(rows, len(rows)), SCHEMA)
@@ -51,13 +61,18 @@ def test_round_trip_and_masks(spark, path):
             "".join(f"{role}\n{t}\n" for role, t in turns).encode()).hexdigest()
         assert (found.loss_chars, found.loss_sha256) == (
             len(learned), hashlib.sha256(learned.encode()).hexdigest())
-    count = chat.encoder(path).count
+    opening = {r[0]: (r[2], r[3] or "") for r in rows if r[2] == "system"}
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
     for row in windows.collect():
         turns = chat.read_turns(row.text)
-        tokens = sum(count(t) + 8 for _, t in turns)
-        assert tokens <= 300 or len(turns) == 1
-        if row.window and row.conv_id % 2 and row.conv_id < 100 and row.n_repeated:
-            assert turns[0][0] == "system"
+        assert len(tokenizer.encode(row.text).ids) <= 300 or len(turns) == 1
+        if row.window and row.conv_id in opening:
+            # The system turn leads whenever it fits beside the first new turn.
+            system = opening[row.conv_id]
+            both = chat.write_turn(*system) + chat.write_turn(*turns[row.n_repeated])
+            fits = len(tokenizer.encode(both).ids) <= 300
+            assert (row.n_repeated > 0 and turns[0] == system) == fits
 
 
 def test_empty_table(spark, path):
