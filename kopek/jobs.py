@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek import schemas
-from kopek.operators import (analytics, approx, clients, fx, graph, ledger, maintenance, quality,
-                             reports)
+from kopek.operators import (analytics, approx, clients, fx, graph, ledger, maintenance, network,
+                             quality, reports)
 from kopek.plans import pipeline
-from kopek.sources import storage, synthetic
+from kopek.sources import storage, synthetic, tiles
 from kopek.sources.tables import register_table_view, scan_table, table_path
 from kopek.streaming import jobs as streams
 
@@ -628,3 +628,66 @@ def trace_of_funds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which incoming money paid for which outgoing money in each account, and how long it lay there."""
     accounts, tx = _read(spark, base_dir, "accounts", "bank_transactions")
     return ledger.trace_of_funds(accounts, tx)
+
+
+def _checked_values(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Transactions, accounts, and the transactions valued in roubles, all times checked."""
+    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts", "currency_rates")
+    fx.check_times(tx)
+    return tx, accounts, fx.value_in_roubles(tx, accounts, rates)
+
+
+def money_loops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three accounts that pay each other in a circle, with the value that can have gone round."""
+    _, _, valued = _checked_values(spark, base_dir)
+    return network.money_loops(valued)
+
+
+def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weight of each account in the payment network."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return network.account_influence(tx)
+
+
+def activity_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of transactions on one account with at most an hour between them."""
+    (tx,) = _read(spark, base_dir, "bank_transactions")
+    return analytics.activity_bursts(tx)
+
+
+def last_known_rate_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign-currency transactions at the last known rate, beside their value in the mart."""
+    tx, accounts, rates = _read(spark, base_dir, "bank_transactions", "accounts", "currency_rates")
+    return fx.last_known_rate_value(tx, accounts, rates)
+
+
+STATEMENT_TILES = ("account", "day")
+
+
+def account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every account's transactions in tiles by account and day; return them read back.
+
+    ``read_statements`` reads one account or one day from few files.
+    """
+    tx, accounts, valued = _checked_values(spark, base_dir)
+    day = F.unix_date(F.to_date("created_at"))
+    ends = tx.select(F.explode(F.array("from_account_id", "to_account_id")).alias("account"),
+                     day.alias("day")).where(F.col("account").isNotNull())
+    tiled = tiles.add_ranges(analytics.account_statements(accounts, valued),
+                             {"account": F.col("account_id"), "day": day},
+                             tiles.find_cuts(ends, STATEMENT_TILES))
+    stored = storage.publish_version(spark, tiled, _root(spark), "account_statements",
+                                     partition_by=tiles.range_columns(STATEMENT_TILES))
+    return stored.drop(*tiles.range_columns(STATEMENT_TILES))
+
+
+def read_statements(spark: SparkSession, account_id: int | None = None,
+                    day: dt.date | None = None) -> DataFrame:
+    """The stored statements of one account, one day, or both, from the files that can hold them."""
+    found = storage.read_published(spark, _root(spark), "account_statements")
+    if account_id is not None:
+        found = found.where(tiles.holds("account", account_id) & (F.col("account_id") == account_id))
+    if day is not None:
+        number = (day - dt.date(1970, 1, 1)).days
+        found = found.where(tiles.holds("day", number) & (F.to_date("created_at") == F.lit(day)))
+    return found.drop(*tiles.range_columns(STATEMENT_TILES))

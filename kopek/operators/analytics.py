@@ -162,6 +162,53 @@ def account_activity(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     return expanded.join(accounts.select("account_id"), "account_id", "left_semi")
 
 
+def account_statements(accounts: DataFrame, valued_tx: DataFrame) -> DataFrame:
+    """Every account's transactions with direction, other account and rouble value.
+
+    ``direction`` is 'out', 'in' or, for a transfer to itself, 'self'.
+    """
+    sender, receiver = F.col("from_account_id"), F.col("to_account_id")
+    mine = F.col("account_id")
+    return (valued_tx.withColumn("account_id", _endpoints(valued_tx))
+            .join(accounts.select("account_id"), "account_id", "left_semi")
+            .select("account_id", "tx_id", "created_at",
+                    F.when(sender == receiver, "self").when(sender == mine, "out")
+                    .otherwise("in").alias("direction"),
+                    F.when(sender == mine, receiver).otherwise(sender).alias("counterparty_id"),
+                    F.col("amount").cast(MONEY), F.col("amount_rub").cast(MONEY)))
+
+
+def activity_bursts(tx: DataFrame, gap_seconds: int = 3600, least: int = 3) -> DataFrame:
+    """Runs of at least ``least`` transactions of an account, each soon after the one before.
+
+    A run goes on while the next transaction comes at most ``gap_seconds`` later.
+    Transactions without a time are left out.
+
+    Transactions of one account that lie in the same stretch of ``gap_seconds``
+    always share a run, so they are added up first, wherever they are.  Only
+    these sums are put in order, and their number depends on the time covered,
+    not on how busy the account is.
+    """
+    at = F.col("created_at")
+    second = hour_number(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    stretches = (dedupe_transactions(tx, ["from_account_id", "to_account_id", "amount", "created_at"])
+                 .where(at.isNotNull())
+                 .select(_endpoints(tx).alias("account_id"), "created_at", "amount",
+                         F.floor(second / gap_seconds).alias("stretch"))
+                 .groupBy("account_id", "stretch")
+                 .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"),
+                      F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    order = Window.partitionBy("account_id").orderBy("stretch")
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    begins = F.coalesce(F.col("first") > F.lag("last").over(order) + gap, F.lit(True))
+    return (stretches.withColumn("begins", begins.cast("int"))
+            .withColumn("run", F.sum("begins").over(order))
+            .groupBy("account_id", "run")
+            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+                 F.sum("n").alias("tx_count"), F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
+            .where(F.col("tx_count") >= least).drop("run"))
+
+
 def rank_account_transactions(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """Each account's transactions numbered from the oldest (NULL times last, then tx_id).
 

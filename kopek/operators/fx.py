@@ -8,7 +8,9 @@ fallback rate when that day has no rate; it never uses another day's rate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopek.functions.money import (BASE_CURRENCY, FALLBACK_RATE, convert_amount,
@@ -194,6 +196,50 @@ def fx_mart_daily(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
                     F.col("amount_rub").cast(MONEY)))
 
 
+def check_times(tx: DataFrame) -> dt.date | None:
+    """The latest transaction day; a NULL created_at is an error, as in the mart.
+
+    For jobs that use a part of the mart: Spark may skip its own check in rows
+    or columns that they leave out.
+    """
+    found = tx.agg(F.count_if(F.col("created_at").isNull()).alias("missing"),
+                   F.max(transaction_day(F.col("created_at"))).alias("last")).first()
+    if found["missing"]:
+        raise ValueError(f"bank_transactions holds {found['missing']} rows with NULL created_at")
+    return found["last"]
+
+
+def last_known_rate_value(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
+                          base: str = BASE_CURRENCY) -> DataFrame:
+    """Foreign-currency transactions at the last known rate, beside their value in the mart.
+
+    The mart takes a fixed rate on days without one.  Here the latest rate on or
+    before the day counts, however old; ``days_old`` says how old.  A currency
+    without an earlier rate, or a NULL one, has none of the three.
+
+    Each rate is first carried over the days until the next one.  That gives a
+    table of one row per currency and day, so valuing the transactions is a
+    plain join on both.
+    """
+    last = F.lit(check_times(tx)).cast("date")
+    until = F.lead("effective_date").over(
+        Window.partitionBy("currency_code").orderBy("effective_date"))
+    known = (dedupe_rates(rates)
+             .where(F.col("currency_code").isNotNull() & (F.col("effective_date") <= last))
+             .withColumn("until", F.coalesce(F.date_sub(until, 1), last))
+             .select(F.col("currency_code").alias("_code"), F.col("effective_date").alias("rate_day"),
+                     F.col("rate_to_rub").alias("_rate"),
+                     F.explode(F.sequence("effective_date", "until")).alias("_day")))
+    day = transaction_day(F.col("created_at"))
+    return (fx_mart_daily(tx, accounts, rates)
+            .where(~F.col("currency").eqNullSafe(F.lit(base)))
+            .join(bounded_broadcast(known), (F.col("currency") == F.col("_code"))
+                  & (day == F.col("_day")), "left")
+            .select("tx_id", "currency", "amount_rub", "rate_day",
+                    F.date_diff(day, "rate_day").alias("days_old"),
+                    round_money(F.col("original_amount") * F.col("_rate")).alias("last_known_rub")))
+
+
 def fx_mart_flat(tx: DataFrame, accounts: DataFrame, rates: DataFrame,
                  base: str = BASE_CURRENCY) -> DataFrame:
     """Mart at one rate per currency, ignoring dates, with no fallback.
