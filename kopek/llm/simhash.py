@@ -1,9 +1,10 @@
 """Near-duplicates by SimHash fingerprints that differ in a few bits.
 
-Equal fingerprints are folded into one first.  Two fingerprints within
-``max_bits`` agree in at least one of ``max_bits`` + 1 parts of their 64 bits,
-so each is sent to one task per part, keyed by the part's value.  There the
-fingerprints of a key stand in Gray-code order, in which neighbours share most
+Equal fingerprints are folded into one first.  Of ``max_bits`` + a parts of their
+64 bits, two fingerprints within ``max_bits`` agree in at least a.  Each is
+therefore sent to one task for every choice of a parts, keyed by their bits.  More
+fingerprints get a larger a, hence longer keys, so that few share one by chance.
+The fingerprints of a key stand in Gray-code order, in which neighbours share most
 bits, under a tree whose nodes hold the bit pattern that all fingerprints below
 them share.  Two nodes whose patterns already differ in more than ``max_bits``
 bits rule out every pair below them.
@@ -16,22 +17,27 @@ again.  A key with very many fingerprints is split into parts that meet in pairs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kopek.llm.words import without_rows
 from kopek.operators.common import bounded_broadcast
-from kopek.operators.graph import SALTS, connected_components
+from kopek.operators.graph import connected_components
 from kopek.session import checkpoint_dir
 
 #: Children of a node of the Gray-order tree.
 FAN = 16
 #: Fingerprints of one key that a task compares at most.
 GROUP = 50_000
+#: Unrelated fingerprints that may share a key on average before keys get longer.
+STRANGERS = 1000
+#: Partitions over which one group's fingerprints are spread.
+SPREAD = 8
 _BLOCK = 1 << 15
 
 
@@ -169,14 +175,37 @@ def _link_keys(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.
         yield answer(np.concatenate(kept))
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int = 4, group: int = GROUP) -> DataFrame:
+def parts_to_agree(fingerprints: int, max_bits: int) -> int:
+    """How many parts a key takes so that few of so many fingerprints share one by chance."""
+    for agree in (1, 2, 3):
+        if fingerprints >> (64 * agree // (max_bits + agree)) < STRANGERS:
+            return agree
+    return 4
+
+
+def _keys(max_bits: int, agree: int) -> list[Column]:
+    """One key for every choice of ``agree`` parts: their bits and the choice's number."""
+    parts = max_bits + agree
+    spans = list(pairwise(64 * i // parts for i in range(parts + 1)))
+    keys = []
+    for number, chosen in enumerate(choices := list(combinations(spans, agree))):
+        key = F.lit(0).cast("long")
+        for low, high in chosen:
+            bits = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+            key = F.shiftleft(key, high - low).bitwiseOR(bits)
+        keys.append(key * len(choices) + number)
+    return keys
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int = 4, group: int = GROUP,
+                        agree: int | None = None) -> DataFrame:
     """Pairs (a, b) that connect all fingerprints linked within ``max_bits`` bits.
 
     ``distinct`` has each ``fingerprint`` once; ``max_bits`` is at least 1.
+    ``agree`` is the number of parts in a key, by default as many as the
+    fingerprints need; the links connect the same groups whatever it is.
     """
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    keys = [F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-            * 64 + i for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))]
+    keys = _keys(max_bits, agree or parts_to_agree(distinct.count(), max_bits))
     gray = F.col("fingerprint")
     for shift in (1, 2, 4, 8, 16, 32):  # rank in Gray-code order
         gray = gray.bitwiseXOR(F.shiftrightunsigned(gray, shift))
@@ -208,8 +237,8 @@ def _grouped(documents: DataFrame, shingle: int, max_bits: int, id_col: str,
     alone = distinct.join(found, F.col("fingerprint") == F.col("vertex"), "left_anti")
     # Fingerprints of one large group are spread over partitions; its first row is repeated.
     first = (linked.groupBy("component").agg(F.min("first").alias("first"))
-             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    salt = F.pmod(F.xxhash64("fingerprint"), F.lit(SALTS)).cast("int")
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    salt = F.pmod(F.xxhash64("fingerprint"), F.lit(SPREAD)).cast("int")
     of = (linked.drop("first").withColumn("salt", salt).join(first, ["component", "salt"])
           .select("fingerprint", "first").unionByName(alone.select("fingerprint", "first")))
     return rows.join(of, "fingerprint")

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from kopek.llm.simhash import (fingerprint, keep_one, linked_fingerprints, near_duplicates,
-                               near_links)
+                               near_links, parts_to_agree)
 
 SCHEMA = "doc_id long, text string, fingerprint string"
 
@@ -74,10 +74,10 @@ def test_distributed_links_with_split_keys(spark):
     rows = spark.createDataFrame([(v - (1 << 64) if v >> 63 else v,) for v in values],
                                  "fingerprint long")
     want = components(values, 4)
-    for group in (50_000, 4):
+    for group, agree in [(50_000, None), (4, 1), (50_000, 2), (4, 3), (50_000, 4)]:
         smallest, changed = {v: v for v in values}, True
         links = [(r.a % (1 << 64), r.b % (1 << 64))
-                 for r in linked_fingerprints(rows, 4, group).collect()]
+                 for r in linked_fingerprints(rows, 4, group, agree).collect()]
         while changed:
             changed = False
             for a, b in links:
@@ -87,6 +87,13 @@ def test_distributed_links_with_split_keys(spark):
         assert smallest == want
 
 
+def test_keys_grow_with_the_fingerprints():
+    chosen = [parts_to_agree(10 ** digits, 4) for digits in range(13)]
+    assert chosen[0] == 1 and chosen[-1] == 4 and chosen == sorted(chosen)
+    for digits, agree in enumerate(chosen[:-1]):
+        assert 10 ** digits / 2 ** (64 * agree // (4 + agree)) < 1000
+
+
 def test_documents(spark):
     rng = random.Random(2)
     base = " ".join(str(rng.randint(0, 10 ** 6)) for _ in range(400))
