@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from kopek.operators.common import bounded_broadcast
 from kopek.session import checkpoint_dir
 
-# Partitions over which the pairs of one vertex are spread when joined.
-SALTS = 8
-
 
 def undirected_edges(tx: DataFrame) -> DataFrame:
     """(a, b) pairs with a < b for transactions between two different accounts."""
@@ -28,30 +25,28 @@ def undirected_edges(tx: DataFrame) -> DataFrame:
 def _with_smallest(pairs: DataFrame, smallest: DataFrame) -> DataFrame:
     """Attach to each (u, v) pair the smallest vertex m found for u.
 
-    The centre of a star meets all its neighbours here, so the pairs of one u
-    are spread by a hash of v over ``SALTS`` partitions, and the one small row
-    of u is repeated for each of them.
+    The centre of a star meets all its neighbours here.  ``smallest`` is a stored
+    table, not an aggregate still to run, so both sides are plain shuffles and
+    adaptive execution splits the pairs of a large centre by their size.
     """
-    spread = pairs.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int"))
-    repeated = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(repeated, ["u", "salt"]).drop("salt")
+    return pairs.join(smallest, "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest vertex of u's neighbourhood."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (_with_smallest(both, smallest).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("b"), F.col("m").alias("a"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .where(F.col("a") != F.col("b")).distinct())
+            .where(F.col("a") != F.col("b")).distinct().checkpoint())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))   # v < u
-    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = down.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = _with_smallest(down, smallest)
     pairs = (linked.select(F.col("v").alias("x"), F.col("m").alias("y"))
              .unionByName(smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))))
