@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from kopek import jobs
 from kopek.operators import graph
@@ -44,6 +45,28 @@ def test_components_small_graph(spark):
     assert got == {3: 3, 5: 3, 9: 3, 7: 7, 8: 7, 2: 2, 11: 2, 20: 2, 30: 2}
 
 
+def test_a_large_centre_is_split(spark):
+    """The join that meets a star's centre is spread over tasks, and its result is right."""
+    names = ["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.autoBroadcastJoinThreshold",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    star = spark.range(2, 200_000, numPartitions=8).select(F.lit(1).cast("long").alias("u"),
+                                                           F.col("id").alias("v"))
+    others = spark.range(2, 2000).select(F.col("id").alias("u"), F.lit(1).cast("long").alias("v"))
+    pairs = star.unionByName(others)
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+    try:
+        for name, value in zip(names, ["50KB", "50KB", "-1", "-1"], strict=True):
+            spark.conf.set(name, value)
+        joined = graph._with_smallest(pairs, smallest)
+        assert len(joined.collect()) == 199_998 + 1998
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_components_match_union_find(spark, sf001):
     edges = duckdb.sql(
         f"SELECT from_account_id, to_account_id FROM '{sf001}/bank_transactions.parquet' "
