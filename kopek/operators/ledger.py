@@ -193,7 +193,8 @@ def _replay_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Only the current segment's balance is held, so memory stays one batch
     however many calls an account has.  A segment starts at an 'open', which
     sets the balance to zero whatever came before, so segments never need
-    each other's balances; segment 0 holds the calls before any open.
+    each other's balances; segment 0 holds the calls before any open and
+    starts from the account's earlier balance.
     """
     current_key = None
     balance = None
@@ -202,10 +203,11 @@ def _replay_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                    pdf["segment"].tolist())
         ops = pdf["op"].tolist()
         cents = pdf["amount_cents"].tolist()
+        earlier = pdf["earlier_cents"].tolist()
         statuses, after = [], []
-        for key, op, amount in zip(keys, ops, cents):
+        for key, op, amount, before in zip(keys, ops, cents, earlier):
             if key != current_key:
-                current_key, balance = key, None
+                current_key, balance = key, None if pd.isna(before) else int(before)
             amount = None if pd.isna(amount) else int(amount)
             op = None if op is None or (isinstance(op, float) and pd.isna(op)) else op
             status, balance = ledger_step(balance, op, amount)
@@ -218,14 +220,12 @@ def _replay_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "balance_cents": pd.array(after, dtype="Int64")})
 
 
-def guarded_ledger(ops: DataFrame, partitions: int | None = None,
-                   seq_bucket: int = 1_000_000) -> DataFrame:
-    """Replay open / deposit / withdraw calls per (client_id, account_number) in seq order.
+def replay_calls(ops: DataFrame, earlier: DataFrame | None = None, partitions: int | None = None,
+                 seq_bucket: int = 1_000_000) -> DataFrame:
+    """Each call with its status and the balance after it in kopecks.
 
-    Statuses: ok, insufficient_funds (withdrawal above the balance, no
-    change), no_account (deposit or withdraw before any open, or a NULL
-    client or number), invalid_amount (NULL amount), unknown_op (any other
-    op text).  'open' resets the balance to 0.00.
+    ``earlier`` has the balances (client_id, account_number, balance_cents) that
+    earlier calls left; an account that is not in it isn't open yet.
 
     A call depends on the outcome of the account's earlier calls, but only
     back to the latest 'open', which resets the balance.  So each account's
@@ -241,26 +241,48 @@ def guarded_ledger(ops: DataFrame, partitions: int | None = None,
     base = ops.select("seq", "client_id", "account_number", "op", "amount")
     unkeyed = base.where(keyless).select(
         "seq", "client_id", "account_number", "op", "amount",
-        F.lit("no_account").alias("status"), F.lit(None).cast(MONEY_SUM).alias("balance_after"))
-
-    keyed = (base.where(~keyless)
-             .withColumn("_acct", F.struct("client_id", "account_number"))
+        F.lit("no_account").alias("status"), F.lit(None).cast("bigint").alias("balance_cents"))
+
+    keyed = base.where(~keyless)
+    if earlier is None:
+        keyed = keyed.withColumn("earlier_cents", F.lit(None).cast("bigint"))
+    else:
+        # Hashing the balances, of which an account has one, leaves its calls unsorted.
+        keyed = keyed.join(earlier.withColumnRenamed("balance_cents", "earlier_cents")
+                           .hint("shuffle_hash"), ["client_id", "account_number"], "left")
+    keyed = (keyed.withColumn("_acct", F.struct("client_id", "account_number"))
              .withColumn("_is_open", F.coalesce(F.col("op") == "open", F.lit(False)).cast("int")))
     segmented = number_in_order(keyed, "_acct", F.floor(F.col("seq") / F.lit(seq_bucket)),
                                 [F.col("seq").asc()], value="_is_open", row_col="_pos",
                                 running_col="_opens")
     prepared = segmented.select(
-        "seq", "client_id", "account_number", "op", "amount",
+        "seq", "client_id", "account_number", "op", "amount", "earlier_cents",
         F.col("_opens").cast("bigint").alias("segment"),
         (F.col("amount") * 100).cast("bigint").alias("amount_cents"))
     spread = F.xxhash64("client_id", "account_number", "segment")
     prepared = (prepared.repartition(partitions, spread) if partitions
                 else prepared.repartition(spread))
-    replayed = (prepared.sortWithinPartitions("client_id", "account_number", "segment", "seq")
-                .mapInPandas(_replay_sorted, LEDGER_RESULT))
+    return (prepared.sortWithinPartitions("client_id", "account_number", "segment", "seq")
+            .mapInPandas(_replay_sorted, LEDGER_RESULT).unionByName(unkeyed))
+
+
+def in_roubles(replayed: DataFrame) -> DataFrame:
+    """The result of ``replay_calls`` with ``balance_after`` in roubles."""
     return replayed.select("seq", "client_id", "account_number", "op", "amount", "status",
                            (F.col("balance_cents").cast(MONEY_SUM) / 100)
-                           .cast(MONEY_SUM).alias("balance_after")).unionByName(unkeyed)
+                           .cast(MONEY_SUM).alias("balance_after"))
+
+
+def guarded_ledger(ops: DataFrame, partitions: int | None = None,
+                   seq_bucket: int = 1_000_000) -> DataFrame:
+    """Replay open / deposit / withdraw calls per (client_id, account_number) in seq order.
+
+    Statuses: ok, insufficient_funds (withdrawal above the balance, no
+    change), no_account (deposit or withdraw before any open, or a NULL
+    client or number), invalid_amount (NULL amount), unknown_op (any other
+    op text).  'open' resets the balance to 0.00.
+    """
+    return in_roubles(replay_calls(ops, partitions=partitions, seq_bucket=seq_bucket))
 
 
 LEDGER_STATUSES = ["ok", "insufficient_funds", "no_account", "invalid_amount", "unknown_op"]

@@ -14,6 +14,7 @@ newest snapshot and the changes since.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,25 @@ def read_current(spark: SparkSession, sink: str, schema: T.StructType,
     return None if changes is None else latest_per_key(changes, key)
 
 
+def read_before(spark: SparkSession, sink: str, schema: T.StructType, key: list[str],
+                batch_id: int) -> DataFrame | None:
+    """The row of every key as the micro-batches before ``batch_id`` left it; None before the first.
+
+    Only the folders of changes since the newest snapshot are read, or listed.
+    That snapshot must be older than ``batch_id``.
+    """
+    snapshot = storage.published_entry(spark, sink, "snapshot")
+    upto = -1 if snapshot is None else int(snapshot["note"])
+    parts = [] if snapshot is None else [spark.read.schema(schema).parquet(snapshot["path"])
+                                         .withColumn(BATCH_COL, F.lit(upto).cast("bigint"))]
+    folder = os.path.join(sink, "changes")
+    since = [os.path.join(folder, f"{BATCH_COL}={n}") for n in range(upto + 1, batch_id)]
+    if since:
+        numbered = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+        parts.append(spark.read.schema(numbered).option("basePath", folder).parquet(*since))
+    return latest_per_key(reduce(DataFrame.unionByName, parts), key) if parts else None
+
+
 def write_changes(df: DataFrame, sink: str, batch_id: int, schema: T.StructType, key: list[str],
                   snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Write the rows that a micro-batch changed, and a snapshot when one is due."""

@@ -8,8 +8,8 @@
 * stream_balances: keeps account balances current, as the insert trigger
   does, from the summed posting legs per account.
 * stream_quality_counts: running counters of the feed's quality.
-* stream_ledger: replays ledger calls per account with the balance kept in
-  the state store.
+* stream_ledger: replays ledger calls per account, with the balances that each
+  micro-batch leaves kept beside its checkpoint.
 
 Each returns the started query's sink after it has caught up with its source
 (``availableNow``), or, given ``every``, keeps running on a processing-time
@@ -19,19 +19,19 @@ committed micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kopek import schemas
 from kopek.operators import fx, ledger
 from kopek.schemas import MONEY_SUM
-from kopek.streaming.common import (BATCH_COL, SNAPSHOT_EVERY, read_batches, read_current,
-                                    read_stream, run_until_caught_up, write_batch, write_changes)
+from kopek.sources import storage
+from kopek.streaming.common import (BATCH_COL, SNAPSHOT_EVERY, read_batches, read_before,
+                                    read_current, read_stream, run_until_caught_up, write_batch,
+                                    write_changes)
 
 
 # -- rouble mart -------------------------------------------------------------------
@@ -145,7 +145,6 @@ def stream_quality_counts(spark: SparkSession, tx_source: str, sink: str, checkp
     so a replayed micro-batch replaces its counts instead of adding to them;
     the counters are the sums over all micro-batches.
     """
-    import os
     raw = read_stream(spark, tx_source, schemas.BANK_TRANSACTIONS, max_files_per_trigger)
 
     def count_rows(batch: DataFrame, batch_id: int) -> None:
@@ -189,63 +188,44 @@ def read_quality_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- ledger ------------------------------------------------------------------------------
 
-LEDGER_OUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("client_id", T.LongType()),
-    T.StructField("account_number", T.StringType()), T.StructField("op", T.StringType()),
-    T.StructField("amount", schemas.MONEY), T.StructField("status", T.StringType()),
+LEDGER_KEY = ["client_id", "account_number"]
+LEDGER_BALANCES = T.StructType([
+    T.StructField("client_id", T.LongType()), T.StructField("account_number", T.StringType()),
     T.StructField("balance_cents", T.LongType())])
-LEDGER_STATE = T.StructType([T.StructField("balance_cents", T.LongType())])
-
-
-def _replay_account(key, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one account's new calls in seq order to the balance kept in state."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    balance = None
-    if state.exists:
-        (stored,) = state.get
-        balance = None if stored is None else int(stored)
-    statuses, after = [], []
-    for op, cents in zip(pdf["op"].tolist(), pdf["amount_cents"].tolist()):
-        amount = None if pd.isna(cents) else int(cents)
-        status, balance = ledger.ledger_step(balance, op, amount)
-        statuses.append(status)
-        after.append(balance)
-    state.update((balance,))
-    yield pd.DataFrame({
-        "seq": pdf["seq"], "client_id": pdf["client_id"].astype("Int64"),
-        "account_number": pdf["account_number"], "op": pdf["op"], "amount": pdf["amount"],
-        "status": statuses, "balance_cents": pd.array(after, dtype="Int64")})
 
 
 def stream_ledger(spark: SparkSession, ops_source: str, sink: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, every: str | None = None):
-    """Replay ledger calls as they stream in, one account's balance per state entry.
-
-    The calls must arrive in seq order across micro-batches; within a
-    micro-batch each account's calls are sorted by seq before replay.  Calls
-    without a client or number are answered at once and never grouped.
+                  max_files_per_trigger: int | None = None, every: str | None = None,
+                  snapshot_every: int = SNAPSHOT_EVERY):
+    """Replay ledger calls as they stream in, with every account's balance kept between micro-batches.
+
+    The calls must arrive in seq order across micro-batches.  A micro-batch is
+    replayed as a whole, like a stored ledger, from the balances that the ones
+    before it left, so its time depends on the number of calls and not on how
+    many accounts they name.  It then stores the balances that it changed in
+    the checkpoint folder.  One that is repeated after a failure starts from the
+    same balances again: its own are not read.
     """
     stream = read_stream(spark, ops_source, schemas.LEDGER_OPS, max_files_per_trigger)
-    keyless = F.col("client_id").isNull() | F.col("account_number").isNull()
-    answered = stream.where(keyless).select(
-        "seq", "client_id", "account_number", "op", "amount", F.lit("no_account").alias("status"),
-        F.lit(None).cast("bigint").alias("balance_cents"))
-    prepared = stream.where(~keyless).withColumn("amount_cents", (F.col("amount") * 100).cast("bigint"))
-    replayed = (prepared.groupBy("client_id", "account_number")
-                .applyInPandasWithState(_replay_account, LEDGER_OUT, LEDGER_STATE,
-                                        "append", GroupStateTimeout.NoTimeout))
-
-    def write_results(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+    balances = os.path.join(checkpoint, "balances")
 
-    writer = replayed.unionByName(answered).writeStream.outputMode("append").foreachBatch(write_results)
-    return run_until_caught_up(writer, checkpoint, every)
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = read_before(session, balances, LEDGER_BALANCES, LEDGER_KEY, batch_id)
+        if batch_id and batch_id % snapshot_every == 0:
+            path = storage.write_version(earlier, balances, "snapshot")
+            storage.publish(session, balances, "snapshot", path, note=str(batch_id - 1))
+            earlier = session.read.schema(LEDGER_BALANCES).parquet(path)
+        write_batch(ledger.replay_calls(batch, earlier), sink, batch_id)
+        answered = session.read.schema(ledger.LEDGER_RESULT).parquet(
+            os.path.join(sink, f"{BATCH_COL}={batch_id}"))
+        left = (answered.where(F.col("client_id").isNotNull() & F.col("account_number").isNotNull())
+                .groupBy(*LEDGER_KEY).agg(F.max_by("balance_cents", "seq").alias("balance_cents")))
+        write_batch(left, balances, batch_id, part="changes")
+
+    return run_until_caught_up(stream.writeStream.foreachBatch(replay), checkpoint, every)
 
 
 def read_ledger(spark: SparkSession, sink: str) -> DataFrame:
     """Every replayed call with its status and balance after it."""
-    batches = read_batches(spark, sink, LEDGER_OUT)
-    return batches.select("seq", "client_id", "account_number", "op", "amount", "status",
-                          (F.col("balance_cents").cast(MONEY_SUM) / 100).cast(MONEY_SUM)
-                          .alias("balance_after"))
+    return ledger.in_roubles(read_batches(spark, sink, ledger.LEDGER_RESULT))

@@ -119,6 +119,23 @@ def test_stream_ledger_restart(spark, tables):
     assert spark_rows(streams.read_ledger(spark, sink)) == spark_rows(ledger.guarded_ledger(ops))
 
 
+def test_stream_ledger_repeats_a_failed_batch(spark, tables):
+    """A micro-batch whose end was not recorded runs again from the balances before it."""
+    ops = tables["ledger_ops"]
+    work = tempfile.mkdtemp(prefix="kopek-ledger-")
+    source, sink, ckpt = (os.path.join(work, p) for p in ("source", "sink", "checkpoint"))
+    for piece, path in _stage(ops, source, "seq", 3):
+        _deliver(piece, path)
+        query = streams.stream_ledger(spark, source, sink, ckpt, max_files_per_trigger=1,
+                                      snapshot_every=2)
+        # Accounts are not replayed one by one by a stateful operator.
+        assert not query.lastProgress["stateOperators"]
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    streams.stream_ledger(spark, source, sink, ckpt, max_files_per_trigger=1, snapshot_every=2)
+    assert spark_rows(streams.read_ledger(spark, sink)) == spark_rows(ledger.guarded_ledger(ops))
+
+
 def test_stream_balances_keep_running_until_stopped(spark, tables):
     tx, accounts = tables["bank_transactions"], tables["accounts"]
     work = tempfile.mkdtemp(prefix="kopek-live-")
