@@ -27,9 +27,21 @@ def _with_smallest(pairs: DataFrame, smallest: DataFrame) -> DataFrame:
 
     The centre of a star meets all its neighbours here.  ``smallest`` is a stored
     table, not an aggregate still to run, so both sides are plain shuffles and
-    adaptive execution splits the pairs of a large centre by their size.
+    adaptive execution splits the pairs of a large centre by their size.  Only
+    ``smallest``, with one row for each u, is held in memory: a sort would hold
+    the pairs of a centre that is not large enough to be split.
     """
-    return pairs.join(smallest, "u")
+    return pairs.join(smallest.hint("shuffle_hash"), "u")
+
+
+def _distinct_edges(pairs: DataFrame) -> DataFrame:
+    """The pairs as distinct edges (a, b), a < b.
+
+    They are dealt out before they are compared: at a large centre all are
+    different, and comparing them there would hold them all in one task.
+    """
+    return (pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+            .where(F.col("a") != F.col("b")).repartition("a", "b").distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -37,10 +49,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
-    return (_with_smallest(both, smallest).where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("b"), F.col("m").alias("a"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    larger = _with_smallest(both, smallest).where(F.col("v") > F.col("u"))
+    return _distinct_edges(larger.select(F.col("v").alias("x"), F.col("m").alias("y"))).checkpoint()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -50,8 +60,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     linked = _with_smallest(down, smallest)
     pairs = (linked.select(F.col("v").alias("x"), F.col("m").alias("y"))
              .unionByName(smallest.select(F.col("u").alias("x"), F.col("m").alias("y"))))
-    return (pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .where(F.col("a") != F.col("b")).distinct())
+    return _distinct_edges(pairs)
 
 
 def _signature(edges: DataFrame) -> tuple:

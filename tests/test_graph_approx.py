@@ -61,7 +61,9 @@ def test_a_large_centre_is_split(spark):
             spark.conf.set(name, value)
         joined = graph._with_smallest(pairs, smallest)
         assert len(joined.collect()) == 199_998 + 1998
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+        assert "Sort [u#" not in plan
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
