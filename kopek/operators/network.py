@@ -75,31 +75,55 @@ def account_influence(tx: DataFrame, damping: float = 0.85, error: float = 0.01,
     so each account starts with 1, what is handed on is added up round by round,
     and the sum is scaled to 1 at the end.
 
-    What a round adds shrinks by ``damping`` or faster, so what is still to come
-    is about damping / (1 - damping) of the last addition.  Rounds end when that
-    is below a quarter of ``error``, relative to the value, for every account.
+    Between two rounds, what an account gets grows or shrinks by some factor.  From
+    then on all factors stay between the smallest and the largest one found,
+    so they bound the sum of everything that is still to come.  Rounds end when
+    that is known to a quarter of ``error``, relative to the value, for every account,
+    and the middle of the bounds is added.  They also end when all of it, at most
+    about damping / (1 - damping) of the last addition, is below that.
+
+    The links stay dealt out by source from round to round; only accounts and
+    what they are handed are shuffled.
     """
-    checkpoint_dir(tx.sparkSession)
+    spark = tx.sparkSession
+    checkpoint_dir(spark)
     links = _links(dedupe_transactions(tx, ["from_account_id", "to_account_id"]),
                    F.count(F.lit(1)).alias("n")).checkpoint()
     sent = links.groupBy("source").agg(F.sum("n").alias("sent")).checkpoint()
-    shares = links.join(sent, "source").select(
-        "source", "target", (F.lit(damping) * F.col("n") / F.col("sent")).alias("share")).checkpoint()
+    shares = (links.join(sent, "source")
+              .select("source", "target", (F.lit(damping) * F.col("n") / F.col("sent")).alias("share"))
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source").persist())
     state = (_accounts(links).distinct()
-             .select("account_id", F.lit(1.0).alias("weight"), F.lit(1.0).alias("added"))
+             .select("account_id", F.lit(1.0).alias("weight"), F.lit(0.0).alias("before"),
+                     F.lit(1.0).alias("added"))
              .checkpoint())
     small = state.count() <= BROADCAST_MAX_ROWS
-    for _ in range(max_rounds):
-        giving = state.where(F.col("added") > 0).select(F.col("account_id").alias("source"), "added")
-        handed = (shares.join(F.broadcast(giving) if small else giving, "source")
-                  .select(F.col("target").alias("account_id"), F.lit(0.0).alias("weight"),
-                          (F.col("share") * F.col("added")).alias("added")))
-        state = (state.withColumn("added", F.lit(0.0)).unionByName(handed)
-                 .groupBy("account_id").agg(F.sum("weight").alias("weight"),
-                                            F.sum("added").alias("added"))
-                 .withColumn("weight", F.col("weight") + F.col("added")).checkpoint())
-        now = state.agg(F.max(F.col("added") / F.col("weight")).alias("added"),
-                        F.sum("weight").alias("total")).first()
-        if (now["added"] or 0) * damping / (1 - damping) <= error / 4:
-            return state.select("account_id", (F.col("weight") / F.lit(now["total"])).alias("influence"))
+    factor = F.when(F.col("before") > 0, F.col("added") / F.col("before"))
+    try:
+        for _ in range(max_rounds):
+            giving = state.where(F.col("added") > 0).select(F.col("account_id").alias("source"), "added")
+            handed = (shares.join(F.broadcast(giving) if small else giving.hint("shuffle_hash"), "source")
+                      .select(F.col("target").alias("account_id"), F.lit(0.0).alias("weight"),
+                              F.lit(0.0).alias("before"),
+                              (F.col("share") * F.col("added")).alias("added")))
+            state = (state.select("account_id", "weight", F.col("added").alias("before"),
+                                  F.lit(0.0).alias("added")).unionByName(handed)
+                     .groupBy("account_id").agg(*[F.sum(c).alias(c) for c in ("weight", "before", "added")])
+                     .withColumn("weight", F.col("weight") + F.col("added")).checkpoint())
+            now = state.agg(F.max(F.col("added") / F.col("weight")).alias("largest"),
+                            F.min(factor).alias("low"), F.max(factor).alias("high"),
+                            F.sum("weight").alias("weight"), F.sum("added").alias("added")).first()
+            largest, rest = now["largest"] or 0, None
+            if largest * damping / (1 - damping) <= error / 4:
+                rest = 0.0
+            elif now["high"] < 1:
+                least, most = (f / (1 - f) for f in (now["low"], now["high"]))
+                if largest * (most - least) / 2 <= error / 4:
+                    rest = (least + most) / 2
+            if rest is not None:
+                total = (now["weight"] or 0) + rest * (now["added"] or 0)
+                return state.select("account_id", ((F.col("weight") + rest * F.col("added"))
+                                                   / F.lit(total)).alias("influence"))
+    finally:
+        shares.unpersist()
     raise RuntimeError(f"influence did not settle within {max_rounds} rounds")

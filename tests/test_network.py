@@ -86,6 +86,13 @@ def test_influence_solves_its_equation(spark, rows):
         assert value == pytest.approx(exact[at[name]], rel=0.01)
 
 
+def test_influence_settles_in_few_rounds(spark):
+    """Once all accounts gain by about the same factor, what is still to come is known."""
+    found = network.account_influence(
+        frame(spark, "bank_transactions", transactions(2, 300, 60)), max_rounds=16).collect()
+    assert sum(r.influence for r in found) == pytest.approx(1)
+
+
 def test_influence_of_nobody(spark):
     assert network.account_influence(frame(spark, "bank_transactions", [])).count() == 0
 
