@@ -80,13 +80,13 @@ def balance_timeline(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     The running sum is built per (account, hour) in parallel and shifted by
     the totals of the account's earlier hours.
     """
-    legs = _legs(tx, CREDIT_TYPES, DEBIT_TYPES).join(
-        accounts.select("account_id", F.col("balance").alias("_opening")), "account_id")
+    legs = _legs(tx, CREDIT_TYPES, DEBIT_TYPES)
     order = [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc(),
              F.when(F.col("leg") == "debit", 0).otherwise(1).asc()]
     numbered = number_in_order(legs, "account_id",
-                               hour_number(F.col("created_at")), order,
-                               value="delta")
+                               hour_number(F.col("created_at")), order, value="delta",
+                               known=accounts.select("account_id",
+                                                     F.col("balance").alias("_opening")))
     return numbered.select(
         "account_id", "tx_id", "leg", "created_at", "delta",
         (F.col("_opening") + F.col("running_total")).cast(MONEY_SUM).alias("balance_after"))

@@ -22,7 +22,8 @@ _LAST_BUCKET = (1 << 62)
 
 def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column],
                     value: str | None = None, row_col: str = "row_num",
-                    running_col: str = "running_total") -> DataFrame:
+                    running_col: str = "running_total",
+                    known: DataFrame | None = None) -> DataFrame:
     """Add a 1-based row number per ``key`` in ``order`` and, with ``value``,
     the running sum of ``value`` up to and including each row.
 
@@ -30,6 +31,10 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
     a key, so that numbering buckets one after another gives the same
     numbers as one pass over the whole key.  A NULL bucket (a row without a
     time) joins the last bucket, as NULL times sort last.
+
+    With ``known``, a table of ``key`` and other columns, only its keys are kept
+    and those columns added.  It meets the bucket totals, not the rows: joined to
+    the rows, it would first gather all rows of a key in one task.
     """
     with_bucket = df.withColumn("_bucket", F.coalesce(bucket.cast("bigint"),
                                                       F.lit(_LAST_BUCKET)))
@@ -55,6 +60,9 @@ def number_in_order(df: DataFrame, key: str, bucket: Column, order: list[Column]
         offsets = offsets.withColumn(
             "_offset_sum", F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)))
         keep.append("_offset_sum")
+    if known is not None:
+        offsets = offsets.join(known, key)
+        keep += [c for c in known.columns if c != key]
 
     # A plain equi-join on (key, bucket): its keys match the window's
     # partitioning and order, so the numbered rows need no further shuffle

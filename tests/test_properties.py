@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -82,6 +83,27 @@ def test_hot_account_is_numbered_in_several_tasks(spark):
     assert re.search(r"hashpartitioning\(account#\d+, _bucket#\d+L, \d+\), REPARTITION", plan)
 
 
+@pytest.mark.parametrize("job", [
+    jobs.balance_timeline,
+])
+def test_no_task_gathers_the_transactions_of_an_account(spark, sf0001, job, monkeypatch):
+    """Only totals are dealt out by account alone, whatever the size of the account table."""
+    frames, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "-1")
+        frames.append(job(spark, sf0001))
+        plan = "\n".join(df._jdf.queryExecution().executedPlan().toString() for df in frames)
+    finally:
+        spark.conf.set(name, before)
+    dealt = re.findall(r"hashpartitioning\(account_id#\d+L, \d+\).*\n(.*\n.*)", plan)
+    assert dealt
+    assert not [rows for rows in dealt if "tx_id" in rows]
+
+
 def test_mart_reconciles_with_its_source(spark, sf001):
     row = jobs.mart_reconciliation(spark, sf001).first()
     assert row.missing == row.extra == row.rub_changed == 0
