@@ -149,6 +149,13 @@ def _endpoints(tx: DataFrame) -> Column:
         F.array(F.col("from_account_id"), F.col("to_account_id")))))
 
 
+def _activity(tx: DataFrame) -> DataFrame:
+    """(account, transaction) for both ends of every transaction, known account or not."""
+    return dedupe_transactions(tx).select(
+        _endpoints(tx).alias("account_id"), "tx_id", F.col("amount").cast(MONEY),
+        "tx_type", "created_at")
+
+
 def account_activity(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """(account, transaction) for every transaction an account sent or received.
 
@@ -156,10 +163,7 @@ def account_activity(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     transaction is expanded to its distinct endpoints and semi-joined to the
     accounts, so no nested-loop join is planned.
     """
-    expanded = dedupe_transactions(tx).select(
-        _endpoints(tx).alias("account_id"), "tx_id", F.col("amount").cast(MONEY),
-        "tx_type", "created_at")
-    return expanded.join(accounts.select("account_id"), "account_id", "left_semi")
+    return _activity(tx).join(accounts.select("account_id"), "account_id", "left_semi")
 
 
 def account_statements(accounts: DataFrame, valued_tx: DataFrame) -> DataFrame:
@@ -216,10 +220,10 @@ def rank_account_transactions(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     counts of the account's earlier hours, so one very active account is not
     numbered in a single task.
     """
-    activity = account_activity(accounts, tx)
     return number_in_order(
-        activity, "account_id", hour_number(F.col("created_at")),
-        [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()])
+        _activity(tx), "account_id", hour_number(F.col("created_at")),
+        [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()],
+        known=accounts.select("account_id").distinct())
 
 
 def _extreme(rows: DataFrame, key: str, latest: bool) -> DataFrame:
