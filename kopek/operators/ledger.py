@@ -108,14 +108,15 @@ def trace_of_funds(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     checkpoint_dir(tx.sparkSession)
     opening = F.coalesce(F.col("balance"), F.lit(0))
     known = accounts.select("account_id", opening.alias("_opening"))
-    legs = _legs(tx, CREDIT_TYPES, DEBIT_TYPES).where("delta != 0").join(known, "account_id")
+    legs = _legs(tx, CREDIT_TYPES, DEBIT_TYPES).where("delta != 0")
     sides = []
     for sign, name in ((1, "_in"), (-1, "_out")):
         first = F.greatest(sign * F.col("_opening"), F.lit(0))
         queued = number_in_order(
             legs.where(sign * F.col("delta") > 0).withColumn("_amount", F.abs("delta")), "account_id",
             hour_number(F.col("created_at")),
-            [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()], value="_amount")
+            [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()], value="_amount",
+            known=known)
         ends = (queued.select("account_id", (first + F.col("running_total")).alias("_end"),
                               F.struct("tx_id", "created_at").alias(name))
                 .unionByName(known.where(first > 0).select(

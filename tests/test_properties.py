@@ -86,6 +86,7 @@ def test_hot_account_is_numbered_in_several_tasks(spark):
 @pytest.mark.parametrize("job", [
     jobs.balance_timeline,
     jobs.rank_account_transactions,
+    jobs.trace_of_funds,
 ])
 def test_no_task_gathers_the_transactions_of_an_account(spark, sf0001, job, monkeypatch):
     """Only totals are dealt out by account alone, whatever the size of the account table."""
