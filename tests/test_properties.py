@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from kopek import jobs
-from kopek.operators import ledger
+from kopek.operators import fx, ledger
 from kopek.schemas import LEDGER_OPS
 
 OPS = st.sampled_from(["open", "deposit", "withdraw", "Deposit", "close", None])
@@ -106,6 +106,17 @@ def test_no_task_gathers_the_transactions_of_an_account(spark, sf0001, job, monk
     assert not [rows for rows in dealt if "tx_id" in rows]
 
 
+def test_currency_join_sorts_no_transactions(spark, sf0001):
+    """The rows of a busy account are looked up as they pass, not held to be sorted."""
+    from compare import spark_rows
+    from kopek.sources.tables import scan_table
+    tx, accounts = (scan_table(spark, sf0001, n) for n in ("bank_transactions", "accounts"))
+    joined = fx.resolve_currency(tx, accounts, broadcast_max_rows=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[account_id#\d+L\]", plan)
+    assert spark_rows(joined) == spark_rows(fx.resolve_currency(tx, accounts))
+
+
 def test_mart_reconciles_with_its_source(spark, sf001):
     row = jobs.mart_reconciliation(spark, sf001).first()
     assert row.missing == row.extra == row.rub_changed == 0
