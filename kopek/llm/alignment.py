@@ -17,40 +17,23 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, islice, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from kopek.llm.token_files import Encoder
 from kopek.session import checkpoint_dir
 
-#: Characters of text aligned together, and bytes joined at a time.
-_TEXT, _JOINED = 1 << 19, 1 << 20
-
-
-class PieceEncoder(Encoder):
-    """SentencePiece BPE with a memory of the pieces it has seen.
-
-    No token has a space behind another character, so a text can be cut before
-    single spaces.  The model adds a space to what it encodes, so texts are
-    given with one in front, which is taken off.
-    """
-
-    _CUT = re.compile(r"(?<=[^ ]) (?=[^ ])")
-
-    def __init__(self, path: str) -> None:
-        self._model = SentencePieceProcessor(model_file=path)
-        self._start_memory(["▁" == self._model.id_to_piece(i)[:1]
-                            for i in range(self._model.get_piece_size())])
-
-    def _plain(self, text: str) -> np.ndarray:
-        return np.array(self._model.encode(text[1:], num_threads=1), self.type)
+#: Characters of text aligned together, and of new pieces joined for the tokenizers.
+_TEXT, _JOINED = 1 << 19, 1 << 14
+#: Bytes of aligned pieces that a worker remembers, and what one takes besides its strings.
+_MEMORY, _ENTRY = 1 << 27, 250
 
 
 def byte_level_tokens(path: str) -> list[bytes]:
@@ -81,100 +64,170 @@ def piece_tokens(path: str) -> list[bytes]:
 class Side:
     """A tokenizer, its tokens' bytes, and their ids written with what may follow them."""
 
-    def __init__(self, encoder: Encoder, tokens: list[bytes], last: str) -> None:
-        self._encoder, self._bytes = encoder, tokens
+    def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes], last: str) -> None:
+        self._encode, self._bytes = encode, tokens
         self.size = np.array(list(map(len, tokens)))
         self.written = [f"{i}{mark}" for mark in (",", last) for i in range(len(tokens))]
 
     def tokens(self, text: str, raw: bytes) -> np.ndarray | None:
-        """Ids of a text; None if the tokens' bytes aren't those of the text."""
-        ids = np.frombuffer(self._encoder.encode(text), self._encoder.type)
-        return ids if b"".join(map(self._bytes.__getitem__, ids.tolist())) == raw else None
+        """Ids of a text that begins with a space; None if their bytes aren't those of the text."""
+        ids = self._encode(text)
+        return np.array(ids, np.int64) if b"".join(map(self._bytes.__getitem__, ids)) == raw else None
 
 
-@lru_cache(maxsize=1)
-def _sides(path_a: str, path_b: str) -> tuple[Side, Side]:
-    """Both tokenizers of a worker, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return (Side(Encoder(path_a), byte_level_tokens(path_a), "|"),
-            Side(PieceEncoder(path_b), piece_tokens(path_b), ";"))
+def byte_level_side(path: str) -> Side:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are plain text
+    return Side(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                byte_level_tokens(path), "|")
 
 
-def _frame(ids: list[np.ndarray], size: np.ndarray) -> pd.DataFrame:
-    """One row per token: its document, and its bytes' range in all documents put together."""
-    lengths = size[np.concatenate(ids)]
-    end = np.cumsum(lengths)
-    return pd.DataFrame({"document": np.repeat(np.arange(len(ids)), list(map(len, ids))),
-                         "start": end - lengths, "end": end, "token": np.arange(len(end))})
+def piece_side(path: str) -> Side:
+    model = SentencePieceProcessor(model_file=path)
+    # The model adds the space in front itself.
+    return Side(lambda text: model.encode(text[1:], num_threads=1), piece_tokens(path), ";")
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """``token_a``, ``token_b``, ``end_a`` and ``end_b`` of all tokens that share bytes.
+def overlaps(start_a: np.ndarray, start_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens, one of each side, that share bytes.
 
-    Both sides have ``document``, ``start``, ``end`` and ``token``, in order of ``start``.
+    Both sides are given by the tokens' first bytes, in order, and cover the same bytes.
     """
-    a, b = (side.assign(begun=side["start"]) for side in (a, b))
-    covering = pd.merge_asof(a, b, on="start", by="document", suffixes=("_a", "_b"))
-    covered = pd.merge_asof(b, a, on="start", by="document", suffixes=("_b", "_a"))
+    covering = np.searchsorted(start_b, start_a, "right") - 1
+    covered = np.searchsorted(start_a, start_b, "right") - 1
     # Tokens that start together are found in both directions.
-    covered = covered[covered["begun_a"] != covered["begun_b"]]
-    return pd.concat([covering, covered])[["token_a", "token_b", "end_a", "end_b"]].dropna()
-
-
-def _group_ends(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The last tokens, on both sides, of all groups, joined some bytes at a time."""
-    last_a, last_b = [], []
-    starts = [side["start"].to_numpy() for side in (a, b)]
-    for at in range(0, int(a["end"].iloc[-1]) if len(a) else 0, _JOINED):
-        part = []
-        for side, start in zip((a, b), starts, strict=True):
-            # A token that begins in front of the part may reach into it.
-            first = max(0, np.searchsorted(start, at, "right") - 1)
-            part.append(side.iloc[first:np.searchsorted(start, at + _JOINED)])
-        found = overlaps(*part)
-        end = found["end_a"].to_numpy()
-        found = found[(end == found["end_b"]) & (end > at) & (end <= at + _JOINED)]
-        found = found.sort_values("end_a")
-        last_a.append(found["token_a"].to_numpy(np.int64))
-        last_b.append(found["token_b"].to_numpy(np.int64))
-    none = [np.zeros(0, np.int64)]
-    return np.concatenate(last_a or none), np.concatenate(last_b or none)
-
-
-def _align(texts: list[str | None], sides: tuple[Side, Side]) -> dict[str, pa.Array]:
-    ids, none = ([], []), np.zeros(0, np.uint16)
-    for text in texts:
-        found = [none, none]
-        if text:
-            text = " " + text
-            found = [side.tokens(text, text.encode()) for side in sides]
-            if any(x is None for x in found):
-                found = [none, none]
-        for side, own in zip(ids, found, strict=True):
-            side.append(own)
-    frames = [_frame(x, side.size) for x, side in zip(ids, sides, strict=True)]
-    last = _group_ends(*frames)
-    ids_a, ids_b = (np.concatenate(x).astype(np.int64) for x in ids)
-    # Token by token, each group's A side and then its B side.
-    group_a = np.searchsorted(last[0], np.arange(len(ids_a)))
-    group_b = np.searchsorted(last[1], np.arange(len(ids_b)))
-    place_a = np.arange(len(ids_a)) + np.concatenate([[0], last[1] + 1])[group_a]
-    place_b = np.arange(len(ids_b)) + (last[0] + 1)[group_b]
-    written = np.empty(len(ids_a) + len(ids_b), object)
-    for own, place, ends, side in zip((ids_a, ids_b), (place_a, place_b), last, sides, strict=True):
-        own = own.copy()
-        own[ends] += len(side.size)
-        written[place] = list(map(side.written.__getitem__, own.tolist()))
-    written = written.tolist()
-    n = [np.fromiter(map(len, x), np.int64, len(texts)) for x in ids]
-    groups = np.bincount(frames[0]["document"].to_numpy()[last[0]], minlength=len(texts))
-    tokens = np.concatenate([[0], np.cumsum(n[0] + n[1])]).tolist()
-    return {"n_a": pa.array(n[0]), "n_b": pa.array(n[1]), "n_groups": pa.array(groups),
-            "groups": pa.array(["".join(written[i:j])[:-1] for i, j in
-                                zip(tokens[:-1], tokens[1:], strict=True)]),
-            "links": pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(groups)]), pa.int32()),
-                pa.array(ids_a[last[0]] << 32 | ids_b[last[1]]))}
+    apart = np.flatnonzero(start_a[covered] != start_b)
+    return (np.concatenate([np.arange(len(start_a)), covered[apart]]),
+            np.concatenate([covering, apart]))
+
+
+class _Numbers(dict[str, int]):
+    """Numbers texts in the order in which they are first asked for."""
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = len(self)
+        return number
+
+
+def _runs(pieces: list[str]) -> Iterator[list[str]]:
+    """Pieces that can be encoded together, put behind each other with spaces between."""
+    run, size = [], 0
+    for piece in pieces:
+        if run and (size > _JOINED or piece[0].isspace() or run[-1][-1] == " "):
+            yield run
+            run, size = [], 0
+        run.append(piece)
+        size += len(piece)
+    if run:
+        yield run
+
+
+class Aligner:
+    """Aligns texts piece by piece, with a memory of the pieces it has seen.
+
+    Neither side has a token with a space behind another character, if that space
+    is followed by anything else than white space.  So a text can be cut before
+    such spaces: both sides have a token's end there, and no group goes across.
+    """
+
+    _CUT, _UNCUT = re.compile(r"(?<=[^ ]) (?=\S)"), re.compile(r" \s")
+
+    def __init__(self, a: Side, b: Side) -> None:
+        self._sides, self._room = (a, b), _MEMORY
+        self._known, self._groups = _Numbers(), []
+        #: Per piece its tokens on both sides and its groups; the links of all pieces in a row.
+        self._counts, self._links = np.zeros((0, 3), np.int64), np.zeros(0, np.int64)
+
+    def _pieces(self, text: str) -> list[int]:
+        """Numbers of a text's pieces, each of which stands behind a space."""
+        every = not self._UNCUT.search(f" {text} ")
+        return list(map(self._known.__getitem__, text.split(" ") if every else self._CUT.split(text)))
+
+    def _tokens(self, pieces: list[str]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+        """Bytes of each piece, and all their ids on both sides; none where a side can't spell it."""
+        text = " ".join(["", *pieces])
+        raw = text.encode()
+        ids = [side.tokens(text, raw) for side in self._sides]
+        if all(x is not None for x in ids):
+            yield [len(piece.encode()) + 1 for piece in pieces], ids
+        elif len(pieces) == 1:
+            yield [0], [np.zeros(0, np.int64)] * 2
+        else:
+            half = len(pieces) // 2
+            yield from self._tokens(pieces[:half])
+            yield from self._tokens(pieces[half:])
+
+    def _align_pieces(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups of each piece as text, its counts, and the links of all."""
+        sizes, ids = zip(*(found for run in _runs(pieces) for found in self._tokens(run)), strict=True)
+        ids = [np.concatenate(x) for x in zip(*ids, strict=True)]
+        ends = [np.cumsum(side.size[own]) for side, own in zip(self._sides, ids, strict=True)]
+        last = overlaps(*(end - side.size[own] for side, own, end in
+                          zip(self._sides, ids, ends, strict=True)))
+        # A group ends where two tokens that share bytes end together.
+        together = np.flatnonzero(ends[0][last[0]] == ends[1][last[1]])
+        together = together[np.argsort(last[0][together])]
+        last = [x[together] for x in last]
+        # Token by token, each group's A side and then its B side.
+        before = [np.arange(len(own)) for own in ids]
+        places = (before[0] + np.concatenate([[0], last[1] + 1])[np.searchsorted(last[0], before[0])],
+                  before[1] + (last[0] + 1)[np.searchsorted(last[1], before[1])])
+        written = np.empty(sum(map(len, ids)), object)
+        for own, place, at, side in zip(ids, places, last, self._sides, strict=True):
+            own = own.copy()
+            own[at] += len(side.size)
+            written[place] = list(map(side.written.__getitem__, own.tolist()))
+        written = written.tolist()
+        piece_ends = np.cumsum(np.concatenate(sizes))
+        until = np.stack([np.searchsorted(x, piece_ends, "right")
+                          for x in (*ends, ends[0][last[0]])], axis=1)
+        tokens = [0, *(until[:, 0] + until[:, 1]).tolist()]
+        return (["".join(written[i:j])[:-1] for i, j in pairwise(tokens)],
+                np.diff(until, axis=0, prepend=0), ids[0][last[0]] << 32 | ids[1][last[1]])
+
+    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
+        """``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links`` of every text."""
+        before = len(self._known)
+        found = [self._pieces(text) if text else [] for text in texts]
+        groups, counts, links = self._groups, self._counts, self._links
+        new = list(islice(reversed(self._known), len(self._known) - before))[::-1]
+        if new:
+            added = self._align_pieces(new)
+            groups += added[0]
+            counts, links = np.concatenate([counts, added[1]]), np.concatenate([links, added[2]])
+        unspelled = set(np.flatnonzero(counts[:, 2] == 0).tolist())
+        if unspelled:
+            found = [pieces if unspelled.isdisjoint(pieces) else [] for pieces in found]
+        until = np.cumsum([0, *map(len, found)])
+        pieces = np.fromiter(chain.from_iterable(found), np.int64, until[-1])
+        own = counts[pieces]
+        total = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(own, axis=0)])
+        n_a, n_b, n_groups = np.diff(total[until], axis=0).T
+        # A link's place among all: its piece's first one, and as many as it is behind that.
+        first = (np.cumsum(counts[:, 2]) - counts[:, 2])[pieces] - total[:-1, 2]
+        place = np.repeat(first, own[:, 2]) + np.arange(total[-1, 2])
+        aligned = {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups),
+                   "groups": pa.array([";".join(map(groups.__getitem__, x)) for x in found],
+                                      pa.string()),
+                   "links": pa.ListArray.from_arrays(pa.array(total[until, 2], pa.int32()),
+                                                     pa.array(links[place]))}
+        if new:
+            size = sum(map(len, chain(new, added[0]))) + added[2].nbytes + _ENTRY * len(new)
+            if size <= self._room:
+                self._counts, self._links, self._room = counts, links, self._room - size
+            else:
+                del groups[before:]
+                for piece in new:
+                    del self._known[piece]
+        return aligned
+
+
+@lru_cache(maxsize=1)
+def _aligner(path_a: str, path_b: str) -> Aligner:
+    """The worker's aligner, which keeps its memory from task to task."""
+    # Every core has a task of its own; threads of the tokenizer would compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Aligner(byte_level_side(path_a), piece_side(path_b))
 
 
 def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str = "doc_id",
@@ -191,7 +244,7 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
     Repeated rows stay repeated; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = _sides(tokenizer_a, tokenizer_b)
+        aligner = _aligner(tokenizer_a, tokenizer_b)
         for batch in batches:
             first, texts, size = 0, [], 0
             for i, text in enumerate(batch.column(1), 1):
@@ -199,7 +252,7 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
                 size += len(texts[-1] or "")
                 if size > _TEXT or i == batch.num_rows:
                     yield pa.RecordBatch.from_pydict(
-                        {"doc_id": batch.column(0).slice(first, len(texts)), **_align(texts, sides)})
+                        {"doc_id": batch.column(0).slice(first, len(texts)), **aligner.align(texts)})
                     first, texts, size = i, [], 0
 
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

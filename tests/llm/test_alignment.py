@@ -75,3 +75,26 @@ def test_groups_and_links(spark, monkeypatch, size):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.link_support(alignment.stored(alignment.align(none, A, B))).count() == 0
+
+
+@pytest.mark.parametrize("memory", [0, 3000, 1 << 27])
+def test_known_words_are_not_encoded_again(monkeypatch, memory):
+    monkeypatch.setattr(alignment, "_MEMORY", memory)
+    encoded, tokens = [], alignment.Side.tokens
+    monkeypatch.setattr(alignment.Side, "tokens",
+                        lambda side, text, raw: encoded.append(text) or tokens(side, text, raw))
+    a, b = Tokenizer.from_file(A), SentencePieceProcessor(model_file=B)
+    a.encode_special_tokens = True
+    bytes_a, bytes_b = alignment.byte_level_tokens(A), alignment.piece_tokens(B)
+    rng = random.Random(5)
+    parts = [" ", "  ", "\n", "\n\n", "\t", " ", " ", "\x1c", "a▁b", "the", "Straße", "</s>", "12"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(2000)]
+    aligner = alignment.Aligner(alignment.byte_level_side(A), alignment.piece_side(B))
+    for again in (False, True):
+        encoded.clear()
+        for at in range(0, len(texts), 7):
+            got = aligner.align(texts[at:at + 7])["groups"].to_pylist()
+            assert got == [";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y))
+                                    for x, y in expected(text, a, b, bytes_a, bytes_b))
+                           for text in texts[at:at + 7]]
+        assert bool(encoded) == (not again or memory < 1 << 27)
