@@ -31,9 +31,11 @@ from tokenizers import Tokenizer
 from kopek.session import checkpoint_dir
 
 #: Characters of text aligned together, and of new pieces joined for the tokenizers.
-_TEXT, _JOINED = 1 << 19, 1 << 14
+_TEXT, _JOINED = 1 << 18, 1 << 14
 #: Bytes of aligned pieces that a worker remembers, and what one takes besides its strings.
-_MEMORY, _ENTRY = 1 << 27, 250
+_MEMORY, _ENTRY = 1 << 26, 250
+#: Links of a document that are counted together.
+_LINKS = 256
 
 
 def byte_level_tokens(path: str) -> list[bytes]:
@@ -261,6 +263,18 @@ def align(documents: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
                                 "links array<long>")
 
 
+def in_slices(aligned: DataFrame) -> DataFrame:
+    """``aligned`` with a row for each slice of a document's links; ``last`` marks its last one.
+
+    Workers get a fixed number of rows at a time, and so not more for long documents.
+    """
+    rest = [F.col(f"`{name}`") for name in aligned.columns if name != "links"]
+    first = F.sequence(F.lit(0), F.greatest(F.size("links") - 1, F.lit(0)), F.lit(_LINKS))
+    return (aligned.select(*rest, "links", F.explode(first).alias("_first"))
+            .select(*rest, F.slice("links", F.col("_first") + 1, _LINKS).alias("links"),
+                    (F.col("_first") + _LINKS >= F.size("links")).alias("last")))
+
+
 def link_support(aligned: DataFrame) -> DataFrame:
     """``aligned`` with what the whole corpus says about each document's links.
 
@@ -275,22 +289,27 @@ def link_support(aligned: DataFrame) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast(
         (counts["link"].to_numpy(), counts["count"].to_numpy(), (counts["count"] == most).to_numpy()))
 
-    def support(links: pa.Array) -> tuple[int, int, int]:
-        known, count, best = shared.value
-        at = np.searchsorted(known, links.to_numpy())
-        return len(at), int(best[at].sum()), int(count[at].sum())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, count, best = shared.value
+        # Totals of all slices so far, and those up to the last whole document.
+        total = before = np.zeros((1, 3), np.int64)
         for batch in batches:
-            found = np.array([support(links.values) for links in batch.column("links")], np.int64)
-            rest = batch.drop_columns("links")
+            links = batch.column("links")
+            at = np.searchsorted(known, links.flatten().to_numpy())
+            sums = np.zeros((len(at) + 1, 3), np.int64)
+            np.cumsum(np.stack([np.ones_like(at), best[at], count[at]], axis=1), axis=0, out=sums[1:])
+            ends = np.cumsum(links.value_lengths().to_numpy())
+            last = batch.column("last")
+            until = np.concatenate([before, total + sums[ends[last.to_numpy(zero_copy_only=False)]]])
+            total, before = total + sums[-1:], until[-1:]
+            rest = batch.drop_columns(["links", "last"]).filter(last)
             yield pa.RecordBatch.from_arrays(
-                [*rest.columns, *(pa.array(column) for column in found.reshape(-1, 3).T)],
+                [*rest.columns, *map(pa.array, np.diff(until, axis=0).T)],
                 names=[*rest.schema.names, "n_links", "n_best", "count_sum"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                        for f in aligned.drop("links").schema)
-    return aligned.mapInArrow(run, f"{schema}, n_links long, n_best long, count_sum long")
+    return in_slices(aligned).mapInArrow(run, f"{schema}, n_links long, n_best long, count_sum long")
 
 
 def stored(aligned: DataFrame) -> DataFrame:

@@ -72,6 +72,18 @@ def test_groups_and_links(spark, monkeypatch, size):
             len(own), sum(links[x] == best[x[1]] for x in own), sum(links[x] for x in own))
 
 
+def test_links_of_long_documents_are_counted_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "_LINKS", 4)
+    rows = [(1, list(range(11))), (2, []), (3, [5] * 8), (4, [7])]
+    aligned = spark.createDataFrame(rows, "doc_id long, links array<long>").coalesce(1)
+    slices = alignment.in_slices(aligned).collect()
+    assert max(len(row.links) for row in slices) == 4
+    assert [row.doc_id for row in slices if row.last] == [1, 2, 3, 4]
+    assert [(i, [x for row in slices if row.doc_id == i for x in row.links]) for i, _ in rows] == rows
+    counts = {r.doc_id: (r.n_links, r.count_sum) for r in alignment.link_support(aligned).collect()}
+    assert counts == {1: (11, 9 + 9 + 2), 2: (0, 0), 3: (8, 72), 4: (1, 2)}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.link_support(alignment.stored(alignment.align(none, A, B))).count() == 0
