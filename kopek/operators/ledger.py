trace_of_funds: queue money in and money out in one pass

Symptom: tracing funds shuffled 555 MB and read back 891 MB for 0.05 GB of tables, at 1708 CPU seconds a GB.
Evidence: each side's queue deduplicated and unfolded the feed twice, the links between tasks were totalled twice for every account, and the last step sorted the same rows three times.
Fix: number both sides in one pass, total only the accounts that can go on in another task, and use one sort order for the last step.
Effect: at 1 GB of input CPU 1359 -> 1260 s, shuffle 5.63 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.56 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1141 -> 738 MB; at 6 GB of input CPU 6367 -> 4670 s, shuffle 34.18 -> 31.11 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.34 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1293 -> 854 s, shuffle 5.23 -> 4.72 GB, spill 0.09 -> 0.00 GB, read 0.62 -> 0.54 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1275 -> 638 MB.

@@ -107,42 +107,48 @@ def trace_of_funds(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """
     checkpoint_dir(tx.sparkSession)
     opening = F.coalesce(F.col("balance"), F.lit(0))
-    known = accounts.select("account_id", opening.alias("_opening"))
-    legs = _legs(tx, CREDIT_TYPES, DEBIT_TYPES).where("delta != 0")
-    sides = []
-    for sign, name in ((1, "_in"), (-1, "_out")):
-        first = F.greatest(sign * F.col("_opening"), F.lit(0))
-        queued = number_in_order(
-            legs.where(sign * F.col("delta") > 0).withColumn("_amount", F.abs("delta")), "account_id",
-            hour_number(F.col("created_at")),
-            [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()], value="_amount",
-            known=known)
-        ends = (queued.select("account_id", (first + F.col("running_total")).alias("_end"),
-                              F.struct("tx_id", "created_at").alias(name))
-                .unionByName(known.where(first > 0).select(
-                    "account_id", first.alias("_end"),
-                    F.struct(F.lit(None).cast("bigint").alias("tx_id"),
-                             F.lit(None).cast("timestamp_ntz").alias("created_at")).alias(name))))
-        sides.append(ends.withColumn("_end", F.col("_end").cast(MONEY_SUM)))
-    ends = (sides[0].unionByName(sides[1], allowMissingColumns=True)
+    known = (accounts.select("account_id", F.explode(F.array(
+                 F.struct(F.lit(True).alias("_incoming"), F.greatest(opening, F.lit(0)).alias("_first")),
+                 F.struct(F.lit(False).alias("_incoming"), F.greatest(-opening, F.lit(0)).alias("_first"))))
+                 .alias("side"))
+             .select("account_id", "side.*"))
+    legs = (_legs(tx, CREDIT_TYPES, DEBIT_TYPES).where("delta != 0")
+            .withColumn("_incoming", F.col("delta") > 0).withColumn("_amount", F.abs("delta")))
+    queued = number_in_order(legs, ["account_id", "_incoming"], hour_number(F.col("created_at")),
+                             [F.col("created_at").asc_nulls_last(), F.col("tx_id").asc()],
+                             value="_amount", known=known)
+    ends = (queued.select("account_id", "_incoming", "tx_id", "created_at",
+                          (F.col("_first") + F.col("running_total")).cast(MONEY_SUM).alias("_end"))
+            .unionByName(known.where("_first > 0").select(
+                "account_id", "_incoming", F.lit(None).cast("bigint").alias("tx_id"),
+                F.lit(None).cast("timestamp_ntz").alias("created_at"),
+                F.col("_first").cast(MONEY_SUM).alias("_end")))
             .repartitionByRange("account_id", "_end").withColumn("_part", F.spark_partition_id())
             .checkpoint())
+    leg, incoming = F.struct("tx_id", "created_at"), F.col("_incoming")
 
-    # From the largest end down, the last one seen of a side is the range that covers this place.
-    down = Window.partitionBy("account_id", "_part").orderBy(F.desc("_end"), F.col("_in").isNull())
-    seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Parts follow each other by account, so only a part's first and last account can go on in another.
     later = Window.partitionBy("account_id").orderBy(F.desc("_part"))
     above = later.rowsBetween(Window.unboundedPreceding, -1)
-    lowest = lambda side: F.min_by(side, F.when(F.col(side).isNotNull(), F.col("_end")))
-    edges = (ends.groupBy("account_id", "_part")
-             .agg(lowest("_in").alias("_in"), lowest("_out").alias("_out"), F.max("_end").alias("_end"))
+    lowest = lambda side: F.min_by("_leg", F.when(side, F.col("_end")))
+    outer = (ends.groupBy("_part").agg(F.min("account_id").alias("a"), F.max("account_id").alias("b"))
+             .select(F.explode(F.array("a", "b")).alias("account_id")).distinct())
+    edges = (ends.join(F.broadcast(outer), "account_id", "left_semi").withColumn("_leg", leg)
+             .groupBy("account_id", "_part")
+             .agg(lowest(incoming).alias("_in"), lowest(~incoming).alias("_out"), F.max("_end").alias("_end"))
              .select("account_id", "_part", F.last("_in", True).over(above).alias("_next_in"),
                      F.last("_out", True).over(above).alias("_next_out"),
                      F.lead("_end").over(later).alias("_before"))
-             .where("_next_in IS NOT NULL OR _next_out IS NOT NULL OR _before IS NOT NULL"))
-    paid = (ends.withColumn("_start", F.lead("_end").over(down))
-            .withColumn("_in", F.last("_in", True).over(seen))
-            .withColumn("_out", F.last("_out", True).over(seen))
+             .where("_next_in IS NOT NULL OR _next_out IS NOT NULL OR _before IS NOT NULL")
+             .checkpoint())
+
+    # From the largest end down, the last one seen of a side is the range that covers this place.
+    down = Window.partitionBy("account_id", "_part").orderBy(F.desc("_end"), F.desc("_incoming"))
+    seen = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    paid = (ends.repartition("account_id", "_part")
+            .select("account_id", "_part", "_end", F.lead("_end").over(down).alias("_start"),
+                    F.last(F.when(incoming, leg), True).over(seen).alias("_in"),
+                    F.last(F.when(~incoming, leg), True).over(seen).alias("_out"))
             .join(bounded_broadcast(edges), ["account_id", "_part"], "left")
             .select("account_id", F.coalesce("_in", "_next_in").alias("_in"),
                     F.coalesce("_out", "_next_out").alias("_out"),

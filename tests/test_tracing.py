@@ -77,6 +77,23 @@ def test_first_money_in_pays_first(spark, partitions):
     assert Counter(map(tuple, got)) == queue(accounts, tx)
 
 
+def test_both_queues_are_numbered_and_sorted_together(spark, monkeypatch):
+    accounts = [(1, Decimal("50.00")), (2, Decimal("-30.00")), (2, Decimal("-30.00")), (None, Decimal("7.00"))]
+    tx = [(i, 1 + i % 2, 2 - i % 2, Decimal(i), "transfer", START + dt.timedelta(hours=i // 3))
+          for i in range(40)]
+    frames, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
+    paid = ledger.trace_of_funds(
+        spark.createDataFrame(accounts, "account_id long, balance decimal(15,2)"),
+        spark.createDataFrame(tx, TABLES["bank_transactions"]))
+    # An account that is listed twice, or without an id, changes nothing.
+    assert Counter(map(tuple, paid.collect())) == queue(accounts[:2], tx)
+    ends, last = (df._jdf.queryExecution().sparkPlan().toString() for df in (frames[0], paid))
+    assert len(re.findall(r"hashpartitioning\(.*_bucket#\d+L, \d+\), REPARTITION", ends)) == 1
+    assert last.count("Window [") == 1
+
+
 def test_versions_differ_only_where_rows_do(spark):
     row = lambda i, rub, currency="USD": (i, START, "transfer", currency, Decimal("1.00"), Decimal(rub))
     old = [row(i, 90) for i in range(50)]
