@@ -117,6 +117,32 @@ def test_currency_join_sorts_no_transactions(spark, sf0001):
     assert spark_rows(joined) == spark_rows(fx.resolve_currency(tx, accounts))
 
 
+def test_currency_of_many_accounts_shuffles_transactions_once(spark, sf0001):
+    from kopek.operators.common import dedupe_transactions
+    from kopek.sources.tables import scan_table
+    tx, accounts = (scan_table(spark, sf0001, n) for n in ("bank_transactions", "accounts"))
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "false")
+        joined = fx.resolve_currency(dedupe_transactions(tx), accounts, broadcast_max_rows=0)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert len(re.findall(r"- Exchange hashpartitioning\(tx_id#\d+L, \d+\), REPARTITION", plan)) == 1
+
+
+def test_currency_of_many_accounts_without_ids_or_listed_twice(spark):
+    tx = spark.createDataFrame(
+        [(1, 10, 20), (1, 10, 20), (2, None, 20), (3, 30, 20), (4, 99, None), (None, 10, 20)],
+        "tx_id long, from_account_id long, to_account_id long")
+    accounts = spark.createDataFrame(
+        [(10, "USD"), (10, "USD"), (20, "EUR"), (30, None), (None, "RUB")], "account_id long, currency string")
+    found = fx.resolve_currency(tx, accounts, broadcast_max_rows=0).select("tx_id", "currency").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        (1, "USD"), (1, "USD"), (2, "EUR"), (3, "EUR"), (4, None), (None, None)]
+
+
 def test_mart_reconciles_with_its_source(spark, sf001):
     row = jobs.mart_reconciliation(spark, sf001).first()
     assert row.missing == row.extra == row.rub_changed == 0
