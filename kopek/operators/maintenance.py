mart_version_diff: hash the stored versions once

Symptom: comparing two stored versions of the mart read 17.7 million rows for 0.05 GB of tables.
Evidence: the ranges that differ were worked out twice, once to count them and once to use them, and each time both versions were read and hashed.
Fix: keep the short list of ranges that differ, so counting and using it read nothing again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 773 s, shuffle 5.50 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.68 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3760 -> 3173 s, shuffle 33.24 -> 25.68 GB, spill 0.15 -> 0.15 GB, read 27.05 -> 16.37 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 854 -> 728 s, shuffle 5.39 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -167,9 +167,11 @@ def mart_version_diff(old: DataFrame, new: DataFrame, ids_per_range: int = 10_00
         return (version.groupBy(ranges.alias("_range"))
                 .agg(F.struct(F.count("*"), F.bit_xor(row)).alias(name)))
 
+    # Kept, as counting the ranges would otherwise read and hash both versions once more.
+    checkpoint_dir(old.sparkSession)
     differ = bounded_broadcast(
         digests(old, "_old").join(digests(new, "_new"), "_range", "full")
-        .where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_range"))
+        .where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_range").checkpoint())
     before, after = (
         version.withColumn("_range", ranges).join(differ, "_range", "left_semi")
         .select("tx_id", F.struct(*columns).alias(name))

@@ -107,6 +107,20 @@ def test_versions_differ_only_where_rows_do(spark):
     assert maintenance.mart_version_diff(frames[0], frames[0]).count() == 0
 
 
+def test_stored_versions_are_hashed_once(spark, tmp_path):
+    row = lambda i, rub: (i, START, "transfer", "USD", Decimal("1.00"), Decimal(rub))
+    stored = []
+    # Rows without an id are in no range, and equal rows that come twice are no change.
+    for name, rows in (("old", [row(1, 5), row(2, 5), row(2, 5)]),
+                       ("new", [row(1, 6), row(2, 5), row(2, 5), row(None, 7)])):
+        spark.createDataFrame(rows, DM_TRANSACTIONS_RUB).write.parquet(str(tmp_path / name))
+        stored.append(spark.read.parquet(str(tmp_path / name)))
+    differ = maintenance.mart_version_diff(*stored)
+    assert [tuple(r) for r in differ.collect()] == [(1, "changed", ["amount_rub"], 5, 6)]
+    # What is left to do reads each version once: the ranges that differ are known.
+    assert differ._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
